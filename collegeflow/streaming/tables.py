@@ -1,0 +1,59 @@
+"""Versioned tables maintained by streaming ``foreachBatch`` merges.
+
+A merge reads the version its micro-batch builds on, writes a new version named after the
+batch id, and then moves a small pointer. If a batch is replayed after a failure, the pointer
+still names the version that batch started from (or already names the batch, in which case
+its recorded base is used), so replaying never applies a batch twice. Readers follow the
+pointer and therefore never see a version that is still being written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+POINTER = "_current"
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/v{version:012d}"
+
+
+def read_pointer(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    """(current version, the version it was built from) or None before the first batch."""
+    try:
+        row = spark.read.parquet(f"{root}/{POINTER}").first()
+    except AnalysisException:
+        return None
+    return (int(row["version"]), int(row["base"])) if row is not None else None
+
+
+def base_version(spark: SparkSession, root: str, batch_id: int) -> int:
+    """The version batch ``batch_id`` must build on (-1: empty table)."""
+    pointer = read_pointer(spark, root)
+    if pointer is None:
+        return -1
+    current, base = pointer
+    return base if current >= batch_id else current
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema: str | StructType) -> DataFrame:
+    """Rows of a version; version -1 is the empty table with ``schema``."""
+    if version < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version_path(root, version))
+
+
+def commit_version(spark: SparkSession, root: str, batch_id: int, base: int, rows: DataFrame) -> None:
+    """Write ``rows`` as the version of ``batch_id`` and point readers at it."""
+    rows.write.mode("overwrite").parquet(_version_path(root, batch_id))
+    spark.createDataFrame([(batch_id, base)], "version long, base long").coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/{POINTER}"
+    )
+
+
+def read_current(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
+    """The version the pointer names (the empty table before any batch)."""
+    pointer = read_pointer(spark, root)
+    return read_version(spark, root, -1 if pointer is None else pointer[0], schema)
