@@ -23,8 +23,9 @@ from collegeflow.sources.files import read_input, read_source, write_exchange, w
 from collegeflow.sources.schemas import COLLEGE_ADMISSIONS_SCHEMA
 from collegeflow.sources.workspace import fresh_folder
 
-# CSV options that keep text exactly: no trimming, quotes doubled inside quoted fields,
-# empty strings quoted so that they stay distinct from nulls, embedded line breaks allowed.
+# CSV options that keep text exactly: no trimming, quotes doubled inside quoted fields and
+# embedded line breaks allowed. Nulls are written as bare empty fields and empty strings as a
+# quoted "" field.
 CSV_EXCHANGE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,6 +34,10 @@ CSV_EXCHANGE_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
 }
+# On reading, Spark compares each parsed field with ``nullValue``; a bare empty field parses
+# as ``nullValue`` itself, while a quoted "" parses as the empty string. An improbable marker
+# keeps the two apart (a field holding exactly that text would read as null).
+CSV_EXCHANGE_READ_OPTIONS = {**CSV_EXCHANGE_OPTIONS, "nullValue": "\u0000null\u0000"}
 
 
 def archive_table(df: DataFrame, path: str, file_format: str = "orc") -> DataFrame:
@@ -41,10 +46,15 @@ def archive_table(df: DataFrame, path: str, file_format: str = "orc") -> DataFra
     return read_source(df.sparkSession, path, file_format)
 
 
-def exchange_round_trip(df: DataFrame, path: str, file_format: str, options=None, schema=None) -> DataFrame:
-    """Write ``df`` for exchange and read it back with the same options and an optional declared schema."""
+def exchange_round_trip(
+    df: DataFrame, path: str, file_format: str, options=None, schema=None, read_options=None
+) -> DataFrame:
+    """Write ``df`` for exchange and read it back with an optional declared schema.
+
+    ``read_options`` default to the write ``options``.
+    """
     write_exchange(df, path, file_format, options)
-    return read_source(df.sparkSession, path, file_format, options, schema)
+    return read_source(df.sparkSession, path, file_format, read_options or options, schema)
 
 
 def rankings_orc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +80,7 @@ def admissions_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "csv",
         CSV_EXCHANGE_OPTIONS,
         COLLEGE_ADMISSIONS_SCHEMA,
+        CSV_EXCHANGE_READ_OPTIONS,
     )
 
 
