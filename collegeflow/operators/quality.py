@@ -156,30 +156,37 @@ def validate_college_data(college_data: DataFrame) -> tuple[DataFrame, DataFrame
 def validate_world_rankings(rankings: DataFrame) -> DataFrame:
     """Rows breaking each ranking rule; all five rules are always reported.
 
-    Repeated institution-years are counted from per-(institution, year) row counts, which
-    combine map-side, instead of a window over each institution's rows.
+    Name-based rules are evaluated on per-(raw name, year) row counts, so names are cleaned
+    once per distinct raw name, and repeated institution-years come from per-(name, year)
+    counts (combined map-side) instead of a window over each institution's rows.
     """
     per_row = rankings.agg(
-        F.count_if(_blank(F.col("institution"))).alias("institution_missing"),
         F.count_if(F.col("year").isNull()).alias("year_missing"),
         F.count_if(F.col("world_rank").isNull()).alias("world_rank_missing"),
         F.count_if(F.coalesce((F.col("world_rank") <= 0) | (F.col("national_rank") <= 0), F.lit(False))).alias(
             "rank_not_positive"
         ),
     )
+    per_name = (
+        rankings.groupBy("institution", "year")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("inst", clean_name("institution"))
+    )
+    missing = per_name.agg(
+        F.coalesce(F.sum(F.when(_blank(F.col("institution")), F.col("n"))), F.lit(0)).cast("long").alias("missing")
+    )
     repeated = (
-        rankings.select(clean_name("institution").alias("inst"), "year")
-        .where(F.col("inst").isNotNull() & F.col("year").isNotNull())
+        per_name.where(F.col("inst").isNotNull() & F.col("year").isNotNull())
         .groupBy("inst", "year")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .agg(F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("long").alias("repeated"))
     )
-    rules = ("institution_missing", "year_missing", "world_rank_missing", "rank_not_positive")
-    first = per_row.select(
-        F.expr("stack(4, " + ", ".join(f"'{r}', {r}" for r in rules) + ") as (rule, row_count)")
+    rules = ("year_missing", "world_rank_missing", "rank_not_positive")
+    return (
+        missing.select(F.lit("institution_missing").alias("rule"), F.col("missing").alias("row_count"))
+        .unionByName(per_row.select(F.expr("stack(3, " + ", ".join(f"'{r}', {r}" for r in rules) + ") as (rule, row_count)")))
+        .unionByName(repeated.select(F.lit("repeated_institution_year").alias("rule"), F.col("repeated").alias("row_count")))
     )
-    second = repeated.select(F.lit("repeated_institution_year").alias("rule"), F.col("repeated").alias("row_count"))
-    return first.unionByName(second)
 
 
 def incomplete_score_rows(college_admissions: DataFrame) -> DataFrame:

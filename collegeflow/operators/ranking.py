@@ -24,11 +24,12 @@ def clean_institutions(rankings: DataFrame) -> DataFrame:
 def latest_year_per_institution(rankings: DataFrame) -> DataFrame:
     """The greatest non-null year of each cleaned institution; null institutions form one row.
 
-    A plain grouped ``max`` combines map-side, so a very frequent name costs no more than any
-    other.
+    Years are first reduced per raw name, so the cleaning expression runs once per distinct
+    raw name rather than once per ranking row; both aggregations combine map-side.
     """
+    per_raw = rankings.groupBy("institution").agg(F.max("year").alias("year"))
     return (
-        rankings.select(clean_name("institution").alias("institution"), "year")
+        per_raw.select(clean_name("institution").alias("institution"), "year")
         .groupBy("institution")
         .agg(F.max("year").alias("year"))
     )
@@ -37,15 +38,30 @@ def latest_year_per_institution(rankings: DataFrame) -> DataFrame:
 def latest_ranking(rankings: DataFrame, columns: Sequence[str] = LATEST_COLUMNS) -> DataFrame:
     """Every ranking row from its institution's own latest ranked year.
 
-    Rows with a null cleaned institution or null year never qualify. All rows of the latest
-    year are kept, tied revisions and exact copies included. The latest year per institution
-    is found with a map-side combined aggregate and then applied with a left-semi join, so the
-    only full shuffle is the one of the ranking rows themselves; adaptive execution splits a
-    skewed name across tasks or broadcasts the per-institution years when they are small.
+    Rows with a null institution or null year never qualify. All rows of the latest year are
+    kept, tied revisions and exact copies included.
+
+    Plan: the latest year is found per raw name, the distinct raw names are cleaned and
+    reduced to the latest year of their cleaned name, and the (raw name, year) pairs that
+    reach it select the ranking rows with a left-semi join. Only distinct names and the
+    selected rows pay for name cleaning, the aggregations combine map-side, and adaptive
+    execution broadcasts the pairs when they are small or splits a skewed name otherwise.
     """
-    ranked = clean_institutions(rankings).where(F.col("institution").isNotNull() & F.col("year").isNotNull())
-    latest_years = ranked.groupBy("institution").agg(F.max("year").alias("year"))
-    return ranked.join(latest_years, ["institution", "year"], "left_semi").select(*columns)
+    named = rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+    per_raw = named.groupBy("institution").agg(F.max("year").alias("year")).withColumn(
+        "clean", clean_name("institution")
+    )
+    per_clean = per_raw.groupBy(F.col("clean").alias("cleaned")).agg(F.max("year").alias("latest"))
+    # A null-safe key keeps the optimizer from inferring a not-null filter on the cleaned name
+    # and pushing that per-row cleaning into the scan; cleaned names are never null here.
+    pairs = per_raw.join(
+        per_clean, per_raw["clean"].eqNullSafe(per_clean["cleaned"]) & (per_raw["year"] == per_clean["latest"])
+    ).select("institution", "year")
+    return (
+        named.join(pairs, ["institution", "year"], "left_semi")
+        .withColumn("institution", clean_name("institution"))
+        .select(*columns)
+    )
 
 
 def rank_history_pivot(
@@ -57,9 +73,10 @@ def rank_history_pivot(
     Rows with a null institution form one more row; rows with a null year only give their
     institution a row. With ``max_rank``, only rows with a non-null institution and year and a
     world rank at or below it are used. Passing ``years`` avoids the extra job that discovers
-    the distinct years.
+    the distinct years. The pivot runs on raw names first, so only distinct raw names are
+    cleaned before the per-year minima are combined per cleaned name.
     """
-    rows = rankings.select(clean_name("institution").alias("institution"), "year", "world_rank")
+    rows = rankings.select("institution", "year", "world_rank")
     if max_rank is not None:
         rows = rows.where(
             F.col("institution").isNotNull() & F.col("year").isNotNull() & (F.col("world_rank") <= F.lit(max_rank))
@@ -68,8 +85,13 @@ def rank_history_pivot(
         years = [
             r[0] for r in rows.where(F.col("year").isNotNull()).select("year").distinct().orderBy("year").collect()
         ]
-    years = sorted(int(y) for y in years)
-    return rows.groupBy("institution").pivot("year", years).agg(F.min("world_rank"))
+    cols = [str(y) for y in sorted(int(y) for y in years)]
+    per_raw = rows.groupBy("institution").pivot("year", [int(c) for c in cols]).agg(F.min("world_rank"))
+    return (
+        per_raw.withColumn("institution", clean_name("institution"))
+        .groupBy("institution")
+        .agg(*[F.min(F.col(f"`{c}`")).alias(c) for c in cols])
+    )
 
 
 def _latest_order() -> list[Column]:
@@ -122,21 +144,43 @@ def top_n_per_country(rankings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_n_per_year(rankings: DataFrame, n: int = 1000) -> DataFrame:
-    """The ``n`` best-ranked rows of each ranking year; revisions and copies take separate places."""
-    rows = clean_institutions(rankings).where(
+    """The ``n`` best-ranked rows of each ranking year; revisions and copies take separate places.
+
+    Rows outside the first ``n`` world ranks of their year (ties included) can never be
+    chosen, so a rank filter -- planned as a partial per-year limit before the shuffle -- runs
+    first and only the surviving rows have their names cleaned for the tie-breaking order.
+    """
+    rows = rankings.where(
         F.col("institution").isNotNull() & F.col("year").isNotNull() & F.col("world_rank").isNotNull()
     )
+    by_rank = Window.partitionBy("year").orderBy("world_rank")
+    near_top = rows.withColumn("_r", F.rank().over(by_rank)).where(F.col("_r") <= F.lit(n)).drop("_r")
     order = [
         F.col("world_rank").asc(),
         F.col("institution").asc_nulls_first(),
         F.col("national_rank").asc_nulls_first(),
         F.col("country").asc_nulls_first(),
     ]
-    return top_n_per_group(rows, ["year"], order, n).select(
+    return top_n_per_group(clean_institutions(near_top), ["year"], order, n).select(
         "year", "position", "institution", "world_rank", "national_rank", "country"
     )
 
 
+def _yearly_best(rankings: DataFrame) -> DataFrame:
+    """Smallest non-null world rank per (cleaned institution, year), reduced per raw name first."""
+    per_raw = (
+        rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+        .groupBy("institution", "year")
+        .agg(F.min("world_rank").alias("world_rank"))
+    )
+    return (
+        per_raw.withColumn("institution", clean_name("institution"))
+        .groupBy("institution", "year")
+        .agg(F.min("world_rank").alias("world_rank"))
+        .where(F.col("world_rank").isNotNull())
+    )
+
+
 def rank_year_over_year(rankings: DataFrame) -> DataFrame:
     """Each institution's best world rank per year next to its previous ranked year.
 
@@ -144,13 +188,7 @@ def rank_year_over_year(rankings: DataFrame) -> DataFrame:
     year holds at most one row per ranking year of an institution, however many raw rows a
     name has. ``rank_change`` is positive when the institution improved.
     """
-    yearly = (
-        clean_institutions(rankings)
-        .where(F.col("institution").isNotNull() & F.col("year").isNotNull())
-        .groupBy("institution", "year")
-        .agg(F.min("world_rank").alias("world_rank"))
-        .where(F.col("world_rank").isNotNull())
-    )
+    yearly = _yearly_best(rankings)
     w = Window.partitionBy("institution").orderBy("year")
     return (
         yearly.withColumn("prev_year", F.lag("year").over(w))
@@ -170,28 +208,45 @@ def biggest_rank_movers(rankings: DataFrame, n: int = 100) -> DataFrame:
 
 
 def country_year_summary(rankings: DataFrame) -> DataFrame:
-    """Per (country, year): ranked rows, distinct cleaned institutions, best rank and mean score."""
-    return (
+    """Per (country, year): ranked rows, distinct cleaned institutions, best rank and mean score.
+
+    Rows are first reduced per (country, year, raw name), so names are cleaned once per
+    distinct raw name of a country-year.
+    """
+    per_raw = (
         rankings.where(F.col("country").isNotNull() & F.col("year").isNotNull())
-        .withColumn("institution", clean_name("institution"))
+        .groupBy("country", "year", "institution")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("world_rank").alias("best"),
+            F.sum("score").alias("score_sum"),
+            F.count("score").alias("scores"),
+        )
+    )
+    return (
+        per_raw.withColumn("institution", clean_name("institution"))
         .groupBy("country", "year")
         .agg(
-            F.count(F.lit(1)).alias("ranked_rows"),
+            F.sum("rows").alias("ranked_rows"),
             F.count_distinct("institution").alias("institutions"),
-            F.min("world_rank").alias("best_world_rank"),
-            F.avg("score").alias("mean_score"),
+            F.min("best").alias("best_world_rank"),
+            (F.sum("score_sum") / F.sum("scores")).alias("mean_score"),
         )
     )
 
 
 def duplicate_institution_years(rankings: DataFrame) -> DataFrame:
     """Institution-years reported more than once, with the spread of their world ranks."""
+    per_raw = (
+        rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+        .groupBy("institution", "year", "world_rank")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
     return (
-        clean_institutions(rankings)
-        .where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+        per_raw.withColumn("institution", clean_name("institution"))
         .groupBy("institution", "year")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count_distinct("world_rank").alias("distinct_world_ranks"),
             F.min("world_rank").alias("min_world_rank"),
             F.max("world_rank").alias("max_world_rank"),

@@ -136,9 +136,12 @@ def _manifest_state(spark: SparkSession, out_dir: str) -> dict[str, tuple[str, s
     return {r["dataset"]: (r["last"]["state"], r["last"]["fingerprint"]) for r in latest.collect()}
 
 
-def _record(spark: SparkSession, out_dir: str, dataset: str, state: str, fingerprint: str, run_id: str) -> None:
-    row = [(dataset, state, fingerprint, run_id, time.time_ns())]
-    spark.createDataFrame(row, "dataset string, state string, fingerprint string, run_id string, seq long").coalesce(
+def _record(spark: SparkSession, out_dir: str, datasets, state: str, fingerprint: str, run_id: str) -> None:
+    """Append one manifest row per dataset in ``datasets`` (a name or a list of names)."""
+    names = [datasets] if isinstance(datasets, str) else list(datasets)
+    seq = time.time_ns()
+    rows = [(name, state, fingerprint, run_id, seq) for name in names]
+    spark.createDataFrame(rows, "dataset string, state string, fingerprint string, run_id string, seq long").coalesce(
         1
     ).write.mode("append").parquet(f"{out_dir}/{MANIFEST}")
 
@@ -177,8 +180,6 @@ def publish_batch(
 
     Without ``force`` a dataset is skipped when its last recorded write finished from the same
     inputs and parameters and its files are readable; otherwise it is rewritten as a whole.
-    The shared intermediate results (prepared admissions, latest rankings) are cached only for
-    the duration of the writes.
     """
     inputs = read_inputs(spark, data_dir)
     fingerprint = inputs_fingerprint(inputs, params)
@@ -192,14 +193,35 @@ def publish_batch(
         or not _readable(spark, f"{out_dir}/{name}", file_format)
     ]
     if todo:
-        datasets = build_datasets(inputs["world_rankings"], inputs["college_admissions"], inputs["college_data"], params)
-        for name in todo:
-            _record(spark, out_dir, name, "writing", fingerprint, run_id)
-            write_sink(datasets[name], f"{out_dir}/{name}", file_format)
-            _record(spark, out_dir, name, "done", fingerprint, run_id)
+        prepared = _prepared_inputs(inputs)
+        datasets = build_datasets(*prepared, params)
+        _record(spark, out_dir, todo, "writing", fingerprint, run_id)
+        try:
+            for name in todo:
+                write_sink(datasets[name], f"{out_dir}/{name}", file_format)
+                _record(spark, out_dir, name, "done", fingerprint, run_id)
+        finally:
+            for df in prepared:
+                df.unpersist()
     return dataset_row_counts(spark, out_dir, file_format)
 
 
+def _prepared_inputs(inputs: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs reduced to the columns the datasets use, cached while they are written.
+
+    Rankings feed three datasets and admissions five; caching the pruned inputs saves
+    re-reading them per dataset. Cached blocks lost with an executor are recomputed from the
+    files, so caching never affects results.
+    """
+    rankings = inputs["world_rankings"].select("institution", "year", "world_rank", "national_rank", "country")
+    admissions = inputs["college_admissions"].select(
+        "unit_id", "name", "applicants_total", "admissions_total", "enrolled_total", "state_abbreviation",
+        "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75",
+    )
+    colleges = inputs["college_data"].select("college_name", "apps", "accept")
+    return rankings.persist(), admissions.persist(), colleges.persist()
+
+
 def run_batch(
     spark: SparkSession,
     data_dir: str,
