@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from collegeflow.operators import matching as mt
+from collegeflow.operators import models
 from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
 from collegeflow.plans.sql import ADMISSIONS_CTE, LATEST_RANKING_CTE, clean_sql, with_ctes
@@ -260,3 +261,8 @@ SELECT u.unit_id, u.Name, u.state, u.applicants, u.admissions,
        r.best_world_rank, r.rank_year, f.apps_2016, f.accept_2016
 FROM units u LEFT JOIN ranks r ON u.Name = r.institution LEFT JOIN figures f ON u.Name = f.Name
 """
+
+
+def acceptance_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model of a college's acceptance rate from its three SAT 25th percentile bands."""
+    return models.acceptance_rate_regression(read_input(spark, data_dir, "college_admissions"))

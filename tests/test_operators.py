@@ -224,3 +224,30 @@ def test_rank_change_sign(spark):
     )
     out = [(r.year, r.prev_year, r.rank_change) for r in rk.rank_year_over_year(df).orderBy("year").collect()]
     assert out == [(2020, None, None), (2021, 2020, 6), (2023, 2021, -2)]
+
+
+def test_regression_matches_numpy_least_squares(spark):
+    import numpy as np
+
+    from collegeflow.operators.models import acceptance_rate_regression
+    from collegeflow.sources.schemas import COLLEGE_ADMISSIONS_SCHEMA
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(200):
+        r, m, w = (int(v) for v in rng.integers(30, 70, size=3) * 10)
+        apps = int(rng.integers(1, 5000))
+        adm = int(rng.integers(0, apps + 1))
+        rows.append((i, f"C{i}", apps, adm, 1, "CA", r, r + 50, m, m + 50, w, w + 50, None, None))
+    rows.append(rows[0])  # an exact copy counts once
+    rows.append((999, "Zero", 0, 0, 0, "CA", 500, 600, 500, 600, 500, 600, None, None))  # no applicants
+    rows.append((998, "Over", 10, 20, 0, "CA", 500, 600, 500, 600, 500, 600, None, None))  # admits more
+    rows.append((997, "Gap", 10, 5, 0, "CA", None, 600, 500, 600, 500, 600, None, None))  # missing band
+    df = spark.createDataFrame(rows, COLLEGE_ADMISSIONS_SCHEMA)
+    got = {r.term: r.coefficient for r in acceptance_rate_regression(df).collect()}
+    used = rows[:200]
+    a = np.array([[1.0, u[6], u[8], u[10]] for u in used])
+    y = np.array([u[3] / u[2] for u in used])
+    want = np.linalg.lstsq(a, y, rcond=None)[0]
+    for term, value in zip(("intercept", "reading_25", "math_25", "writing_25"), want):
+        assert abs(got[term] - value) <= 1e-9 * max(1.0, abs(value))
