@@ -153,24 +153,34 @@ def scoreable_colleges(college_admissions: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def _count_kernel(key, points, queries):
-    """Weighted count of points with y <= qy and z <= qz for every query of one x-slice."""
-    if queries.empty:
-        return pd.DataFrame({"x": [], "y": [], "z": [], "matched": []})
-    qy = queries["y"].to_numpy(np.int64)
-    qz = queries["z"].to_numpy(np.int64)
-    if points.empty:
-        matched = np.zeros(len(queries), dtype=np.int64)
-    else:
-        py = points["y"].to_numpy(np.int64)
-        pz = points["z"].to_numpy(np.int64)
-        ys = np.unique(np.concatenate([py, qy]))
-        zs = np.unique(np.concatenate([pz, qz]))
-        grid = np.zeros((len(ys), len(zs)), dtype=np.int64)
-        np.add.at(grid, (np.searchsorted(ys, py), np.searchsorted(zs, pz)), points["w"].to_numpy(np.int64))
-        grid = grid.cumsum(axis=0).cumsum(axis=1)
-        matched = grid[np.searchsorted(ys, qy), np.searchsorted(zs, qz)]
-    return pd.DataFrame({"x": queries["x"].to_numpy(np.int64), "y": qy, "z": qz, "matched": matched})
+def _make_count_kernel(keys: tuple[str, ...]):
+    """Kernel: weighted count of points with y <= qy and z <= qz for every query of one group.
+
+    A group is one value of ``keys`` plus one query x; the points sent to it already have
+    x at or below that value.
+    """
+
+    def kernel(key, points, queries):
+        if queries.empty:
+            return pd.DataFrame({**{k: [] for k in keys}, "x": [], "y": [], "z": [], "matched": []})
+        qy = queries["y"].to_numpy(np.int64)
+        qz = queries["z"].to_numpy(np.int64)
+        if points.empty:
+            matched = np.zeros(len(queries), dtype=np.int64)
+        else:
+            py = points["y"].to_numpy(np.int64)
+            pz = points["z"].to_numpy(np.int64)
+            ys = np.unique(np.concatenate([py, qy]))
+            zs = np.unique(np.concatenate([pz, qz]))
+            grid = np.zeros((len(ys), len(zs)), dtype=np.int64)
+            np.add.at(grid, (np.searchsorted(ys, py), np.searchsorted(zs, pz)), points["w"].to_numpy(np.int64))
+            grid = grid.cumsum(axis=0).cumsum(axis=1)
+            matched = grid[np.searchsorted(ys, qy), np.searchsorted(zs, qz)]
+        out = {k: np.full(len(queries), v) for k, v in zip(keys, key[: len(keys)])}
+        out.update({"x": np.full(len(queries), key[len(keys)], dtype=np.int64), "y": qy, "z": qz, "matched": matched})
+        return pd.DataFrame(out)
+
+    return kernel
 
 
 def _make_topk_kernel(k: int):
@@ -226,35 +236,46 @@ def _make_topk_kernel(k: int):
     return kernel
 
 
-_COUNT_SCHEMA = "x long, y long, z long, matched long"
 _TOPK_SCHEMA = "x long, y long, z long, position long, point_id long"
 
 
-def _slices(points: DataFrame, queries: DataFrame) -> DataFrame:
-    """Send every point to each distinct query x at or above its own x.
+def _slices(points: DataFrame, queries: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Send every point to each distinct query x (of the same keys) at or above its own x.
 
-    The query x values are SAT scores, at most one per integer in the score domain, so the
-    side that is broadcast has a proven bound of a few hundred rows.
+    The query x values are SAT scores, at most one per integer in the score domain (times the
+    few key values), so the side that is broadcast has a proven bound of a few hundred rows
+    per key value.
     """
-    xs = queries.select(F.col("x").alias("slice_x")).distinct()
-    return points.join(F.broadcast(xs), F.col("slice_x") >= F.col("x"))
+    xs = queries.select(*[F.col(k).alias(f"_slice_{k}") for k in keys], F.col("x").alias("slice_x")).distinct()
+    cond = F.col("slice_x") >= F.col("x")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_slice_{k}"))
+    return points.join(F.broadcast(xs), cond).drop(*[f"_slice_{k}" for k in keys])
 
 
-def dominated_counts(points: DataFrame, queries: DataFrame) -> DataFrame:
-    """For each distinct query (x, y, z), the total weight ``w`` of points with every coordinate <= it.
+def dominated_counts(points: DataFrame, queries: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """For each distinct query (keys, x, y, z): total weight ``w`` of points with the same keys and
+    every coordinate at or below the query's.
 
-    ``points`` has columns x, y, z, w; ``queries`` has x, y, z. Coordinates are integers from a
-    bounded domain (SAT scores), which bounds every intermediate result.
+    ``points`` has the key columns, x, y, z and w; ``queries`` has the key columns, x, y and z.
+    Coordinates are integers from a bounded domain (SAT scores), which bounds every
+    intermediate result; key columns (such as the band) take a handful of values.
     """
-    reduced = points.groupBy("x", "y", "z").agg(F.sum("w").alias("w"))
+    keys = tuple(keys)
+    reduced = points.groupBy(*keys, "x", "y", "z").agg(F.sum("w").alias("w"))
     sliced = (
-        _slices(reduced, queries)
-        .groupBy("slice_x", "y", "z")
+        _slices(reduced, queries, keys)
+        .groupBy(*keys, "slice_x", "y", "z")
         .agg(F.sum("w").alias("w"))
         .withColumnRenamed("slice_x", "x")
     )
-    q = queries.select("x", "y", "z").distinct()
-    return sliced.groupBy("x").cogroup(q.groupBy("x")).applyInPandas(_count_kernel, _COUNT_SCHEMA)
+    q = queries.select(*keys, "x", "y", "z").distinct()
+    schema = ", ".join([f"{k} long" for k in keys] + ["x long", "y long", "z long", "matched long"])
+    return (
+        sliced.groupBy(*keys, "x")
+        .cogroup(q.groupBy(*keys, "x"))
+        .applyInPandas(_make_count_kernel(keys), schema)
+    )
 
 
 def dominated_top_k(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -308,17 +329,28 @@ def _applicant_triples(applicants: DataFrame) -> DataFrame:
     )
 
 
+BANDS = (25, 75)
+
+
+def _per_band(df: DataFrame) -> DataFrame:
+    """Each row once per SAT band (25th and 75th percentile), tagged in ``band``."""
+    return df.withColumn("band", F.explode(F.array(*[F.lit(b).cast("long") for b in BANDS])))
+
+
+def _band_columns(counts: DataFrame, names: dict[int, str]) -> DataFrame:
+    """Per (x, y, z): one count column per band."""
+    return counts.groupBy("x", "y", "z").agg(
+        *[F.max(F.when(F.col("band") == b, F.col("matched"))).alias(name) for b, name in names.items()]
+    )
+
+
 def applicant_match_counts(applicants: DataFrame, colleges: DataFrame) -> DataFrame:
     """Per applicant: number of recommended and of high-probability colleges (zeros included).
 
     ``applicants`` comes from :func:`scored_applicants`, ``colleges`` from
-    :func:`scoreable_colleges`.
+    :func:`scoreable_colleges`. Both bands are counted in one pass, the band being one more
+    grouping key.
     """
-    triples = _applicant_triples(applicants)
-    counts = {}
-    for band, name in (("25", "recommended_count"), ("75", "high_probability_count")):
-        pts = _college_points(colleges, band).select("x", "y", "z", F.lit(1).cast("long").alias("w"))
-        counts[band] = dominated_counts(pts, triples).withColumnRenamed("matched", name)
     keyed = applicants.select(
         "applicant_id",
         "home_state",
@@ -326,15 +358,21 @@ def applicant_match_counts(applicants: DataFrame, colleges: DataFrame) -> DataFr
         F.col("math").cast("long").alias("y"),
         F.col("writing").cast("long").alias("z"),
     )
-    return (
-        keyed.join(counts["25"], ["x", "y", "z"], "left")
-        .join(counts["75"], ["x", "y", "z"], "left")
-        .select(
-            "applicant_id",
-            "home_state",
-            F.coalesce("recommended_count", F.lit(0)).cast("long").alias("recommended_count"),
-            F.coalesce("high_probability_count", F.lit(0)).cast("long").alias("high_probability_count"),
+    points = None
+    for band in BANDS:
+        pts = _college_points(colleges, str(band)).select(
+            F.lit(band).cast("long").alias("band"), "x", "y", "z", F.lit(1).cast("long").alias("w")
         )
+        points = pts if points is None else points.unionByName(pts)
+    queries = _per_band(keyed.select("x", "y", "z").distinct())
+    counts = _band_columns(
+        dominated_counts(points, queries, ("band",)), {25: "recommended_count", 75: "high_probability_count"}
+    )
+    return keyed.join(counts, ["x", "y", "z"], "left").select(
+        "applicant_id",
+        "home_state",
+        F.coalesce("recommended_count", F.lit(0)).cast("long").alias("recommended_count"),
+        F.coalesce("high_probability_count", F.lit(0)).cast("long").alias("high_probability_count"),
     )
 
 
@@ -342,25 +380,46 @@ def college_demand(applicants: DataFrame, colleges: DataFrame) -> DataFrame:
     """Per college: how many applicants it is recommended to and high-probability for.
 
     The same dominance count with the roles swapped: applicants are the points and a college
-    counts applicants whose scores are at or above its bands (coordinates are negated).
+    counts applicants whose scores are at or above its bands (coordinates are negated). A band
+    below the SAT minimum is met by every applicant and one above the maximum by none, so
+    bands are clamped to 200-801 first.
     """
-    pts = applicants.groupBy("reading", "math", "writing").agg(F.count(F.lit(1)).alias("w")).select(
-        (-F.col("reading")).cast("long").alias("x"),
-        (-F.col("math")).cast("long").alias("y"),
-        (-F.col("writing")).cast("long").alias("z"),
-        "w",
+    triples = applicants.groupBy("reading", "math", "writing").agg(F.count(F.lit(1)).alias("w"))
+    points = _per_band(
+        triples.select(
+            (-F.col("reading")).cast("long").alias("x"),
+            (-F.col("math")).cast("long").alias("y"),
+            (-F.col("writing")).cast("long").alias("z"),
+            "w",
+        )
     )
-    out = colleges.select("unit_id", "Name", *SAT_BANDS)
-    for band, name in (("25", "recommended_applicants"), ("75", "high_probability_applicants")):
-        # A band below the SAT minimum is met by every applicant; one above the maximum by none.
-        cols = [F.least(F.greatest(F.col(f"{s}_{band}_percentile"), F.lit(SAT_MIN)), F.lit(SAT_MAX + 1)) for s in SECTIONS]
-        keyed = out.select("unit_id", *[(-c).cast("long").alias(a) for c, a in zip(cols, ("x", "y", "z"))])
-        counts = dominated_counts(pts, keyed.select("x", "y", "z"))
-        per_unit = keyed.join(counts, ["x", "y", "z"], "left").select(
-            "unit_id", F.coalesce("matched", F.lit(0)).cast("long").alias(name)
+    keyed = None
+    for band in BANDS:
+        cols = [
+            F.least(F.greatest(F.col(f"{s}_{band}_percentile"), F.lit(SAT_MIN)), F.lit(SAT_MAX + 1))
+            for s in SECTIONS
+        ]
+        part = colleges.select(
+            "unit_id", F.lit(band).cast("long").alias("band"), *[(-c).cast("long").alias(a) for c, a in zip(cols, "xyz")]
         )
-        out = out.join(per_unit, "unit_id", "left")
-    return out.select("unit_id", "Name", "recommended_applicants", "high_probability_applicants")
+        keyed = part if keyed is None else keyed.unionByName(part)
+    counts = dominated_counts(points, keyed.select("band", "x", "y", "z"), ("band",))
+    per_unit = (
+        keyed.join(counts, ["band", "x", "y", "z"], "left")
+        .groupBy("unit_id")
+        .agg(
+            *[
+                F.coalesce(F.max(F.when(F.col("band") == b, F.col("matched"))), F.lit(0)).cast("long").alias(name)
+                for b, name in ((25, "recommended_applicants"), (75, "high_probability_applicants"))
+            ]
+        )
+    )
+    return colleges.select("unit_id", "Name").join(per_unit, "unit_id", "left").select(
+        "unit_id",
+        "Name",
+        F.coalesce("recommended_applicants", F.lit(0)).alias("recommended_applicants"),
+        F.coalesce("high_probability_applicants", F.lit(0)).alias("high_probability_applicants"),
+    )
 
 
 def applicant_top_colleges(applicants: DataFrame, colleges: DataFrame, band: str = "25", k: int = 10) -> DataFrame:

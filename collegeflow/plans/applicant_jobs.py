@@ -13,6 +13,7 @@ from collegeflow.operators import matching as mt
 from collegeflow.operators.quality import invalid_applicant_scores as invalid_scores
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
 from collegeflow.sources.files import read_input
+from collegeflow.sources.workspace import cut_lineage
 
 _STATE = "upper(trim(home_state))"
 
@@ -25,6 +26,16 @@ def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.scored_applicants(_scores(spark, data_dir))
 
 
+def _shared_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored applicants materialised once in the shared folder.
+
+    The matching jobs read them in several branches (distinct score triples, reading-score
+    slices, and the final per-applicant join); a reliable checkpoint computes the
+    latest-submission shuffle once and survives the loss of executors.
+    """
+    return cut_lineage(_applicants(spark, data_dir))
+
+
 def _colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.scoreable_colleges(read_input(spark, data_dir, "college_admissions"))
 
@@ -43,7 +54,7 @@ FROM latest_submission
 
 def applicant_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scored applicant, how many colleges are recommended and high-probability."""
-    counts = mt.applicant_match_counts(_applicants(spark, data_dir), _colleges(spark, data_dir))
+    counts = mt.applicant_match_counts(_shared_applicants(spark, data_dir), _colleges(spark, data_dir))
     return counts.select("applicant_id", "recommended_count", "high_probability_count")
 
 
@@ -85,7 +96,7 @@ GROUP BY 1, 2
 
 def applicant_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scored applicant, the ten best recommended colleges."""
-    return mt.applicant_top_colleges(_applicants(spark, data_dir), _colleges(spark, data_dir), "25", 10)
+    return mt.applicant_top_colleges(_shared_applicants(spark, data_dir), _colleges(spark, data_dir), "25", 10)
 
 
 def _top_sql(band: str) -> str:
@@ -106,7 +117,7 @@ APPLICANT_TOP_RECOMMENDATIONS_SQL = _top_sql("25")
 
 def applicant_top_high_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scored applicant, the ten high-probability colleges with the highest 75th bands."""
-    return mt.applicant_top_colleges(_applicants(spark, data_dir), _colleges(spark, data_dir), "75", 10)
+    return mt.applicant_top_colleges(_shared_applicants(spark, data_dir), _colleges(spark, data_dir), "75", 10)
 
 
 APPLICANT_TOP_HIGH_PROBABILITY_SQL = _top_sql("75")
@@ -114,7 +125,7 @@ APPLICANT_TOP_HIGH_PROBABILITY_SQL = _top_sql("75")
 
 def state_applicant_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per home state: applicants, mean recommended colleges and applicants with none."""
-    counts = mt.applicant_match_counts(_applicants(spark, data_dir), _colleges(spark, data_dir))
+    counts = mt.applicant_match_counts(_shared_applicants(spark, data_dir), _colleges(spark, data_dir))
     return mt.state_match_summary(counts)
 
 
