@@ -84,3 +84,26 @@ def approx_distinct_applicants(applicant_scores: DataFrame, rsd: float = 0.01) -
         F.approx_count_distinct("applicant_id", rsd).cast("double").alias("approx_applicants"),
         F.count(F.lit(1)).alias("submissions"),
     )
+
+
+def score_changes(applicant_scores: DataFrame) -> DataFrame:
+    """Applicants with two or more distinct submissions: SAT totals of the first and latest one.
+
+    First and latest are ordered by ``submitted_at`` and then ``submission_id``; copies of a
+    submission count once. A total is the sum of the three section scores, null when one is
+    missing; ``total_change`` is latest minus first. ``max_by``/``min_by`` combine map-side, so
+    an applicant with many redeliveries never gathers its rows in one place.
+    """
+    total = F.col("sat_reading_score") + F.col("sat_writing_score") + F.col("sat_math_score")
+    order = F.struct("submitted_at", "submission_id")
+    return (
+        applicant_scores.select("applicant_id", "submission_id", total.alias("total"), order.alias("_at"))
+        .groupBy("applicant_id")
+        .agg(
+            F.count_distinct("submission_id").alias("submissions"),
+            F.min_by("total", "_at").alias("first_total"),
+            F.max_by("total", "_at").alias("latest_total"),
+        )
+        .where(F.col("submissions") >= 2)
+        .withColumn("total_change", F.col("latest_total") - F.col("first_total"))
+    )

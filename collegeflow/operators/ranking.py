@@ -262,3 +262,61 @@ def country_share_of_top_n(rankings: DataFrame, n: int = 1000) -> DataFrame:
     # At most ``n`` countries remain, so one window over all of them is cheap.
     total = F.sum("institutions").over(Window.partitionBy())
     return per_country.select("country", "institutions", (F.col("institutions") / total).alias("share"))
+
+
+def ranking_turnover(rankings: DataFrame) -> DataFrame:
+    """Per ranking year: institutions ranked, newly entered, ranked for the first time, and dropped.
+
+    An institution (cleaned name) is ranked in a year when it has a row with that non-null
+    year. ``entered`` counts institutions ranked this year but not in the previous ranking
+    year, ``first_time`` those never ranked before, and ``exited`` those ranked in the
+    previous ranking year but not this one; the three are null for the first ranking year.
+    Presence is reduced to one row per (institution, year) before the look-back window, and
+    the ranking years themselves are a calendar-bounded handful.
+    """
+    per_raw = rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull()).select(
+        "institution", "year"
+    ).distinct()
+    present = per_raw.select(clean_name("institution").alias("institution"), "year").distinct()
+    own = Window.partitionBy("institution").orderBy("year")
+    marked = present.withColumn("own_prev", F.lag("year").over(own)).withColumn("own_next", F.lead("year").over(own))
+    years = present.select("year").distinct()
+    calendar = years.withColumn("prev_year", F.lag("year").over(Window.orderBy("year"))).withColumn(
+        "next_year", F.lead("year").over(Window.orderBy("year"))
+    )
+    # The calendar holds one row per ranking year, so broadcasting it is bounded by the calendar.
+    rows = marked.join(F.broadcast(calendar), "year")
+    entered = F.col("own_prev").isNull() | (F.col("own_prev") != F.col("prev_year"))
+    exited = F.col("own_next").isNull() | (F.col("own_next") != F.col("next_year"))
+    # Each presence counts towards its own year and, as a possible exit, towards the next one.
+    events = rows.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("year").alias("at"),
+                    F.lit(1).alias("ranked"),
+                    entered.cast("int").alias("entered"),
+                    F.col("own_prev").isNull().cast("int").alias("first_time"),
+                    F.lit(0).alias("exited"),
+                ),
+                F.struct(
+                    F.col("next_year").alias("at"),
+                    F.lit(0).alias("ranked"),
+                    F.lit(0).alias("entered"),
+                    F.lit(0).alias("first_time"),
+                    F.coalesce(exited.cast("int"), F.lit(0)).alias("exited"),
+                ),
+            )
+        )
+    ).where(F.col("at").isNotNull())
+    totals = events.groupBy(F.col("at").alias("year")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("ranked", "entered", "first_time", "exited")]
+    )
+    first = F.col("prev_year").isNull()
+    return totals.join(F.broadcast(calendar.select("year", "prev_year")), "year").select(
+        "year",
+        "ranked",
+        F.when(~first, F.col("entered")).alias("entered"),
+        F.when(~first, F.col("first_time")).alias("first_time"),
+        F.when(~first, F.col("exited")).alias("exited"),
+    )

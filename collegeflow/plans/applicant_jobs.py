@@ -197,3 +197,29 @@ SELECT {_STATE} AS home_state, date_trunc('hour', timezone('UTC', submitted_at))
        count(DISTINCT submission_id) AS submissions
 FROM applicant_scores GROUP BY 1, 2
 """
+
+
+def applicant_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants who submitted more than once: first and latest SAT totals and the change."""
+    return ap.score_changes(_scores(spark, data_dir))
+
+
+SCORE_CHANGES_SQL = """
+WITH subs AS (
+    SELECT DISTINCT submission_id, applicant_id, submitted_at,
+           sat_reading_score + sat_writing_score + sat_math_score AS total
+    FROM applicant_scores
+),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY submitted_at, submission_id) AS first_pos,
+              row_number() OVER (PARTITION BY applicant_id ORDER BY submitted_at DESC, submission_id DESC) AS last_pos,
+              count(*) OVER (PARTITION BY applicant_id) AS submissions
+    FROM subs
+)
+SELECT applicant_id, submissions,
+       max(total) FILTER (WHERE first_pos = 1) AS first_total,
+       max(total) FILTER (WHERE last_pos = 1) AS latest_total,
+       max(total) FILTER (WHERE last_pos = 1) - max(total) FILTER (WHERE first_pos = 1) AS total_change
+FROM ordered WHERE submissions >= 2
+GROUP BY 1, 2
+"""

@@ -214,3 +214,40 @@ pairs AS (
 SELECT s.country, s.year, s.row_count, p.inversion_pairs
 FROM sizes s JOIN pairs p ON s.country = p.country AND s.year = p.year
 """
+
+
+def ranking_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ranking year: institutions ranked, entered, ranked for the first time, and dropped."""
+    return rk.ranking_turnover(_rankings(spark, data_dir))
+
+
+RANKING_TURNOVER_SQL = f"""
+WITH present AS (
+    SELECT DISTINCT {clean_sql('institution')} AS institution, year FROM world_rankings
+    WHERE institution IS NOT NULL AND year IS NOT NULL
+),
+marked AS (
+    SELECT *, lag(year) OVER (PARTITION BY institution ORDER BY year) AS own_prev,
+              lead(year) OVER (PARTITION BY institution ORDER BY year) AS own_next
+    FROM present
+),
+calendar AS (
+    SELECT year, lag(year) OVER (ORDER BY year) AS prev_year, lead(year) OVER (ORDER BY year) AS next_year
+    FROM (SELECT DISTINCT year FROM present)
+),
+arrivals AS (
+    SELECT m.year, count(*) AS ranked,
+           count(*) FILTER (WHERE own_prev IS NULL OR own_prev <> prev_year) AS entered,
+           count(*) FILTER (WHERE own_prev IS NULL) AS first_time
+    FROM marked m JOIN calendar c ON m.year = c.year GROUP BY 1
+),
+departures AS (
+    SELECT c.next_year AS year, count(*) FILTER (WHERE own_next IS NULL OR own_next <> c.next_year) AS exited
+    FROM marked m JOIN calendar c ON m.year = c.year WHERE c.next_year IS NOT NULL GROUP BY 1
+)
+SELECT a.year, a.ranked,
+       CASE WHEN c.prev_year IS NOT NULL THEN a.entered END AS entered,
+       CASE WHEN c.prev_year IS NOT NULL THEN a.first_time END AS first_time,
+       CASE WHEN c.prev_year IS NOT NULL THEN coalesce(d.exited, 0) END AS exited
+FROM arrivals a JOIN calendar c ON a.year = c.year LEFT JOIN departures d ON a.year = d.year
+"""

@@ -25,6 +25,7 @@ JOBS = {
     "duplicate_institution_years": (rk.duplicate_institution_years, rk.DUPLICATE_INSTITUTION_YEARS_SQL),
     "country_top_n_share": (rk.country_top_n_share, rk.COUNTRY_TOP_N_SHARE_SQL),
     "national_rank_conflicts": (rk.national_rank_conflicts, rk.NATIONAL_RANK_CONFLICTS_SQL),
+    "ranking_turnover": (rk.ranking_turnover, rk.RANKING_TURNOVER_SQL),
     "global_rnk_trends": (adm.global_rnk_trends, adm.GLOBAL_RANK_TRENDS_SQL),
     "state_trends": (adm.state_trends, adm.STATE_TRENDS_SQL),
     "state_trends_year": (adm.state_trends_year, adm.STATE_TRENDS_YEAR_SQL),
@@ -48,6 +49,7 @@ JOBS = {
     "applicants_by_state_day": (app.applicants_by_state_day, app.APPLICANTS_BY_STATE_DAY_SQL),
     "applicant_score_histogram": (app.applicant_score_histogram, app.SCORE_HISTOGRAM_SQL),
     "invalid_applicant_scores": (app.invalid_applicant_scores, app.INVALID_SCORES_SQL),
+    "applicant_score_changes": (app.applicant_score_changes, app.SCORE_CHANGES_SQL),
     "ingest_world_rankings": (qa.ingest_world_rankings, qa.INGEST_WORLD_RANKINGS_SQL),
     "ingest_college_admissions": (qa.ingest_college_admissions, qa.INGEST_COLLEGE_ADMISSIONS_SQL),
     "ingest_college_data": (qa.ingest_college_data, qa.INGEST_COLLEGE_DATA_SQL),
