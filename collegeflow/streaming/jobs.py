@@ -23,6 +23,7 @@ from collegeflow.streaming import tables
 LATEST_RANKING_SCHEMA = "institution string, year int, world_rank int, national_rank int, country string"
 MATCH_COUNTS_SCHEMA = "applicant_id long, recommended_count long, high_probability_count long"
 HOURLY_SCHEMA = "home_state string, window_start timestamp, submissions long"
+STATE_TOTALS_SCHEMA = "state_abbreviation string, total_applicants long, total_admissions long"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,21 +59,27 @@ def ingest_admissions_stream(
 
 
 def state_totals_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> None:
-    """Keep per-state applicant and admission totals in ``table_dir`` current.
+    """Keep per-state applicant and admission totals current in a versioned table.
 
     A streaming aggregation holds one running total per state in the checkpointed state
-    store; after every micro-batch the complete (small) totals table replaces the previous one.
+    store; after every micro-batch the complete (small) totals table is published as a new
+    version, so readers see either the previous totals or the new ones.
     """
     totals = state_totals(prepare_admissions(read_landing(spark, landing_dir, "college_admissions", files_per_batch)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        tables.commit_version(spark, table_root, batch_id, batch_id - 1, batch)
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
 
 
+def read_state_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current totals published by :func:`state_totals_stream`."""
+    return tables.read_current(spark, table_root, STATE_TOTALS_SCHEMA)
+
+
 def merge_latest_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Latest-year rows per cleaned institution over stored latest rows and newly arrived raw rows."""
     incoming = latest_ranking(arriving)

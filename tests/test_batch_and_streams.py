@@ -82,7 +82,7 @@ def test_streams_survive_restart(spark):
     ingested = spark.read.parquet(table)
     assert ingested.count() == 40
     assert ingested.where(F.col("Name").contains(".")).count() == 0
-    got = {r.state_abbreviation: r.total_applicants for r in spark.read.parquet(totals).collect()}
+    got = {r.state_abbreviation: r.total_applicants for r in jobs.read_state_totals_table(spark, totals).collect()}
     assert got == {"CA": sum(i for i in range(40) if i % 2), None: sum(i for i in range(40) if i % 2 == 0)}
 
 
