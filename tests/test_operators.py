@@ -251,3 +251,28 @@ def test_regression_matches_numpy_least_squares(spark):
     want = np.linalg.lstsq(a, y, rcond=None)[0]
     for term, value in zip(("intercept", "reading_25", "math_25", "writing_25"), want):
         assert abs(got[term] - value) <= 1e-9 * max(1.0, abs(value))
+
+
+@pytest.mark.parametrize("rows_per_piece", [1_000_000, 97, 7])
+def test_rank_conflicts_split_groups_match_brute_force(spark, rows_per_piece):
+    import numpy as np
+
+    from collegeflow.operators.inversions import national_rank_conflicts
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for country, n in (("Big", 1500), ("Small", 40), ("Tiny", 1)):
+        wr = rng.integers(1, n // 2 + 2, size=n)  # many ties in world rank
+        nr = rng.integers(1, n // 3 + 2, size=n)  # and in national rank
+        rows += [(country, 2020, int(a), int(b)) for a, b in zip(wr, nr)]
+    rows += rows[:10]  # exact copies count as rows
+    df = spark.createDataFrame(rows, "country string, year int, world_rank int, national_rank int")
+    got = {r.country: (r.row_count, r.inversion_pairs) for r in national_rank_conflicts(df, 64, rows_per_piece).collect()}
+    want = {}
+    for country in ("Big", "Small", "Tiny"):
+        a = np.array([r[2] for r in rows if r[0] == country])
+        b = np.array([r[3] for r in rows if r[0] == country])
+        pairs = int(np.count_nonzero((a[:, None] < a[None, :]) & (b[:, None] > b[None, :])))
+        if pairs:
+            want[country] = (len(a), pairs)
+    assert got == want
