@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from collegeflow.functions.missing import is_missing
 from collegeflow.functions.text import clean_name
-from collegeflow.sources.schemas import SAT_BANDS
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -268,7 +267,6 @@ def name_collisions(names: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "SAT_BANDS",
     "admissions_rules",
     "clean_name_map",
     "college_data_rules",

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collegeflow.functions.text import clean_name
-from collegeflow.operators.ranking import latest_ranking
 from collegeflow.sources.schemas import ADMISSIONS_WORKING_NAMES
 
 ADMISSIONS_FIGURES = ("Name", "Applicants_total", "Admissions_total", "Enrolled_total", "State_abbreviation")
@@ -302,7 +301,6 @@ __all__ = [
     "admissions_with_ranking",
     "colleges_without_state",
     "institution_profile",
-    "latest_ranking",
     "names_in_several_states",
     "prepare_admissions",
     "prepare_colleges",
