@@ -118,6 +118,16 @@ def latest_submissions(applicant_scores: DataFrame) -> DataFrame:
     return applicant_scores.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def merge_submissions(stored: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Upsert arriving submissions into a table of each applicant's latest submission.
+
+    The merge is the same latest-submission rule over stored and arriving rows, so it is
+    idempotent (applying a batch twice changes nothing) and insensitive to arrival order.
+    """
+    rows = arriving if stored is None else stored.unionByName(arriving)
+    return latest_submissions(rows)
+
+
 def scored_applicants(applicant_scores: DataFrame) -> DataFrame:
     """Latest submission per applicant, kept when its three SAT scores lie within 200-800."""
     latest = latest_submissions(applicant_scores)

@@ -10,6 +10,7 @@ from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
 from collegeflow.plans.sql import ADMISSIONS_CTE, LATEST_RANKING_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
+from collegeflow.sources.workspace import publish_table, table_path
 
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +243,9 @@ GROUP BY 1
 
 
 def institution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per reporting college: 2015 figures, acceptance rate, latest rank, 2016 figures."""
-    return tr.institution_profile(_admissions(spark, data_dir), _latest(spark, data_dir), _colleges(spark, data_dir))
+    """Write the profile table keyed by unit_id: one wide row per reporting college."""
+    profile = tr.institution_profile(_admissions(spark, data_dir), _latest(spark, data_dir), _colleges(spark, data_dir))
+    return publish_table(profile, table_path(spark, "institution_profile"), key="unit_id")
 
 
 INSTITUTION_PROFILE_SQL = with_ctes(LATEST_RANKING_CTE, ADMISSIONS_CTE) + """

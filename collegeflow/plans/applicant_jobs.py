@@ -13,7 +13,7 @@ from collegeflow.operators import matching as mt
 from collegeflow.operators.quality import invalid_applicant_scores as invalid_scores
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
 from collegeflow.sources.files import read_input
-from collegeflow.sources.workspace import cut_lineage
+from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
 
 _STATE = "upper(trim(home_state))"
 
@@ -41,8 +41,13 @@ def _colleges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicant_latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's most recent score submission, unchanged."""
-    return mt.latest_submissions(_scores(spark, data_dir))
+    """Upsert the submissions into the applicant table keyed by applicant_id and return it.
+
+    The table keeps each applicant's most recent submission; a fresh table starts empty.
+    """
+    path = table_path(spark, "applicant_latest_submission")
+    merged = mt.merge_submissions(None, _scores(spark, data_dir))
+    return publish_table(merged, path, key="applicant_id")
 
 
 LATEST_SUBMISSION_SQL = with_ctes(MATCHING_CTE) + """
@@ -163,8 +168,8 @@ SELECT home_state, section, score, count(*) AS applicants FROM (
 
 
 def invalid_applicant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submissions with missing or impossible SAT section scores, one row per failing section."""
-    return invalid_scores(_scores(spark, data_dir))
+    """Quarantine submissions with missing or impossible SAT section scores, one row per failing section."""
+    return publish_table(invalid_scores(_scores(spark, data_dir)), table_path(spark, "applicant_scores_quarantine"))
 
 
 INVALID_SCORES_SQL = """

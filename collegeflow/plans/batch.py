@@ -43,6 +43,7 @@ from collegeflow.operators.trends import (
     state_totals,
     state_totals_by_year,
 )
+from collegeflow.sources.exports import read_csv_export
 from collegeflow.sources.files import read_input, read_source, write_sink
 
 DATASETS = (
@@ -101,9 +102,23 @@ def build_datasets(
     }
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three raw inputs of the batch, read with their declared schemas."""
-    return {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+def read_inputs(
+    spark: SparkSession, data_dir: str, input_format: str = "parquet", paths: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The three raw inputs of the batch in their declared schemas.
+
+    Parquet tables are read as ``<data_dir>/<table>.parquet``; CSV exports as
+    ``<data_dir>/<table>.csv`` unless ``paths`` names each file (for example exports with
+    spreadsheet headers), and are mapped to the same schemas.
+    """
+    if input_format == "parquet":
+        return {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+    if input_format == "csv":
+        located = dict(paths or {})
+        return {
+            t: read_csv_export(spark, located.get(t, f"{data_dir.rstrip('/')}/{t}.csv"), t) for t in INPUT_TABLES
+        }
+    raise ValueError(f"unsupported input format {input_format!r}; expected 'parquet' or 'csv'")
 
 
 def inputs_fingerprint(inputs: Mapping[str, DataFrame], params: BatchParams) -> str:
@@ -175,13 +190,17 @@ def publish_batch(
     file_format: str = "parquet",
     params: BatchParams = BatchParams(),
     force: bool = False,
+    input_format: str = "parquet",
+    input_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish the seven datasets under ``out_dir`` and return their read-back row counts.
 
     Without ``force`` a dataset is skipped when its last recorded write finished from the same
     inputs and parameters and its files are readable; otherwise it is rewritten as a whole.
+    Inputs are the Parquet tables of ``data_dir`` or, with ``input_format="csv"``, headed CSV
+    exports (see :func:`read_inputs`).
     """
-    inputs = read_inputs(spark, data_dir)
+    inputs = read_inputs(spark, data_dir, input_format, input_paths)
     fingerprint = inputs_fingerprint(inputs, params)
     run_id = uuid.uuid4().hex
     state = {} if force else _manifest_state(spark, out_dir)
@@ -228,6 +247,8 @@ def run_batch(
     out_dir: str,
     file_format: str = "parquet",
     params: BatchParams = BatchParams(),
+    input_format: str = "parquet",
+    input_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole batch, replacing every dataset, and return the read-back row counts."""
-    return publish_batch(spark, data_dir, out_dir, file_format, params, force=True)
+    return publish_batch(spark, data_dir, out_dir, file_format, params, True, input_format, input_paths)

@@ -10,14 +10,16 @@ from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
 from collegeflow.plans.sql import ADMISSIONS_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
+from collegeflow.sources.workspace import publish_table, table_path
 from collegeflow.sources.schemas import INPUT_SCHEMAS
 
 INPUTS = ("world_rankings", "college_admissions", "college_data", "applicant_scores")
 
 
 def ingest_world_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ranking rows with cleaned institution names; nothing dropped or deduplicated."""
-    return rk.clean_institutions(read_input(spark, data_dir, "world_rankings"))
+    """Write the ranking table (raw rows, cleaned institution names), replacing the previous one."""
+    rows = rk.clean_institutions(read_input(spark, data_dir, "world_rankings"))
+    return publish_table(rows, table_path(spark, "world_rankings"))
 
 
 INGEST_WORLD_RANKINGS_SQL = f"""
@@ -29,16 +31,18 @@ FROM world_rankings
 
 
 def ingest_college_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw admissions rows under working column names, with names cleaned."""
-    return tr.prepare_admissions(read_input(spark, data_dir, "college_admissions"))
+    """Write the admissions table (working column names, cleaned names), replacing the previous one."""
+    rows = tr.prepare_admissions(read_input(spark, data_dir, "college_admissions"))
+    return publish_table(rows, table_path(spark, "college_admissions"))
 
 
 INGEST_COLLEGE_ADMISSIONS_SQL = with_ctes(ADMISSIONS_CTE) + "\nSELECT * FROM admissions"
 
 
 def ingest_college_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (Name, Apps, Accept) rows of the 2016 college file, names raw."""
-    return tr.prepare_colleges(read_input(spark, data_dir, "college_data"))
+    """Write the college table of distinct (Name, Apps, Accept) rows, replacing the previous one."""
+    rows = tr.prepare_colleges(read_input(spark, data_dir, "college_data"))
+    return publish_table(rows, table_path(spark, "college_data"))
 
 
 INGEST_COLLEGE_DATA_SQL = "SELECT DISTINCT college_name AS Name, apps AS Apps, accept AS Accept FROM college_data"
@@ -118,9 +122,14 @@ SELECT clean_name, count(*) AS raw_name_count, list_sort(list(raw_name)) AS raw_
 
 
 def validate_college_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions units breaking basic rules, one row per (unit_id, rule)."""
-    failures, _ = q.validate_admissions(read_input(spark, data_dir, "college_admissions"))
-    return failures
+    """Quarantine admissions units breaking basic rules, one row per (unit_id, rule).
+
+    Failing units go to the quarantine table and passing units to the clean admissions table;
+    the quarantine rows are returned.
+    """
+    failures, passing = q.validate_admissions(read_input(spark, data_dir, "college_admissions"))
+    publish_table(passing, table_path(spark, "college_admissions_clean"), key="unit_id")
+    return publish_table(failures, table_path(spark, "college_admissions_quarantine"), key="unit_id")
 
 
 VALIDATE_ADMISSIONS_SQL = f"""
@@ -145,8 +154,12 @@ SELECT unit_id, rule FROM checks WHERE coalesce(failed, false)
 
 
 def validate_college_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct 2016 college rows breaking each rule; all four rules reported."""
-    summary, _ = q.validate_college_data(read_input(spark, data_dir, "college_data"))
+    """Distinct 2016 college rows breaking each rule; all four rules reported.
+
+    The failing rows, with the rules each breaks, are written to the quarantine table.
+    """
+    summary, failing = q.validate_college_data(read_input(spark, data_dir, "college_data"))
+    publish_table(failing, table_path(spark, "college_data_quarantine"))
     return summary
 
 

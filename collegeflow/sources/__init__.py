@@ -18,7 +18,7 @@ from collegeflow.sources.schemas import (
     SAT_BANDS,
     WORLD_RANKINGS_SCHEMA,
 )
-from collegeflow.sources.workspace import cut_lineage, fresh_folder, shared_root
+from collegeflow.sources.workspace import cut_lineage, fresh_folder, publish_table, shared_root, table_path
 
 __all__ = [
     "ADMISSIONS_EXPORT_HEADERS",
@@ -33,9 +33,11 @@ __all__ = [
     "cut_lineage",
     "fresh_folder",
     "input_path",
+    "publish_table",
     "read_input",
     "read_source",
     "shared_root",
+    "table_path",
     "write_exchange",
     "write_sink",
 ]

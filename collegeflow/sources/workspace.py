@@ -46,3 +46,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """The stable location of a maintained table ``name`` under the shared folder."""
+    return f"{shared_root(spark)}/collegeflow/tables/{name}"
+
+
+def publish_table(df: DataFrame, path: str, key: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the rows read back from it.
+
+    With ``key``, rows are hash-partitioned and sorted by that column before writing, so each
+    key lives in one file and readers can look keys up with min/max statistics.
+    """
+    if key is not None:
+        df = df.repartition(key).sortWithinPartitions(key)
+    df.write.mode("overwrite").format(file_format).save(path)
+    return df.sparkSession.read.format(file_format).load(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collegeflow.functions.text import normalise_state
-from collegeflow.operators.matching import applicant_match_counts, latest_submissions, scored_applicants
+from collegeflow.operators.matching import applicant_match_counts, merge_submissions, scored_applicants
 from collegeflow.operators.ranking import latest_ranking
 from collegeflow.operators.trends import prepare_admissions, state_totals
 from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA, INPUT_SCHEMAS
@@ -134,7 +134,7 @@ def applicant_match_counts_stream(
         stored_subs = tables.read_version(spark, subs_root, base, sub_schema)
         stored_counts = tables.read_version(spark, counts_root, base, MATCH_COUNTS_SCHEMA)
         touched = batch.select("applicant_id").distinct()
-        subs = latest_submissions(stored_subs.unionByName(batch))
+        subs = merge_submissions(stored_subs, batch)
         tables.commit_version(spark, subs_root, batch_id, base, subs)
         fresh = tables.read_version(spark, subs_root, batch_id, sub_schema).join(touched, "applicant_id", "left_semi")
         recounted = applicant_match_counts(scored_applicants(fresh), colleges).select(

@@ -120,3 +120,44 @@ def test_schemas_cover_raw_tables(spark):
     for table, schema in (("world_rankings", WORLD_RANKINGS_SCHEMA), ("college_admissions", COLLEGE_ADMISSIONS_SCHEMA)):
         raw = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
         assert [f.name for f in raw.schema] == [f.name for f in schema]
+
+
+def _write_csv(path, header, rows):
+    import csv
+    import os
+
+    os.makedirs(path, exist_ok=True)
+    with open(os.path.join(path, "part-00000.csv"), "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out)
+        writer.writerow(header)
+        writer.writerows(["" if v is None else v for v in row] for row in rows)
+
+
+def test_batch_from_headed_csv_exports_equals_parquet_run(spark):
+    from collegeflow.sources.schemas import ADMISSIONS_EXPORT_HEADERS, ADMISSIONS_WORKING_NAMES
+
+    folder = data_dir("sf0.001")
+    exports = fresh_folder(spark, "test-exports")
+    paths = {t: f"{exports}/{t}" for t in ("world_rankings", "college_admissions", "college_data")}
+    rankings = spark.read.parquet(f"{folder}/world_rankings.parquet")
+    _write_csv(paths["world_rankings"], rankings.columns, rankings.collect())
+    # Admissions exports use spreadsheet headers; the college file has a blank first header.
+    working_to_export = {w: h for h, w in ADMISSIONS_EXPORT_HEADERS.items()}
+    adm = spark.read.parquet(f"{folder}/college_admissions.parquet")
+    adm_header = ["UnitID", "Name"] + [working_to_export[ADMISSIONS_WORKING_NAMES[c]] for c in adm.columns[2:]]
+    _write_csv(paths["college_admissions"], adm_header, adm.collect())
+    col = spark.read.parquet(f"{folder}/college_data.parquet")
+    dotted = {"f_undergrad": "F.Undergrad", "p_undergrad": "P.Undergrad", "room_board": "Room.Board",
+              "s_f_ratio": "S.F.Ratio", "perc_alumni": "perc.alumni", "grad_rate": "Grad.Rate"}
+    col_header = [""] + [dotted.get(c, c.capitalize()) for c in col.columns[1:]]
+    _write_csv(paths["college_data"], col_header, col.collect())
+
+    from_parquet = fresh_folder(spark, "test-batch-parquet")
+    from_csv = fresh_folder(spark, "test-batch-csv")
+    batch.run_batch(spark, folder, from_parquet, "parquet", BATCH_PARAMS).collect()
+    batch.run_batch(spark, exports, from_csv, "parquet", BATCH_PARAMS, "csv", paths).collect()
+    for name in batch.DATASETS:
+        a = read_source(spark, f"{from_parquet}/{name}", "parquet")
+        b = read_source(spark, f"{from_csv}/{name}", "parquet")
+        assert a.columns == b.columns and a.dtypes == b.dtypes, name
+        assert rows_of(a) == rows_of(b), name
