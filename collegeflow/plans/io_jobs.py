@@ -1,7 +1,8 @@
 """Named jobs that write and read files: archives, exchange round trips and the batch itself.
 
-Outputs go to fresh folders under the session's shared work folder
-(:func:`collegeflow.sources.workspace.fresh_folder`), so concurrent runs never collide.
+Published outputs (the ORC archive, the batch datasets) live at stable paths under the
+session's shared work folder (:func:`collegeflow.sources.workspace.table_path`) and each run
+replaces them; exchange round trips use a fresh folder per call.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collegeflow.plans.batch import DATASETS, BatchParams, publish_batch, run_ba
 from collegeflow.plans.ranking_jobs import RANK_HISTORY_SQL, RANKING_YEARS, TOP_N_RANKED_SQL
 from collegeflow.sources.files import read_input, read_source, write_exchange, write_sink
 from collegeflow.sources.schemas import COLLEGE_ADMISSIONS_SCHEMA
-from collegeflow.sources.workspace import fresh_folder
+from collegeflow.sources.workspace import fresh_folder, table_path
 
 # CSV options that keep text exactly: no trimming, quotes doubled inside quoted fields and
 # embedded line breaks allowed. Nulls are written as bare empty fields and empty strings as a
@@ -59,7 +60,7 @@ def exchange_round_trip(
 
 def rankings_orc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the ranking table as ORC, replacing the archive, and read it back."""
-    return archive_table(read_input(spark, data_dir, "world_rankings"), fresh_folder(spark, "rankings-orc"), "orc")
+    return archive_table(read_input(spark, data_dir, "world_rankings"), table_path(spark, "world_rankings_orc"), "orc")
 
 
 RANKINGS_SQL = "SELECT * FROM world_rankings"
@@ -90,13 +91,13 @@ BATCH_PARAMS = BatchParams(pivot_years=RANKING_YEARS)
 
 
 def admissions_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch into a fresh output folder; one row per dataset with its row count."""
-    return run_batch(spark, data_dir, fresh_folder(spark, "admissions-batch"), "parquet", BATCH_PARAMS)
+    """Run the whole batch, replacing the published datasets; one row per dataset with its row count."""
+    return run_batch(spark, data_dir, table_path(spark, "admissions_datasets"), "parquet", BATCH_PARAMS)
 
 
 def publish_outputs_orc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven datasets written as ORC; one row per dataset with the rows read back."""
-    return run_batch(spark, data_dir, fresh_folder(spark, "admissions-batch-orc"), "orc", BATCH_PARAMS)
+    """The seven datasets written as ORC, replacing earlier copies; one row per dataset read back."""
+    return run_batch(spark, data_dir, table_path(spark, "admissions_datasets_orc"), "orc", BATCH_PARAMS)
 
 
 def resume_batch(spark: SparkSession, data_dir: str, out_dir: str, file_format: str = "parquet") -> DataFrame:

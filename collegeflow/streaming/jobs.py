@@ -2,7 +2,9 @@
 
 Each job reads new files from ``landing_dir`` with the table's declared schema, keeps its
 progress in ``checkpoint_dir`` and processes everything available before stopping
-(``availableNow``), so it can run on a schedule and resume where it stopped. Rerunning a job
+(``availableNow``), so it can run on a schedule and resume where it stopped. By default a
+micro-batch takes every file available; ``files_per_batch`` bounds it when a backlog would
+not fit one batch. Rerunning a job
 after a crash or a stop neither loses nor repeats rows: the file source and the sinks commit
 through the checkpoint, and ``foreachBatch`` merges go through versioned tables
 (:mod:`collegeflow.streaming.tables`).
@@ -42,7 +44,7 @@ def _run(writer) -> None:
 
 
 def ingest_admissions_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Append each new admissions file once to ``table_dir``, renamed and with names cleaned.
 
@@ -59,7 +61,7 @@ def ingest_admissions_stream(
 
 
 def state_totals_stream(
-    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Keep per-state applicant and admission totals current in a versioned table.
 
@@ -87,7 +89,7 @@ def merge_latest_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def latest_ranking_stream(
-    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Maintain each institution's latest-year ranking rows as ranking rows arrive.
 
@@ -116,7 +118,7 @@ def applicant_match_counts_stream(
     colleges: DataFrame,
     table_root: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep per-applicant recommended and high-probability counts current as submissions arrive.
 
@@ -157,7 +159,7 @@ def hourly_submissions_stream(
     table_root: str,
     checkpoint_dir: str,
     lateness: str = "21 days",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Hourly distinct submissions per normalised home state, accepting rows up to ``lateness`` late.
 
