@@ -41,7 +41,7 @@ SAT_MAX = 800
 SECTIONS = ("reading", "math", "writing")
 APPLICANT_SCORE_COLUMNS = {"reading": "sat_reading_score", "math": "sat_math_score", "writing": "sat_writing_score"}
 
-# The reference applicant of the batch job.
+# The default applicant of the batch job: SAT reading 500, writing 550, math 650.
 DEFAULT_APPLICANT = {"sat_reading_score": 500, "sat_writing_score": 550, "sat_math_score": 650}
 
 

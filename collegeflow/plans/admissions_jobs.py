@@ -101,7 +101,7 @@ FROM state_year GROUP BY 1
 
 
 def recommended_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Colleges whose 25th percentile bands the reference applicant (500/550/650) meets, sorted."""
+    """Colleges whose 25th percentile bands the default applicant (reading 500, writing 550, math 650) meets, sorted."""
     return mt.recommended_colleges(mt.complete_score_bands(_admissions(spark, data_dir)))
 
 
@@ -124,7 +124,7 @@ FROM admissions WHERE {_COMPLETE} AND {_MEETS_25}
 
 
 def high_probability_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Colleges whose 75th percentile bands the reference applicant meets, sorted."""
+    """Colleges whose 75th percentile bands the default applicant meets, sorted."""
     return mt.high_probability_colleges(mt.complete_score_bands(_admissions(spark, data_dir)))
 
 

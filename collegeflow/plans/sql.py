@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that state each job's result.
+"""SQL fragments shared by the statements that state each job's result.
 
 The queries are plain SQL over the raw tables registered as views under their own names
 (``world_rankings``, ``college_admissions``, ``college_data``, ``applicant_scores``) and are

@@ -100,6 +100,7 @@ def test_latest_ranking_stream_matches_batch(spark):
 
 
 def test_hourly_stream_counts_late_rows_and_copies_once(spark):
+    # Made-up submissions: a redelivered copy, a normal row and one arriving 20 days late.
     base = datetime.datetime(2015, 10, 1, 10, 30)
     rows = [
         (1, 1, 500, 500, 500, None, "ca", "portal", base, base),

@@ -1,4 +1,7 @@
-"""Score matching: the bounded-domain counting and top-k against brute force over every pair."""
+"""Score matching: the bounded-domain counting and top-k against brute force over every pair.
+
+Applicants and colleges are random rows made up for the test.
+"""
 
 from __future__ import annotations
 

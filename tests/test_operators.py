@@ -1,4 +1,7 @@
-"""Small hand-built examples for each operator, including the edge cases the semantics rest on."""
+"""Small hand-built examples for each operator, including the edge cases the semantics rest on.
+
+Every row in these tests (institutions, colleges, scores) is made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -108,7 +111,7 @@ def test_missing_counts_across_types_with_ansi_on(spark):
     assert row.asDict() == {"ID": 0, "Name": 2, "v": 2, "ts": 1}
 
 
-def test_missing_counts_reference_example(spark):
+def test_missing_counts_small_example(spark):
     df = spark.createDataFrame([(1, "Alice"), (2, None), (3, "Bob")], ["ID", "Name"])
     assert q.missing_counts(df).collect()[0].asDict() == {"ID": 0, "Name": 1}
 
