@@ -28,9 +28,26 @@ HOURLY_SCHEMA = "home_state string, window_start timestamp, submissions long"
 STATE_TOTALS_SCHEMA = "state_abbreviation string, total_applicants long, total_admissions long"
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for one stream: the caller's settings, with its own state partition count.
+
+    Stateful operators keep ``spark.sql.shuffle.partitions`` state partitions for the life of
+    a checkpoint. The stream gets a separate session (same cluster, copied SQL settings) whose
+    partition count defaults to the cluster's parallelism, so the caller's session is left
+    untouched and a small stream does not pay for hundreds of state partitions per batch.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
 def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of ``table`` from Parquet files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    reader = stream_session(spark).readStream.schema(INPUT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
