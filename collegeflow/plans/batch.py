@@ -251,4 +251,6 @@ def run_batch(
     input_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole batch, replacing every dataset, and return the read-back row counts."""
-    return publish_batch(spark, data_dir, out_dir, file_format, params, True, input_format, input_paths)
+    return publish_batch(
+        spark, data_dir, out_dir, file_format, params, force=True, input_format=input_format, input_paths=input_paths
+    )
