@@ -122,7 +122,7 @@ def read_inputs(
 
 
 def inputs_fingerprint(inputs: Mapping[str, DataFrame], params: BatchParams) -> str:
-    """A content fingerprint of the inputs and parameters.
+    """A content fingerprint of the given input columns and the parameters.
 
     Each table contributes its row count and the sum of a 64-bit hash of every row, which is
     independent of file layout and row order; one distributed aggregation per table.
@@ -201,44 +201,53 @@ def publish_batch(
     exports (see :func:`read_inputs`).
     """
     inputs = read_inputs(spark, data_dir, input_format, input_paths)
-    fingerprint = inputs_fingerprint(inputs, params)
-    run_id = uuid.uuid4().hex
-    state = {} if force else _manifest_state(spark, out_dir)
-    todo = [
-        name
-        for name in DATASETS
-        if force
-        or state.get(name) != ("done", fingerprint)
-        or not _readable(spark, f"{out_dir}/{name}", file_format)
-    ]
-    if todo:
-        prepared = _prepared_inputs(inputs)
-        datasets = build_datasets(*prepared, params)
-        _record(spark, out_dir, todo, "writing", fingerprint, run_id)
-        try:
+    prepared = _prepared_inputs(inputs)
+    try:
+        # Fingerprinting the pruned, cached inputs reads each table once and fills the cache
+        # the dataset writes then use; columns no dataset reads cannot make a dataset stale.
+        fingerprint = inputs_fingerprint(dict(zip(INPUT_TABLES, prepared)), params)
+        run_id = uuid.uuid4().hex
+        state = {} if force else _manifest_state(spark, out_dir)
+        todo = [
+            name
+            for name in DATASETS
+            if force
+            or state.get(name) != ("done", fingerprint)
+            or not _readable(spark, f"{out_dir}/{name}", file_format)
+        ]
+        if todo:
+            datasets = build_datasets(*prepared, params)
+            _record(spark, out_dir, todo, "writing", fingerprint, run_id)
             for name in todo:
                 write_sink(datasets[name], f"{out_dir}/{name}", file_format)
                 _record(spark, out_dir, name, "done", fingerprint, run_id)
-        finally:
-            for df in prepared:
-                df.unpersist()
+    finally:
+        for df in prepared:
+            df.unpersist()
     return dataset_row_counts(spark, out_dir, file_format)
 
 
+def pruned_inputs(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three inputs reduced to the columns the datasets use (lazy)."""
+    return {
+        "world_rankings": inputs["world_rankings"].select("institution", "year", "world_rank", "national_rank", "country"),
+        "college_admissions": inputs["college_admissions"].select(
+            "unit_id", "name", "applicants_total", "admissions_total", "enrolled_total", "state_abbreviation",
+            "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75",
+        ),
+        "college_data": inputs["college_data"].select("college_name", "apps", "accept"),
+    }
+
+
 def _prepared_inputs(inputs: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three inputs reduced to the columns the datasets use, cached while they are written.
+    """The pruned inputs, cached while the datasets are written.
 
     Rankings feed three datasets and admissions five; caching the pruned inputs saves
     re-reading them per dataset. Cached blocks lost with an executor are recomputed from the
     files, so caching never affects results.
     """
-    rankings = inputs["world_rankings"].select("institution", "year", "world_rank", "national_rank", "country")
-    admissions = inputs["college_admissions"].select(
-        "unit_id", "name", "applicants_total", "admissions_total", "enrolled_total", "state_abbreviation",
-        "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75",
-    )
-    colleges = inputs["college_data"].select("college_name", "apps", "accept")
-    return rankings.persist(), admissions.persist(), colleges.persist()
+    pruned = pruned_inputs(inputs)
+    return tuple(pruned[t].persist() for t in INPUT_TABLES)
 
 
 def run_batch(

@@ -42,7 +42,7 @@ def test_rerun_after_stop_rewrites_only_what_is_needed(spark):
     inputs = batch.read_inputs(spark, folder)
     stale_params = batch.BatchParams(top_n=5, pivot_years=BATCH_PARAMS.pivot_years)
     old = batch.build_datasets(inputs["world_rankings"], inputs["college_admissions"], inputs["college_data"], stale_params)
-    fp = batch.inputs_fingerprint(inputs, stale_params)
+    fp = batch.inputs_fingerprint(batch.pruned_inputs(inputs), stale_params)
     batch._record(spark, out, "top_n_ranked_universities", "writing", fp, "old")
     write_sink(old["top_n_ranked_universities"], f"{out}/top_n_ranked_universities")
     batch._record(spark, out, "top_n_ranked_universities", "done", fp, "old")
