@@ -41,17 +41,26 @@ def admissions_with_ranking(admissions: DataFrame, latest: DataFrame) -> DataFra
     """Full outer join of admissions figures with latest rankings on ``Name = institution``.
 
     Both name columns are kept; unmatched rows of either side appear once with the other side
-    null, and repeated names multiply rows. Rows with a null ``Name`` can never match, so they
-    skip the join's shuffle instead of piling into one task.
+    null, and repeated names multiply rows. The join is written as an inner join plus the
+    unmatched rows of each side (two anti joins) because adaptive execution can split a
+    skewed name across tasks in those joins but not in a full outer join; a name frequent on
+    both sides (such as names that clean to the empty string) would otherwise produce all of
+    its pairs in one task. ``latest`` is read by all three joins, so callers should pass a
+    materialised table. Rows with a null ``Name`` can never match and skip the joins.
     """
     adm = admissions.select(*ADMISSIONS_FIGURES)
     rnk = latest.select(*RANKING_FIGURES)
     named = adm.where(F.col("Name").isNotNull())
-    joined = named.join(rnk, named["Name"] == rnk["institution"], "full_outer")
-    unnamed = adm.where(F.col("Name").isNull()).select(
-        *ADMISSIONS_FIGURES, *[F.lit(None).cast(rnk.schema[c].dataType).alias(c) for c in RANKING_FIGURES]
+    on = named["Name"] == rnk["institution"]
+    null_ranking = [F.lit(None).cast(rnk.schema[c].dataType).alias(c) for c in RANKING_FIGURES]
+    null_admissions = [F.lit(None).cast(adm.schema[c].dataType).alias(c) for c in ADMISSIONS_FIGURES]
+    matched = named.join(rnk, on, "inner").select(*ADMISSIONS_FIGURES, *RANKING_FIGURES)
+    admissions_only = named.join(rnk, on, "left_anti").select(*ADMISSIONS_FIGURES, *null_ranking)
+    ranking_only = rnk.join(named, rnk["institution"] == named["Name"], "left_anti").select(
+        *null_admissions, *RANKING_FIGURES
     )
-    return joined.select(*ADMISSIONS_FIGURES, *RANKING_FIGURES).unionByName(unnamed)
+    unnamed = adm.where(F.col("Name").isNull()).select(*ADMISSIONS_FIGURES, *null_ranking)
+    return matched.unionByName(admissions_only).unionByName(ranking_only).unionByName(unnamed)
 
 
 def state_totals(admissions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
 from collegeflow.plans.sql import ADMISSIONS_CTE, LATEST_RANKING_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
-from collegeflow.sources.workspace import publish_table, table_path
+from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
 
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,15 @@ def _colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.prepare_colleges(read_input(spark, data_dir, "college_data"))
 
 
+def _materialised_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest ranking rows computed once (one shuffle of the ranking rows) and checkpointed,
+    for jobs that read them in several joins."""
+    return cut_lineage(_latest(spark, data_dir))
+
+
 def global_rnk_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions figures full-outer-joined with each institution's latest world ranking."""
-    return tr.admissions_with_ranking(_admissions(spark, data_dir), _latest(spark, data_dir))
+    return tr.admissions_with_ranking(_admissions(spark, data_dir), _materialised_latest(spark, data_dir))
 
 
 ADMISSIONS_RANKING_JOIN_CTE = """

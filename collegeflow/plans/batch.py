@@ -84,11 +84,19 @@ class BatchParams:
 
 
 def build_datasets(
-    rankings: DataFrame, college_admissions: DataFrame, college_data: DataFrame, params: BatchParams = BatchParams()
+    rankings: DataFrame,
+    college_admissions: DataFrame,
+    college_data: DataFrame,
+    params: BatchParams = BatchParams(),
+    latest: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The seven datasets as lazy DataFrames, in publishing order."""
+    """The seven datasets as lazy DataFrames, in publishing order.
+
+    ``latest`` may pass the latest ranking rows already computed from ``rankings`` (they feed
+    two datasets and three joins).
+    """
     admissions = prepare_admissions(college_admissions)
-    latest = latest_ranking(rankings)
+    latest = latest_ranking(rankings) if latest is None else latest
     colleges = prepare_colleges(college_data)
     bands = complete_score_bands(admissions)
     return {
@@ -216,7 +224,9 @@ def publish_batch(
             or not _readable(spark, f"{out_dir}/{name}", file_format)
         ]
         if todo:
-            datasets = build_datasets(*prepared, params)
+            latest = latest_ranking(prepared[0]).persist()
+            prepared = (*prepared, latest)
+            datasets = build_datasets(*prepared[:3], params, latest=latest)
             _record(spark, out_dir, todo, "writing", fingerprint, run_id)
             for name in todo:
                 write_sink(datasets[name], f"{out_dir}/{name}", file_format)
