@@ -320,3 +320,27 @@ def ranking_turnover(rankings: DataFrame) -> DataFrame:
         F.when(~first, F.col("first_time")).alias("first_time"),
         F.when(~first, F.col("exited")).alias("exited"),
     )
+
+
+def institution_rank_summary(rankings: DataFrame) -> DataFrame:
+    """Per cleaned institution: years ranked, first and last ranked year, best and worst rank.
+
+    Only rows with a non-null institution and year count. Years are reduced per raw name
+    first (distinct years and rank extremes), so names are cleaned once per distinct raw name.
+    """
+    per_raw = (
+        rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+        .groupBy("institution", "year")
+        .agg(F.min("world_rank").alias("best"), F.max("world_rank").alias("worst"))
+    )
+    return (
+        per_raw.withColumn("institution", clean_name("institution"))
+        .groupBy("institution")
+        .agg(
+            F.count_distinct("year").alias("years_ranked"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.min("best").alias("best_world_rank"),
+            F.max("worst").alias("worst_world_rank"),
+        )
+    )

@@ -251,3 +251,17 @@ SELECT a.year, a.ranked,
        CASE WHEN c.prev_year IS NOT NULL THEN coalesce(d.exited, 0) END AS exited
 FROM arrivals a JOIN calendar c ON a.year = c.year LEFT JOIN departures d ON a.year = d.year
 """
+
+
+def institution_rank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned institution: years ranked, first and last ranked year, best and worst world rank."""
+    return rk.institution_rank_summary(_rankings(spark, data_dir))
+
+
+INSTITUTION_RANK_SUMMARY_SQL = f"""
+SELECT institution, count(DISTINCT year) AS years_ranked, min(year) AS first_year, max(year) AS last_year,
+       min(world_rank) AS best_world_rank, max(world_rank) AS worst_world_rank
+FROM (SELECT {clean_sql('institution')} AS institution, year, world_rank FROM world_rankings
+      WHERE institution IS NOT NULL AND year IS NOT NULL)
+GROUP BY 1
+"""

@@ -26,6 +26,7 @@ JOBS = {
     "country_top_n_share": (rk.country_top_n_share, rk.COUNTRY_TOP_N_SHARE_SQL),
     "national_rank_conflicts": (rk.national_rank_conflicts, rk.NATIONAL_RANK_CONFLICTS_SQL),
     "ranking_turnover": (rk.ranking_turnover, rk.RANKING_TURNOVER_SQL),
+    "institution_rank_summary": (rk.institution_rank_summary, rk.INSTITUTION_RANK_SUMMARY_SQL),
     "global_rnk_trends": (adm.global_rnk_trends, adm.GLOBAL_RANK_TRENDS_SQL),
     "state_trends": (adm.state_trends, adm.STATE_TRENDS_SQL),
     "state_trends_year": (adm.state_trends_year, adm.STATE_TRENDS_YEAR_SQL),
