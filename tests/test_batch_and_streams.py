@@ -162,3 +162,13 @@ def test_batch_from_headed_csv_exports_equals_parquet_run(spark):
         b = read_source(spark, f"{from_csv}/{name}", "parquet")
         assert a.columns == b.columns and a.dtypes == b.dtypes, name
         assert rows_of(a) == rows_of(b), name
+
+
+def test_streams_leave_the_callers_settings_alone(spark):
+    from collegeflow.streaming.jobs import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = stream_session(spark, state_partitions=3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

@@ -87,3 +87,37 @@ def test_csv_exchange_keeps_odd_text(spark):
 def test_exchange_rejects_unknown_format(spark):
     with pytest.raises(ValueError):
         write_exchange(spark.range(1), "/nonexistent", "xml")
+
+
+def test_publish_table_replaces_previous_rows(spark):
+    from collegeflow.sources.workspace import publish_table
+
+    path = fresh_folder(spark, "test-publish")
+    publish_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), path, key="k")
+    back = publish_table(spark.createDataFrame([(3, "c")], "k long, v string"), path, key="k")
+    assert [tuple(r) for r in back.collect()] == [(3, "c")]
+
+
+def test_export_headers_map_to_raw_names():
+    from collegeflow.sources.exports import EXPORT_HEADERS, canonical_name
+
+    assert canonical_name("Room.Board") == "room_board"
+    assert canonical_name(" F.Undergrad ") == "f_undergrad"
+    assert canonical_name("Grad.Rate") == "grad_rate"
+    assert EXPORT_HEADERS["college_admissions"]["SAT Math 25th percentile score"] == "sat_math_25"
+    assert EXPORT_HEADERS["college_admissions"]["Applicants total"] == "applicants_total"
+    assert EXPORT_HEADERS["college_data"]["_c0"] == "college_name"
+
+
+def test_csv_export_casts_malformed_numbers_to_null(spark):
+    from collegeflow.sources.exports import read_csv_export
+
+    path = fresh_folder(spark, "test-export-cast")
+    # Made-up ranking export with a malformed rank and a missing year.
+    lines = ["world_rank,institution,country,national_rank,score,year", "1,Alpha U,Nowhere,1,99.5,2020", "x2,Beta U,Nowhere,2,,"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    rows = read_csv_export(spark, path, "world_rankings").orderBy("institution").collect()
+    assert [(r.world_rank, r.institution, r.score, r.year, r.patents) for r in rows] == [
+        (1, "Alpha U", 99.5, 2020, None),
+        (None, "Beta U", None, None, None),
+    ]
