@@ -86,6 +86,9 @@ def rank_history_pivot(
             r[0] for r in rows.where(F.col("year").isNotNull()).select("year").distinct().orderBy("year").collect()
         ]
     cols = [str(y) for y in sorted(int(y) for y in years)]
+    if not cols:
+        # No ranking year at all: one row per cleaned institution and no year columns.
+        return rows.select(clean_name("institution").alias("institution")).distinct()
     per_raw = rows.groupBy("institution").pivot("year", [int(c) for c in cols]).agg(F.min("world_rank"))
     return (
         per_raw.withColumn("institution", clean_name("institution"))

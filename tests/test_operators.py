@@ -279,3 +279,31 @@ def test_rank_conflicts_split_groups_match_brute_force(spark, rows_per_piece):
         if pairs:
             want[country] = (len(a), pairs)
     assert got == want
+
+
+def test_operators_accept_empty_inputs(spark):
+    from collegeflow.operators import applicants as ap
+    from collegeflow.operators import inversions as inv
+    from collegeflow.sources.schemas import INPUT_SCHEMAS
+
+    empty = {t: spark.createDataFrame([], s) for t, s in INPUT_SCHEMAS.items()}
+    applicants = mt.scored_applicants(empty["applicant_scores"])
+    colleges = mt.scoreable_colleges(empty["college_admissions"])
+    admissions = tr.prepare_admissions(empty["college_admissions"])
+    latest = rk.latest_ranking(empty["world_rankings"])
+    for df in (
+        latest,
+        rk.rank_history_pivot(empty["world_rankings"]),
+        rk.top_n_ranked(latest, 10),
+        rk.ranking_turnover(empty["world_rankings"]),
+        tr.admissions_with_ranking(admissions, latest),
+        tr.state_totals_by_year(admissions, tr.prepare_colleges(empty["college_data"])),
+        mt.applicant_match_counts(applicants, colleges),
+        mt.college_demand(applicants, colleges),
+        mt.applicant_top_colleges(applicants, colleges),
+        inv.national_rank_conflicts(empty["world_rankings"]),
+        ap.approx_score_quantiles(applicants),
+    ):
+        assert df.collect() == []
+    assert {r.row_count for r in q.validate_world_rankings(empty["world_rankings"]).collect()} == {0}
+    assert {r.row_count for r in q.duplicate_report(empty).collect()} == {0}
