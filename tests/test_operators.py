@@ -307,3 +307,15 @@ def test_operators_accept_empty_inputs(spark):
         assert df.collect() == []
     assert {r.row_count for r in q.validate_world_rankings(empty["world_rankings"]).collect()} == {0}
     assert {r.row_count for r in q.duplicate_report(empty).collect()} == {0}
+
+
+def test_utc_day_and_hour_ignore_the_session_time_zone(spark):
+    from collegeflow.operators.applicants import utc_day, utc_hour
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    # 2015-10-01 03:30 UTC is still 2015-09-30 in Los Angeles.
+    df = session.sql("SELECT TIMESTAMP'2015-10-01 03:30:00 UTC' AS ts")
+    row = df.select(utc_day("ts").alias("d"), F.unix_micros(utc_hour("ts")).alias("h")).first()
+    assert row.d == datetime.date(2015, 10, 1)
+    assert row.h == int(datetime.datetime(2015, 10, 1, 3, tzinfo=datetime.timezone.utc).timestamp()) * 1_000_000
