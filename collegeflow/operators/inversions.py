@@ -96,7 +96,9 @@ def _piece_of(value: str, bounds: str, pieces: Column, total: int) -> Column:
     return F.floor(finest * pieces / F.lit(total)).cast("int")
 
 
-def national_rank_conflicts(rankings: DataFrame, pieces: int = PIECES, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def national_rank_conflicts(
+    rankings: DataFrame, pieces: int = PIECES, rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
     """Per (country, year) with at least one inversion: rows used and inversion pairs.
 
     Only rows with country, year, world rank and national rank present are used; copies count.

@@ -410,7 +410,9 @@ def college_demand(applicants: DataFrame, colleges: DataFrame) -> DataFrame:
             for s in SECTIONS
         ]
         part = colleges.select(
-            "unit_id", F.lit(band).cast("long").alias("band"), *[(-c).cast("long").alias(a) for c, a in zip(cols, "xyz")]
+            "unit_id",
+            F.lit(band).cast("long").alias("band"),
+            *[(-c).cast("long").alias(a) for c, a in zip(cols, "xyz")],
         )
         keyed = part if keyed is None else keyed.unionByName(part)
     counts = dominated_counts(points, keyed.select("band", "x", "y", "z"), ("band",))

@@ -181,16 +181,21 @@ def validate_world_rankings(rankings: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("long").alias("repeated"))
     )
     rules = ("year_missing", "world_rank_missing", "rank_not_positive")
+    stacked = ", ".join(f"'{r}', {r}" for r in rules)
     return (
         missing.select(F.lit("institution_missing").alias("rule"), F.col("missing").alias("row_count"))
-        .unionByName(per_row.select(F.expr("stack(3, " + ", ".join(f"'{r}', {r}" for r in rules) + ") as (rule, row_count)")))
-        .unionByName(repeated.select(F.lit("repeated_institution_year").alias("rule"), F.col("repeated").alias("row_count")))
+        .unionByName(per_row.select(F.expr(f"stack(3, {stacked}) as (rule, row_count)")))
+        .unionByName(
+            repeated.select(F.lit("repeated_institution_year").alias("rule"), F.col("repeated").alias("row_count"))
+        )
     )
 
 
 def incomplete_score_rows(college_admissions: DataFrame) -> DataFrame:
     """Admissions rows missing the name or any SAT band, with how many of the seven are missing."""
-    cols = ["name", "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75"]
+    cols = [
+        "name", "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75"
+    ]
     missing = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
     return college_admissions.select("unit_id", missing.cast("int").alias("missing_count")).where(
         F.col("missing_count") >= 1

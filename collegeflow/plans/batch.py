@@ -240,7 +240,9 @@ def publish_batch(
 def pruned_inputs(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three inputs reduced to the columns the datasets use (lazy)."""
     return {
-        "world_rankings": inputs["world_rankings"].select("institution", "year", "world_rank", "national_rank", "country"),
+        "world_rankings": inputs["world_rankings"].select(
+            "institution", "year", "world_rank", "national_rank", "country"
+        ),
         "college_admissions": inputs["college_admissions"].select(
             "unit_id", "name", "applicants_total", "admissions_total", "enrolled_total", "state_abbreviation",
             "sat_reading_25", "sat_reading_75", "sat_math_25", "sat_math_75", "sat_writing_25", "sat_writing_75",

@@ -144,7 +144,8 @@ checks AS (
         coalesce(sat_reading_25 > sat_reading_75, false) OR coalesce(sat_math_25 > sat_math_75, false)
         OR coalesce(sat_writing_25 > sat_writing_75, false) FROM units
     UNION ALL SELECT unit_id, 'band_out_of_range',
-        coalesce(sat_reading_25 NOT BETWEEN 200 AND 800, false) OR coalesce(sat_reading_75 NOT BETWEEN 200 AND 800, false)
+        coalesce(sat_reading_25 NOT BETWEEN 200 AND 800, false)
+        OR coalesce(sat_reading_75 NOT BETWEEN 200 AND 800, false)
         OR coalesce(sat_math_25 NOT BETWEEN 200 AND 800, false) OR coalesce(sat_math_75 NOT BETWEEN 200 AND 800, false)
         OR coalesce(sat_writing_25 NOT BETWEEN 200 AND 800, false)
         OR coalesce(sat_writing_75 NOT BETWEEN 200 AND 800, false) FROM units

@@ -46,7 +46,9 @@ def read_source(
     return reader.load(path)
 
 
-def write_sink(df: DataFrame, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+def write_sink(
+    df: DataFrame, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> None:
     """Write ``df`` to ``path`` as Parquet or ORC, replacing whatever the target held."""
     if file_format not in WRITE_FORMATS:
         raise ValueError(f"unsupported output format {file_format!r}; expected one of {WRITE_FORMATS}")

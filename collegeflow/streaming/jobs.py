@@ -45,9 +45,18 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return session
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of ``table`` from Parquet files landing in ``landing_dir``."""
-    reader = stream_session(spark).readStream.schema(INPUT_SCHEMAS[table])
+def read_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """A stream of the rows of ``table`` from Parquet files landing in ``landing_dir``.
+
+    The stream belongs to its own session (see :func:`stream_session`).
+    """
+    reader = stream_session(spark, state_partitions).readStream.schema(INPUT_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
@@ -61,14 +70,19 @@ def _run(writer) -> None:
 
 
 def ingest_admissions_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Append each new admissions file once to ``table_dir``, renamed and with names cleaned.
 
     The file sink records committed files in its own log, so a restart never duplicates rows
     and readers only see committed files.
     """
-    rows = prepare_admissions(read_landing(spark, landing_dir, "college_admissions", files_per_batch))
+    rows = prepare_admissions(read_landing(spark, landing_dir, "college_admissions", files_per_batch, state_partitions))
     _run(
         rows.writeStream.format("parquet")
         .option("path", table_dir)
@@ -78,7 +92,12 @@ def ingest_admissions_stream(
 
 
 def state_totals_stream(
-    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_root: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep per-state applicant and admission totals current in a versioned table.
 
@@ -86,7 +105,8 @@ def state_totals_stream(
     store; after every micro-batch the complete (small) totals table is published as a new
     version, so readers see either the previous totals or the new ones.
     """
-    totals = state_totals(prepare_admissions(read_landing(spark, landing_dir, "college_admissions", files_per_batch)))
+    rows = read_landing(spark, landing_dir, "college_admissions", files_per_batch, state_partitions)
+    totals = state_totals(prepare_admissions(rows))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.commit_version(spark, table_root, batch_id, batch_id - 1, batch)
@@ -106,7 +126,12 @@ def merge_latest_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def latest_ranking_stream(
-    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_root: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Maintain each institution's latest-year ranking rows as ranking rows arrive.
 
@@ -114,7 +139,7 @@ def latest_ranking_stream(
     holds only latest rows, one small set per institution), so the table stays as large as the
     latest ranking rather than the stream.
     """
-    stream = read_landing(spark, landing_dir, "world_rankings", files_per_batch)
+    stream = read_landing(spark, landing_dir, "world_rankings", files_per_batch, state_partitions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = tables.base_version(spark, table_root, batch_id)
@@ -136,6 +161,7 @@ def applicant_match_counts_stream(
     table_root: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep per-applicant recommended and high-probability counts current as submissions arrive.
 
@@ -144,7 +170,7 @@ def applicant_match_counts_stream(
     touched against the static colleges and replaces their rows in the second. An applicant
     whose latest submission has unusable scores loses its row.
     """
-    stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch)
+    stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch, state_partitions)
     subs_root, counts_root = f"{table_root}/latest_submissions", f"{table_root}/match_counts"
     sub_schema = APPLICANT_SCORES_SCHEMA
 
@@ -177,6 +203,7 @@ def hourly_submissions_stream(
     checkpoint_dir: str,
     lateness: str = "21 days",
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Hourly distinct submissions per normalised home state, accepting rows up to ``lateness`` late.
 
@@ -184,7 +211,7 @@ def hourly_submissions_stream(
     lateness window; each micro-batch's new submissions are then counted per (state, UTC hour)
     and added to the stored counts.
     """
-    stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch)
+    stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch, state_partitions)
     unique = stream.withWatermark("submitted_at", lateness).dropDuplicatesWithinWatermark(["submission_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
