@@ -23,6 +23,7 @@ from collegeflow.plans.ranking_jobs import RANK_HISTORY_SQL, RANKING_YEARS, TOP_
 from collegeflow.sources.files import read_input, read_source, write_exchange, write_sink
 from collegeflow.sources.schemas import COLLEGE_ADMISSIONS_SCHEMA
 from collegeflow.sources.workspace import fresh_folder, table_path
+from collegeflow.streaming import tables
 
 # CSV options that keep text exactly: no trimming, quotes doubled inside quoted fields and
 # embedded line breaks allowed. Nulls are written as bare empty fields and empty strings as a
@@ -143,3 +144,24 @@ def merge_latest_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
     return both.join(best, ["institution", "year", "_src"], "left_semi").select(*cols)
 
+
+
+LATEST_TABLE_SCHEMA = "institution string, year int, world_rank int, national_rank int, country string"
+
+
+def upsert_ranking_batch(spark: SparkSession, table_root: str, batch: DataFrame) -> None:
+    """Merge one year's ranking batch into the maintained latest-ranking table at ``table_root``.
+
+    The table is versioned (:mod:`collegeflow.streaming.tables`): the merge writes a new
+    version and then moves the pointer, so readers see the table before or after the batch,
+    never in between, and each version cuts the lineage of the previous merges.
+    """
+    pointer = tables.read_pointer(spark, table_root)
+    current = -1 if pointer is None else pointer[0]
+    stored = None if current < 0 else tables.read_version(spark, table_root, current, LATEST_TABLE_SCHEMA)
+    tables.commit_version(spark, table_root, current + 1, current, merge_latest_batch(stored, batch))
+
+
+def read_ranking_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current maintained latest-ranking table."""
+    return tables.read_current(spark, table_root, LATEST_TABLE_SCHEMA)

@@ -55,6 +55,19 @@ def test_rerun_after_stop_rewrites_only_what_is_needed(spark):
     assert spark.read.parquet(f"{out}/_manifest").where(F.col("state") == "done").count() == writes
 
 
+def test_versioned_ranking_table_upserts_yearly_batches(spark):
+    from collegeflow.plans.io_jobs import read_ranking_table, upsert_ranking_batch
+
+    rankings = read_input(spark, data_dir("sf0.001"), "world_rankings")
+    years = sorted(r[0] for r in rankings.select("year").where("year IS NOT NULL").distinct().collect())
+    table = fresh_folder(spark, "test-versioned-upsert")
+    for year in [years[-1], years[0], years[-1]] + years[1:-1]:
+        upsert_ranking_batch(spark, table, rankings.where(F.col("year") == year))
+    columns, expected = sql_rows(duck("sf0.001"), LATEST_RANKING_SQL)
+    got = read_ranking_table(spark, table)
+    assert got.columns == columns and rows_of(got) == expected
+
+
 def test_yearly_batches_merge_to_latest_ranking(spark):
     rankings = read_input(spark, data_dir("sf0.001"), "world_rankings")
     years = sorted(r[0] for r in rankings.select("year").where("year IS NOT NULL").distinct().collect())
