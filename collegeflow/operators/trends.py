@@ -321,3 +321,22 @@ __all__ = [
     "year_over_year_state_change",
     "yield_by_state",
 ]
+
+
+def acceptance_rate_change(yearly: DataFrame, first_year: int = 2015, second_year: int = 2016) -> DataFrame:
+    """Per state: acceptance rate (admissions over applicants) of two years from the yearly totals,
+    and the change; a rate is null when the year is absent or has no applicants."""
+
+    def rate(year: int) -> Column:
+        return F.max(F.when(F.col("year") == year, safe_ratio("total_admissions", "total_applicants")))
+
+    return (
+        yearly.groupBy("state_abbreviation")
+        .agg(
+            rate(first_year).alias(f"acceptance_rate_{first_year}"),
+            rate(second_year).alias(f"acceptance_rate_{second_year}"),
+        )
+        .withColumn(
+            "rate_change", F.col(f"acceptance_rate_{second_year}") - F.col(f"acceptance_rate_{first_year}")
+        )
+    )

@@ -274,3 +274,23 @@ FROM units u LEFT JOIN ranks r ON u.Name = r.institution LEFT JOIN figures f ON
 def acceptance_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares model of a college's acceptance rate from its three SAT 25th percentile bands."""
     return models.acceptance_rate_regression(read_input(spark, data_dir, "college_admissions"))
+
+
+def state_acceptance_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: 2015 and 2016 acceptance rates from the yearly state totals, and the change."""
+    return tr.acceptance_rate_change(state_trends_year(spark, data_dir))
+
+
+STATE_ACCEPTANCE_RATE_CHANGE_SQL = with_ctes(ADMISSIONS_CTE, STATE_YEAR_CTE) + """
+, rates AS (
+    SELECT state_abbreviation, year,
+           CASE WHEN total_applicants = 0 THEN NULL
+                ELSE CAST(total_admissions AS DOUBLE) / total_applicants END AS rate
+    FROM state_year
+)
+SELECT state_abbreviation,
+       max(rate) FILTER (WHERE year = 2015) AS acceptance_rate_2015,
+       max(rate) FILTER (WHERE year = 2016) AS acceptance_rate_2016,
+       max(rate) FILTER (WHERE year = 2016) - max(rate) FILTER (WHERE year = 2015) AS rate_change
+FROM rates GROUP BY 1
+"""

@@ -31,6 +31,7 @@ JOBS = {
     "state_trends": (adm.state_trends, adm.STATE_TRENDS_SQL),
     "state_trends_year": (adm.state_trends_year, adm.STATE_TRENDS_YEAR_SQL),
     "state_trends_year_change": (adm.state_trends_year_change, adm.STATE_TRENDS_YEAR_CHANGE_SQL),
+    "state_acceptance_rate_change": (adm.state_acceptance_rate_change, adm.STATE_ACCEPTANCE_RATE_CHANGE_SQL),
     "recommended_colleges": (adm.recommended_colleges, adm.RECOMMENDED_SQL),
     "high_probability_colleges": (adm.high_probability_colleges, adm.HIGH_PROBABILITY_SQL),
     "acceptance_rate_by_state": (adm.acceptance_rate_by_state, adm.ACCEPTANCE_RATE_BY_STATE_SQL),
