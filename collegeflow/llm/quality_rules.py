@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from collegeflow.llm.common import materialise, read_table
 
@@ -119,6 +121,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_rows: int = TR
     return QualityModel(weights, slope * fitted.intercept + platt.intercept)
 
 
+def _judge(texts: list[str | None], model: QualityModel | None, min_probability: float) -> tuple[np.ndarray, ...]:
+    """Statistics (texts x 5), base failures, probabilities (NaN without a model) and verdicts."""
+    counts = np.array([text_statistics(t) for t in texts], np.int64).reshape(-1, 5)
+    failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MOST_REPEATED_PERCENT * counts[:, 0])
+    chance = np.array([model.probability(t) if model else np.nan for t in texts], np.float64)
+    return counts, failed, chance, ~failed & ~(chance < min_probability)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Statistics and verdict of every document.
 
@@ -126,27 +136,28 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_probability: float = M
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``probability`` (null without a classifier).
     """
     model = train_quality_model(docs, labels)
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability"]
+    kinds = ["long"] * 6 + ["boolean"] * 2 + ["double"]
 
     def judge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = [t.as_py() for t in batch.column(1)]
-            counts = np.array([text_statistics(t) for t in texts], np.int64).reshape(-1, 5)
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MOST_REPEATED_PERCENT * counts[:, 0])
-            chance = np.array([model.probability(t) if model else np.nan for t in texts], np.float64)
-            kept = ~failed & ~(chance < min_probability)
-            columns = [batch.column(0), *counts.T, failed, kept, pa.array(chance, mask=np.isnan(chance))]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            counts, failed, chance, kept = _judge(batch.column(1).to_pylist(), model, min_probability)
+            columns = [*map(pa.array, counts.T), pa.array(failed), pa.array(kept), pa.array(chance, mask=np.isnan(chance))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability"]
-    kinds = ["long"] * 6 + ["boolean"] * 2 + ["double"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(judge, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    kept = judge_quality(docs, labels).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+def drop_low_quality(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """``docs`` without the documents that the rules reject; rows are judged where they are, without a shuffle."""
+    model = train_quality_model(docs, labels)
+
+    @F.pandas_udf(BooleanType())
+    def is_kept(texts: pd.Series) -> pd.Series:
+        return pd.Series(_judge(texts.tolist(), model, min_probability)[3])
+
+    return docs.where(is_kept(F.col("text").cast("string")))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
