@@ -23,11 +23,6 @@ def clean_name(col: Column | str) -> Column:
     return F.regexp_replace(c, CLEAN_NAME_PATTERN, "")
 
 
-def clean_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Apply :func:`clean_name` to each listed column, in one projection."""
-    return df.withColumns({c: clean_name(c) for c in columns})
-
-
 def normalise_state(col: Column | str) -> Column:
     """Trim surrounding blanks and upper-case a state code; null stays null."""
     c = F.col(col) if isinstance(col, str) else col

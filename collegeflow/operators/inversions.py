@@ -1,148 +1,54 @@
 """Rank-order consistency: pairs of rows whose national ranks contradict their world ranks.
 
-Within a (country, year), an inversion is a pair of rows where one has the strictly smaller
-world rank but the strictly larger national rank. Counting them per country-year in one place
-would put a dominant country-year into one task, so each group is cut two ways by
-approximate quantiles: into world-rank *blocks* and into national-rank *buckets*. Every
-pair with different world ranks then falls in exactly one of three parts:
-
-* both rows in one block: counted per (group, block);
-* different blocks, same bucket: counted per (group, bucket);
-* different blocks and different buckets: the order of blocks and buckets alone decides, so
-  the pairs are counted from the (block x bucket) cell counts of the group.
-
-Blocks and buckets never split equal ranks, and each part's input is bounded by a block, a
-bucket or the small cell grid rather than by the group. A group is only cut when it is large
-(about ``ROWS_PER_PIECE`` rows per piece); an ordinary country-year stays one block.
+Within a (country, year), an inversion is a pair of rows where one has the strictly smaller world
+rank but the strictly larger national rank. The order of two different ranks is decided by the
+highest digit (base 4) in which they differ, and each pair has exactly one such digit in its world
+ranks and one in its national ranks. For every pair of digit places, rows are therefore grouped by
+the digits above both places, and the sixteen counts of digit combinations within a group give its
+inversions as products. Only sums are aggregated, so no task ever holds a country's rows.
 """
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The pandas kernels below run in Python workers, which may not have this package installed;
-# shipping them by value keeps the jobs self-contained.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PIECES = 64
-ROWS_PER_PIECE = 200_000
-QUANTILE_ACCURACY = 10000
 GROUP = ("country", "year")
+DIGIT_BITS = 2
+DIGITS = range(1 << DIGIT_BITS)
 
 
-def count_inversions(primary: np.ndarray, secondary: np.ndarray) -> int:
-    """Pairs (i, j) with ``primary[i] < primary[j]`` and ``secondary[i] > secondary[j]``, both strict.
-
-    Rows are sorted by ``primary`` and, within equal ``primary``, by ascending ``secondary``, so
-    pairs of equal ``primary`` never count; the inversions of the resulting ``secondary``
-    sequence are then counted by a bottom-up merge count in which every level is a handful of
-    vectorised sorts and binary searches (about n log^2 n work).
-    """
-    n = len(primary)
-    if n < 2:
-        return 0
-    ordered = secondary[np.lexsort((secondary, primary))]
-    seq = np.unique(ordered, return_inverse=True)[1].astype(np.int64).reshape(-1)
-    idx = np.arange(n, dtype=np.int64)
-    total = 0
-    width = 1
-    while width < n:
-        pair = idx // (2 * width)
-        left = (idx % (2 * width)) < width
-        key = pair * n + seq
-        left_keys = key[left]
-        right_keys = key[~left]
-        right_pair = pair[~left]
-        left_start = np.searchsorted(left_keys, right_pair * n, side="left")
-        left_end = np.searchsorted(left_keys, right_pair * n + n, side="left")
-        not_greater = np.searchsorted(left_keys, right_keys, side="right") - left_start
-        total += int((left_end - left_start - not_greater).sum())
-        seq = np.sort(key) - pair * n
-        width *= 2
-    return total
-
-
-def _count_pairs(primary: str, secondary: str, keys: tuple[str, ...]):
-    def kernel(key, pdf):
-        count = count_inversions(pdf[primary].to_numpy(np.int64), pdf[secondary].to_numpy(np.int64))
-        return pd.DataFrame({**{k: [v] for k, v in zip(keys, key)}, "pairs": [count]})
-
-    return kernel
+def _places(largest: int | None) -> Column:
+    """Bit offsets of the digits of numbers up to ``largest``."""
+    last = max((largest or 0).bit_length() - 1, 0) // DIGIT_BITS * DIGIT_BITS
+    return F.explode(F.sequence(F.lit(0), F.lit(last), F.lit(DIGIT_BITS)))
 
 
-def _grid_pairs(key, pdf):
-    """Pairs of cells (a, c), (b, d) with a < b and c > d, weighted by their row counts."""
-    blocks = pdf["block"].to_numpy(np.int64)
-    buckets = pdf["bucket"].to_numpy(np.int64)
-    grid = np.zeros((blocks.max() + 1, buckets.max() + 1), dtype=np.int64)
-    np.add.at(grid, (blocks, buckets), pdf["n"].to_numpy(np.int64))
-    # before[b, d]: rows in blocks before b within bucket d; later[b, d]: those in buckets after d.
-    before = np.cumsum(grid, axis=0) - grid
-    later = np.cumsum(before[:, ::-1], axis=1)[:, ::-1] - before
-    return pd.DataFrame({"country": [key[0]], "year": [key[1]], "pairs": [int((grid * later).sum())]})
-
-
-def _piece_of(value: str, bounds: str, pieces: Column, total: int) -> Column:
-    """Piece of ``value`` among ``pieces`` pieces: the number of the ``total - 1`` quantile
-    bounds strictly below it, scaled down to ``pieces``. Equal values share a piece and pieces
-    follow the order of the values."""
-    finest = F.size(F.filter(F.col(bounds), lambda b: b < F.col(value)))
-    return F.floor(finest * pieces / F.lit(total)).cast("int")
-
-
-def national_rank_conflicts(
-    rankings: DataFrame, pieces: int = PIECES, rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def national_rank_conflicts(rankings: DataFrame) -> DataFrame:
     """Per (country, year) with at least one inversion: rows used and inversion pairs.
 
     Only rows with country, year, world rank and national rank present are used; copies count.
-    The quantile bounds of each group come from mergeable sketches, so no group is gathered
-    to find them either.
     """
     used = rankings.select("country", "year", "world_rank", "national_rank").na.drop("any")
-    probs = [i / pieces for i in range(1, pieces)]
-    bounds = used.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.percentile_approx("world_rank", probs, QUANTILE_ACCURACY).alias("wr_bounds"),
-        F.percentile_approx("national_rank", probs, QUANTILE_ACCURACY).alias("nr_bounds"),
-    ).withColumn(
-        "pieces", F.least(F.lit(pieces), F.greatest(F.lit(1), F.ceil(F.col("row_count") / F.lit(rows_per_piece))))
-    )
-    cut = used.join(bounds.drop("row_count"), list(GROUP)).select(
-        *GROUP,
-        "pieces",
-        "world_rank",
-        "national_rank",
-        _piece_of("world_rank", "wr_bounds", F.col("pieces"), pieces).alias("block"),
-        _piece_of("national_rank", "nr_bounds", F.col("pieces"), pieces).alias("bucket"),
-    )
-    within_block = cut.groupBy(*GROUP, "block").applyInPandas(
-        _count_pairs("world_rank", "national_rank", (*GROUP, "block")),
-        "country string, year int, block int, pairs long",
-    )
-    split = cut.where(F.col("pieces") > 1)
-    within_bucket = split.groupBy(*GROUP, "bucket").applyInPandas(
-        _count_pairs("block", "national_rank", (*GROUP, "bucket")),
-        "country string, year int, bucket int, pairs long",
-    )
-    cells = split.groupBy(*GROUP, "block", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    across = cells.groupBy(*GROUP).applyInPandas(_grid_pairs, "country string, year int, pairs long")
-    totals = (
-        within_block.select(*GROUP, "pairs")
-        .unionByName(within_bucket.select(*GROUP, "pairs"))
-        .unionByName(across)
-        .groupBy(*GROUP)
-        .agg(F.sum("pairs").cast("long").alias("inversion_pairs"))
+    ends = used.agg(*[f(c).cast("long") for c in ("world_rank", "national_rank") for f in (F.min, F.max)]).first()
+    (low_w, high_w), (low_n, high_n) = ((lo or 0, hi or 0) for lo, hi in (ends[:2], ends[2:]))
+    cells = used.groupBy(*GROUP, (F.col("world_rank") - F.lit(low_w)).alias("w"), (F.col("national_rank") - F.lit(low_n)).alias("n"))
+    cells = cells.agg(F.count("*").alias("rows"))
+    placed = cells.withColumn("i", _places(high_w - low_w)).withColumn("j", _places(high_n - low_n))
+    rest = lambda value, place: F.expr(f"shiftright({value}, {place})")
+    digits = placed.select(
+        *GROUP, "i", "j", "rows",
+        *[rest(v, p).bitwiseAND(F.lit(len(DIGITS) - 1)).alias(f"{v}_digit") for v, p in (("w", "i"), ("n", "j"))],
+        *[rest(v, f"{p} + {DIGIT_BITS}").alias(f"{v}_above") for v, p in (("w", "i"), ("n", "j"))],
     )
-    return (
-        bounds.select(*GROUP, "row_count")
-        .join(totals, list(GROUP))
-        .where(F.col("inversion_pairs") > 0)
-        .select(*GROUP, "row_count", "inversion_pairs")
+    count = lambda a, b: F.coalesce(F.sum(F.when((F.col("w_digit") == a) & (F.col("n_digit") == b), F.col("rows"))), F.lit(0))
+    counts = digits.groupBy(*GROUP, "i", "j", "w_above", "n_above").agg(*[count(a, b).alias(f"c{a}{b}") for a in DIGITS for b in DIGITS])
+    add = lambda columns: reduce(lambda x, y: x + y, columns)
+    pairs = add(
+        F.col(f"c{a}{b}") * add(F.col(f"c{later}{lower}") for later in DIGITS if later > a for lower in DIGITS if lower < b)
+        for a in DIGITS[:-1] for b in DIGITS[1:]
     )
+    totals = counts.groupBy(*GROUP).agg(F.sum(pairs).alias("inversion_pairs")).where("inversion_pairs > 0")
+    return used.groupBy(*GROUP).agg(F.count("*").alias("row_count")).join(totals, list(GROUP))

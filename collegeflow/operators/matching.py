@@ -302,7 +302,14 @@ def dominated_top_k(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .where(F.col("_n") <= k)
         .drop("_n")
     )
-    sliced = _slices(reduced, queries).select("slice_x", "x", "y", "z", "point_id")
+    # At one query x, only the best k of each (y, z) can be among the first k of any query.
+    per_slice = Window.partitionBy("slice_x", "y", "z").orderBy(F.desc("x"), "point_id")
+    sliced = (
+        _slices(reduced, queries)
+        .withColumn("_n", F.row_number().over(per_slice))
+        .where(F.col("_n") <= k)
+        .select("slice_x", "x", "y", "z", "point_id")
+    )
     q = queries.select("x", "y", "z").distinct()
     return (
         sliced.groupBy("slice_x")
@@ -451,8 +458,7 @@ def applicant_top_colleges(applicants: DataFrame, colleges: DataFrame, band: str
     bands = [f"{s}_{band}_percentile" for s in ("reading", "writing", "math")]
     info = colleges.select(F.col("unit_id").alias("point_id"), "Name", *bands)
     return (
-        keyed.join(top, ["x", "y", "z"])
-        .join(info, "point_id")
+        keyed.join(top.join(info, "point_id"), ["x", "y", "z"])
         .select(
             "applicant_id",
             F.col("position").cast("int").alias("position"),

@@ -19,11 +19,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or floating-point NaN) in any of ``subset`` (default: all columns)."""
-    return df.na.drop("any", subset=list(subset) if subset else None)
-
-
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row holding, under each column's own name, the count of its missing cells."""
     return df.agg(*[F.count_if(is_missing(f.name, f.dataType)).alias(f.name) for f in df.schema.fields])
@@ -275,7 +270,6 @@ __all__ = [
     "admissions_rules",
     "clean_name_map",
     "college_data_rules",
-    "drop_incomplete",
     "duplicate_report",
     "incomplete_score_rows",
     "invalid_applicant_scores",

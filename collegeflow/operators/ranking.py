@@ -201,6 +201,28 @@ def rank_year_over_year(rankings: DataFrame) -> DataFrame:
     )
 
 
+def country_rank_mobility(rankings: DataFrame) -> DataFrame:
+    """Per country and year: institutions that rose, fell or kept their rank, or were ranked for the first time.
+
+    An institution counts once in each country it is listed under that year, whatever its country
+    was before.
+    """
+    listed = rankings.select("institution", "year", "country").na.drop("any").distinct()
+    listed = listed.withColumn("institution", clean_name("institution")).distinct()
+    change = F.col("rank_change")
+    return (
+        rank_year_over_year(rankings)
+        .join(listed, ["institution", "year"])
+        .groupBy("country", "year")
+        .agg(
+            F.count_if(change > 0).alias("rose"),
+            F.count_if(change < 0).alias("fell"),
+            F.count_if(change == 0).alias("kept"),
+            F.count_if(F.col("prev_year").isNull()).alias("first_ranked"),
+        )
+    )
+
+
 def biggest_rank_movers(rankings: DataFrame, n: int = 100) -> DataFrame:
     """Per year, the ``n`` institutions that climbed most since their previous ranked year."""
     changes = rank_year_over_year(rankings).where(F.col("rank_change").isNotNull())

@@ -155,16 +155,19 @@ def yield_by_state(college_admissions: DataFrame) -> DataFrame:
     ).select("state_abbreviation", "total_admissions", "total_enrolled", "yield_rate")
 
 
-def ranking_match_summary(trends: DataFrame) -> DataFrame:
-    """Counts of matched, admissions-only and ranking-only rows of the admissions-ranking join.
+def ranking_match_summary(admissions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Row counts of the full outer join of admissions with latest rankings: matched and one-sided rows.
 
-    Ranking rows always have an institution, and a matched row's ``Name`` equals it, so the
-    kind of each output row follows from which names are null. All three kinds are reported.
+    The rows of a name on both sides are counted and multiplied; the matched pairs are never formed.
     """
-    counts = trends.agg(
-        F.count_if(F.col("institution").isNotNull() & F.col("Name").isNotNull()).alias("matched"),
-        F.count_if(F.col("institution").isNull()).alias("admissions_only"),
-        F.count_if(F.col("institution").isNotNull() & F.col("Name").isNull()).alias("ranking_only"),
+    colleges = admissions.groupBy("Name").agg(F.count("*").alias("a"))
+    ranked = latest.groupBy("institution").agg(F.count("*").alias("r"))
+    names = colleges.join(ranked, colleges["Name"] == ranked["institution"], "full")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    counts = names.agg(
+        total(F.col("a") * F.col("r")).alias("matched"),
+        total(F.when(F.col("r").isNull(), F.col("a"))).alias("admissions_only"),
+        total(F.when(F.col("a").isNull(), F.col("r"))).alias("ranking_only"),
     )
     return counts.select(
         F.expr(
@@ -216,10 +219,13 @@ def latest_rank_per_institution(latest: DataFrame) -> DataFrame:
 
 
 def state_rank_presence(admissions: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per state: distinct admissions colleges, how many hold a latest ranking, and the best rank."""
+    """Per state: distinct named admissions colleges, how many hold a latest ranking, and the best rank.
+
+    A state whose colleges all lack a name has zero colleges.
+    """
     colleges = (
         admissions.select(F.col("State_abbreviation").alias("state_abbreviation"), "Name")
-        .where(F.col("state_abbreviation").isNotNull() & F.col("Name").isNotNull())
+        .where(F.col("state_abbreviation").isNotNull())
         .distinct()
     )
     ranks = latest_rank_per_institution(latest)
@@ -227,7 +233,7 @@ def state_rank_presence(admissions: DataFrame, latest: DataFrame) -> DataFrame:
         colleges.join(ranks, colleges["Name"] == ranks["institution"], "left")
         .groupBy("state_abbreviation")
         .agg(
-            F.count(F.lit(1)).alias("colleges"),
+            F.count("Name").alias("colleges"),
             F.count("institution").alias("ranked_colleges"),
             F.min("best_world_rank").alias("best_world_rank"),
         )

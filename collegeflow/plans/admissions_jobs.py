@@ -190,7 +190,7 @@ GROUP BY 1
 
 def admissions_ranking_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of matched, admissions-only and ranking-only rows of the admissions-ranking join."""
-    return tr.ranking_match_summary(global_rnk_trends(spark, data_dir))
+    return tr.ranking_match_summary(_admissions(spark, data_dir), _latest(spark, data_dir))
 
 
 MATCH_SUMMARY_SQL = with_ctes(LATEST_RANKING_CTE, ADMISSIONS_CTE, ADMISSIONS_RANKING_JOIN_CTE) + """
@@ -238,10 +238,10 @@ def state_rank_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_RANK_PRESENCE_SQL = with_ctes(LATEST_RANKING_CTE, ADMISSIONS_CTE) + """
 , colleges AS (
     SELECT DISTINCT State_abbreviation AS state_abbreviation, Name FROM admissions
-    WHERE State_abbreviation IS NOT NULL AND Name IS NOT NULL
+    WHERE State_abbreviation IS NOT NULL
 ),
 ranks AS (SELECT institution, min(world_rank) AS best FROM latest GROUP BY 1)
-SELECT c.state_abbreviation, count(*) AS colleges, count(r.institution) AS ranked_colleges,
+SELECT c.state_abbreviation, count(c.Name) AS colleges, count(r.institution) AS ranked_colleges,
        min(r.best) AS best_world_rank
 FROM colleges c LEFT JOIN ranks r ON c.Name = r.institution
 GROUP BY 1

@@ -12,7 +12,9 @@ from collegeflow.operators import applicants as ap
 from collegeflow.operators import matching as mt
 from collegeflow.operators.quality import invalid_applicant_scores as invalid_scores
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
+from collegeflow.sources import versions
 from collegeflow.sources.files import read_input
+from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA
 from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
 
 _STATE = "upper(trim(home_state))"
@@ -40,14 +42,20 @@ def _colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.scoreable_colleges(read_input(spark, data_dir, "college_admissions"))
 
 
-def applicant_latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the submissions into the applicant table keyed by applicant_id and return it.
+def upsert_submissions(spark: SparkSession, table_root: str, batch: DataFrame) -> None:
+    """Merge a batch of delivered submissions into the applicant table, keyed by ``applicant_id``.
 
-    The table keeps each applicant's most recent submission; a fresh table starts empty.
+    The table keeps each applicant's most recent submission, so older, repeated and redelivered
+    batches change nothing that is newer.
     """
-    path = table_path(spark, "applicant_latest_submission")
-    merged = mt.merge_submissions(None, _scores(spark, data_dir))
-    return publish_table(merged, path, key="applicant_id")
+    newest = versions.current(spark, table_root)
+    stored = None if newest is None else read_latest_submissions(spark, table_root)
+    publish_table(mt.merge_submissions(stored, batch), table_root, key="applicant_id")
+
+
+def read_latest_submissions(spark: SparkSession, table_root: str) -> DataFrame:
+    """The applicant table maintained by :func:`upsert_submissions`."""
+    return versions.read_version(spark, table_root, schema=APPLICANT_SCORES_SCHEMA)
 
 
 LATEST_SUBMISSION_SQL = with_ctes(MATCHING_CTE) + """

@@ -10,24 +10,21 @@ Datasets and their recipes:
 * ``recommended``                -- colleges whose 25th percentile bands the applicant meets;
 * ``high_probability``           -- colleges whose 75th percentile bands the applicant meets.
 
-Every dataset is replaced as a whole. :func:`publish_batch` keeps a small manifest next to the
-datasets recording, per dataset, when a write started and when it finished and from which
-inputs, so a rerun after a failure rewrites exactly the datasets that are missing, half
-written or built from other inputs, and a rerun after success rewrites nothing.
+Every dataset is a versioned table (:mod:`collegeflow.sources.versions`), replaced as a whole: its
+readers see the old rows until all new ones are written. Each version records the fingerprint of its
+inputs, so a rerun after a failure writes exactly the datasets that are missing, incomplete or built
+from other inputs, and a rerun after success writes nothing. :func:`read_dataset` reads one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import time
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from collegeflow.operators.matching import (
     DEFAULT_APPLICANT,
@@ -43,8 +40,9 @@ from collegeflow.operators.trends import (
     state_totals,
     state_totals_by_year,
 )
+from collegeflow.sources import versions
 from collegeflow.sources.exports import read_csv_export
-from collegeflow.sources.files import read_input, read_source, write_sink
+from collegeflow.sources.files import WRITE_FORMATS, read_input
 
 DATASETS = (
     "global_rnk_trends",
@@ -57,7 +55,6 @@ DATASETS = (
 )
 
 INPUT_TABLES = ("world_rankings", "college_admissions", "college_data")
-MANIFEST = "_manifest"
 
 
 @dataclass(frozen=True)
@@ -111,20 +108,24 @@ def build_datasets(
 
 
 def read_inputs(
-    spark: SparkSession, data_dir: str, input_format: str = "parquet", paths: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    input_format: str = "parquet",
+    paths: Mapping[str, str] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """The three raw inputs of the batch in their declared schemas.
 
     Parquet tables are read as ``<data_dir>/<table>.parquet``; CSV exports as
     ``<data_dir>/<table>.csv`` unless ``paths`` names each file (for example exports with
-    spreadsheet headers), and are mapped to the same schemas.
+    spreadsheet headers), and are mapped to the same schemas; ``options`` go to the CSV reader.
     """
     if input_format == "parquet":
         return {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
     if input_format == "csv":
         located = dict(paths or {})
         return {
-            t: read_csv_export(spark, located.get(t, f"{data_dir.rstrip('/')}/{t}.csv"), t) for t in INPUT_TABLES
+            t: read_csv_export(spark, located.get(t, f"{data_dir.rstrip('/')}/{t}.csv"), t, options) for t in INPUT_TABLES
         }
     raise ValueError(f"unsupported input format {input_format!r}; expected 'parquet' or 'csv'")
 
@@ -148,39 +149,15 @@ def inputs_fingerprint(inputs: Mapping[str, DataFrame], params: BatchParams) ->
     return hashlib.sha256(payload.encode()).hexdigest()
 
 
-def _manifest_state(spark: SparkSession, out_dir: str) -> dict[str, tuple[str, str]]:
-    """Latest (state, fingerprint) recorded per dataset; empty when there is no manifest yet."""
-    path = f"{out_dir}/{MANIFEST}"
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return {}
-    latest = log.groupBy("dataset").agg(F.max_by(F.struct("state", "fingerprint"), "seq").alias("last"))
-    return {r["dataset"]: (r["last"]["state"], r["last"]["fingerprint"]) for r in latest.collect()}
-
-
-def _record(spark: SparkSession, out_dir: str, datasets, state: str, fingerprint: str, run_id: str) -> None:
-    """Append one manifest row per dataset in ``datasets`` (a name or a list of names)."""
-    names = [datasets] if isinstance(datasets, str) else list(datasets)
-    seq = time.time_ns()
-    rows = [(name, state, fingerprint, run_id, seq) for name in names]
-    spark.createDataFrame(rows, "dataset string, state string, fingerprint string, run_id string, seq long").coalesce(
-        1
-    ).write.mode("append").parquet(f"{out_dir}/{MANIFEST}")
-
-
-def _readable(spark: SparkSession, path: str, file_format: str) -> bool:
-    try:
-        read_source(spark, path, file_format).schema
-        return True
-    except AnalysisException:
-        return False
+def read_dataset(spark: SparkSession, out_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """The current rows of one published dataset."""
+    return versions.read_version(spark, f"{out_dir}/{name}", file_format=file_format)
 
 
 def dataset_row_counts(spark: SparkSession, out_dir: str, file_format: str = "parquet") -> DataFrame:
     """One row per dataset with the number of rows read back from its published files."""
     parts = [
-        read_source(spark, f"{out_dir}/{name}", file_format).agg(
+        read_dataset(spark, out_dir, name, file_format).agg(
             F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")
         )
         for name in DATASETS
@@ -200,37 +177,32 @@ def publish_batch(
     force: bool = False,
     input_format: str = "parquet",
     input_paths: Mapping[str, str] | None = None,
+    input_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish the seven datasets under ``out_dir`` and return their read-back row counts.
 
-    Without ``force`` a dataset is skipped when its last recorded write finished from the same
-    inputs and parameters and its files are readable; otherwise it is rewritten as a whole.
+    Without ``force`` a dataset is skipped when its current version was built from the same inputs
+    and parameters; otherwise it is replaced as a whole.
     Inputs are the Parquet tables of ``data_dir`` or, with ``input_format="csv"``, headed CSV
     exports (see :func:`read_inputs`).
     """
-    inputs = read_inputs(spark, data_dir, input_format, input_paths)
+    if file_format not in WRITE_FORMATS:
+        raise ValueError(f"unsupported output format {file_format!r}; expected one of {WRITE_FORMATS}")
+    inputs = read_inputs(spark, data_dir, input_format, input_paths, input_options)
     prepared = _prepared_inputs(inputs)
     try:
         # Fingerprinting the pruned, cached inputs reads each table once and fills the cache
         # the dataset writes then use; columns no dataset reads cannot make a dataset stale.
         fingerprint = inputs_fingerprint(dict(zip(INPUT_TABLES, prepared)), params)
-        run_id = uuid.uuid4().hex
-        state = {} if force else _manifest_state(spark, out_dir)
-        todo = [
-            name
-            for name in DATASETS
-            if force
-            or state.get(name) != ("done", fingerprint)
-            or not _readable(spark, f"{out_dir}/{name}", file_format)
-        ]
+        stamp = f"{file_format}:{fingerprint}"
+        newest = {name: versions.current(spark, f"{out_dir}/{name}") for name in DATASETS}
+        todo = [name for name, last in newest.items() if force or last is None or last["note"] != stamp]
         if todo:
             latest = latest_ranking(prepared[0]).persist()
             prepared = (*prepared, latest)
             datasets = build_datasets(*prepared[:3], params, latest=latest)
-            _record(spark, out_dir, todo, "writing", fingerprint, run_id)
             for name in todo:
-                write_sink(datasets[name], f"{out_dir}/{name}", file_format)
-                _record(spark, out_dir, name, "done", fingerprint, run_id)
+                versions.commit(datasets[name], f"{out_dir}/{name}", file_format=file_format, note=stamp)
     finally:
         for df in prepared:
             df.unpersist()
@@ -270,8 +242,9 @@ def run_batch(
     params: BatchParams = BatchParams(),
     input_format: str = "parquet",
     input_paths: Mapping[str, str] | None = None,
+    input_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole batch, replacing every dataset, and return the read-back row counts."""
     return publish_batch(
-        spark, data_dir, out_dir, file_format, params, force=True, input_format=input_format, input_paths=input_paths
+        spark, data_dir, out_dir, file_format, params, True, input_format, input_paths, input_options
     )

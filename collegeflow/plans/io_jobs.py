@@ -20,10 +20,10 @@ from collegeflow.plans.admissions_jobs import (
 )
 from collegeflow.plans.batch import DATASETS, BatchParams, publish_batch, run_batch
 from collegeflow.plans.ranking_jobs import RANK_HISTORY_SQL, RANKING_YEARS, TOP_N_RANKED_SQL
-from collegeflow.sources.files import read_input, read_source, write_exchange, write_sink
+from collegeflow.sources import versions
+from collegeflow.sources.files import read_input, read_source, write_exchange
 from collegeflow.sources.schemas import COLLEGE_ADMISSIONS_SCHEMA
-from collegeflow.sources.workspace import fresh_folder, table_path
-from collegeflow.streaming import tables
+from collegeflow.sources.workspace import fresh_folder, publish_table, table_path
 
 # CSV options that keep text exactly: no trimming, quotes doubled inside quoted fields and
 # embedded line breaks allowed. Nulls are written as bare empty fields and empty strings as a
@@ -44,8 +44,7 @@ CSV_EXCHANGE_READ_OPTIONS = {**CSV_EXCHANGE_OPTIONS, "nullValue": "\u0000null\u0
 
 def archive_table(df: DataFrame, path: str, file_format: str = "orc") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the rows read back from the archive."""
-    write_sink(df, path, file_format)
-    return read_source(df.sparkSession, path, file_format)
+    return publish_table(df, path, file_format=file_format)
 
 
 def exchange_round_trip(
@@ -152,16 +151,14 @@ LATEST_TABLE_SCHEMA = "institution string, year int, world_rank int, national_ra
 def upsert_ranking_batch(spark: SparkSession, table_root: str, batch: DataFrame) -> None:
     """Merge one year's ranking batch into the maintained latest-ranking table at ``table_root``.
 
-    The table is versioned (:mod:`collegeflow.streaming.tables`): the merge writes a new
-    version and then moves the pointer, so readers see the table before or after the batch,
-    never in between, and each version cuts the lineage of the previous merges.
+    The table is versioned (:mod:`collegeflow.sources.versions`), so readers see it before or after
+    the batch, never in between, and each version cuts the lineage of the previous merges.
     """
-    pointer = tables.read_pointer(spark, table_root)
-    current = -1 if pointer is None else pointer[0]
-    stored = None if current < 0 else tables.read_version(spark, table_root, current, LATEST_TABLE_SCHEMA)
-    tables.commit_version(spark, table_root, current + 1, current, merge_latest_batch(stored, batch))
+    newest = versions.current(spark, table_root)
+    stored = None if newest is None else versions.read_version(spark, table_root, schema=LATEST_TABLE_SCHEMA)
+    versions.commit(merge_latest_batch(stored, batch), table_root)
 
 
 def read_ranking_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current maintained latest-ranking table."""
-    return tables.read_current(spark, table_root, LATEST_TABLE_SCHEMA)
+    return versions.read_version(spark, table_root, schema=LATEST_TABLE_SCHEMA)

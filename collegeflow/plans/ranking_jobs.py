@@ -139,6 +139,24 @@ changes AS (
 RANK_CHANGE_SQL = with_ctes(YEARLY_BEST_CTE) + "\nSELECT * FROM changes"
 
 
+def country_rank_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, how many institutions rose, fell, kept their rank or were ranked first."""
+    return rk.country_rank_mobility(_rankings(spark, data_dir))
+
+
+COUNTRY_RANK_MOBILITY_SQL = with_ctes(YEARLY_BEST_CTE) + f"""
+, listed AS (
+    SELECT DISTINCT {clean_sql('institution')} AS institution, year, country FROM world_rankings
+    WHERE institution IS NOT NULL AND year IS NOT NULL AND country IS NOT NULL
+)
+SELECT country, year, count(*) FILTER (WHERE rank_change > 0) AS rose,
+       count(*) FILTER (WHERE rank_change < 0) AS fell, count(*) FILTER (WHERE rank_change = 0) AS kept,
+       count(*) FILTER (WHERE prev_year IS NULL) AS first_ranked
+FROM changes JOIN listed USING (institution, year)
+GROUP BY ALL
+"""
+
+
 def biggest_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the 100 institutions that climbed most since their previous ranked year."""
     return rk.biggest_rank_movers(_rankings(spark, data_dir), 100)

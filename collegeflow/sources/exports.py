@@ -38,8 +38,12 @@ def canonical_name(header: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a headed CSV export of ``table`` into that table's canonical raw schema."""
-    raw = spark.read.options(**{"header": "true", "multiLine": "true", "escape": '"', **dict(options or {})}).csv(path)
+    """Read a headed CSV export of ``table`` into that table's canonical raw schema.
+
+    Large files are split among tasks. An export with line breaks inside quoted fields needs the
+    option ``multiLine``, and then each file is read by one task.
+    """
+    raw = spark.read.options(**{"header": "true", "escape": '"', **dict(options or {})}).csv(path)
     special = EXPORT_HEADERS.get(table, {})
     by_name = {}
     for header in raw.columns:

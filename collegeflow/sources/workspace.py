@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from collegeflow.sources import versions
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -54,12 +56,15 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def publish_table(df: DataFrame, path: str, key: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the rows read back from it.
+    """Replace the rows of the table at ``path`` with ``df`` and return them as read back.
+
+    The table is versioned (:mod:`collegeflow.sources.versions`): readers see the old rows until all
+    new ones are written.
 
     With ``key``, rows are hash-partitioned and sorted by that column before writing, so each
     key lives in one file and readers can look keys up with min/max statistics.
     """
     if key is not None:
         df = df.repartition(key).sortWithinPartitions(key)
-    df.write.mode("overwrite").format(file_format).save(path)
-    return df.sparkSession.read.format(file_format).load(path)
+    versions.commit(df, path, file_format=file_format)
+    return versions.read_version(df.sparkSession, path, file_format=file_format)

@@ -7,7 +7,7 @@ micro-batch takes every file available; ``files_per_batch`` bounds it when a bac
 not fit one batch. Rerunning a job
 after a crash or a stop neither loses nor repeats rows: the file source and the sinks commit
 through the checkpoint, and ``foreachBatch`` merges go through versioned tables
-(:mod:`collegeflow.streaming.tables`).
+(:mod:`collegeflow.sources.versions`).
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collegeflow.functions.text import normalise_state
+from collegeflow.operators.applicants import utc_day, utc_hour
 from collegeflow.operators.matching import applicant_match_counts, merge_submissions, scored_applicants
 from collegeflow.operators.ranking import latest_ranking
 from collegeflow.operators.trends import prepare_admissions, state_totals
+from collegeflow.sources import versions
 from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA, INPUT_SCHEMAS
-from collegeflow.streaming import tables
 
 LATEST_RANKING_SCHEMA = "institution string, year int, world_rank int, national_rank int, country string"
 MATCH_COUNTS_SCHEMA = "applicant_id long, recommended_count long, high_probability_count long"
-HOURLY_SCHEMA = "home_state string, window_start timestamp, submissions long"
+ACCEPTED_SCHEMA = "submission_id long, home_state string, day date, window_start timestamp"
 STATE_TOTALS_SCHEMA = "state_abbreviation string, total_applicants long, total_admissions long"
 
 
@@ -109,14 +110,14 @@ def state_totals_stream(
     totals = state_totals(prepare_admissions(rows))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables.commit_version(spark, table_root, batch_id, batch_id - 1, batch)
+        versions.commit(batch, table_root, batch_id, batch_id - 1)
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
 
 
 def read_state_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current totals published by :func:`state_totals_stream`."""
-    return tables.read_current(spark, table_root, STATE_TOTALS_SCHEMA)
+    return versions.read_version(spark, table_root, schema=STATE_TOTALS_SCHEMA)
 
 
 def merge_latest_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -142,16 +143,16 @@ def latest_ranking_stream(
     stream = read_landing(spark, landing_dir, "world_rankings", files_per_batch, state_partitions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = tables.base_version(spark, table_root, batch_id)
-        stored = tables.read_version(spark, table_root, base, LATEST_RANKING_SCHEMA)
-        tables.commit_version(spark, table_root, batch_id, base, merge_latest_rows(stored, batch))
+        base = versions.base_version(spark, table_root, batch_id)
+        stored = versions.read_version(spark, table_root, base, LATEST_RANKING_SCHEMA)
+        versions.commit(merge_latest_rows(stored, batch), table_root, batch_id, base)
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
 
 
 def read_latest_ranking_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current latest-ranking table maintained by :func:`latest_ranking_stream`."""
-    return tables.read_current(spark, table_root, LATEST_RANKING_SCHEMA)
+    return versions.read_version(spark, table_root, schema=LATEST_RANKING_SCHEMA)
 
 
 def applicant_match_counts_stream(
@@ -175,25 +176,25 @@ def applicant_match_counts_stream(
     sub_schema = APPLICANT_SCORES_SCHEMA
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = tables.base_version(spark, counts_root, batch_id)
-        stored_subs = tables.read_version(spark, subs_root, base, sub_schema)
-        stored_counts = tables.read_version(spark, counts_root, base, MATCH_COUNTS_SCHEMA)
+        base = versions.base_version(spark, counts_root, batch_id)
+        stored_subs = versions.read_version(spark, subs_root, base, sub_schema)
+        stored_counts = versions.read_version(spark, counts_root, base, MATCH_COUNTS_SCHEMA)
         touched = batch.select("applicant_id").distinct()
         subs = merge_submissions(stored_subs, batch)
-        tables.commit_version(spark, subs_root, batch_id, base, subs)
-        fresh = tables.read_version(spark, subs_root, batch_id, sub_schema).join(touched, "applicant_id", "left_semi")
+        versions.commit(subs, subs_root, batch_id, base)
+        fresh = versions.read_version(spark, subs_root, batch_id, sub_schema).join(touched, "applicant_id", "left_semi")
         recounted = applicant_match_counts(scored_applicants(fresh), colleges).select(
             "applicant_id", "recommended_count", "high_probability_count"
         )
         counts = stored_counts.join(touched, "applicant_id", "left_anti").unionByName(recounted)
-        tables.commit_version(spark, counts_root, batch_id, base, counts)
+        versions.commit(counts, counts_root, batch_id, base)
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
 
 
 def read_match_counts_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current per-applicant counts maintained by :func:`applicant_match_counts_stream`."""
-    return tables.read_current(spark, f"{table_root}/match_counts", MATCH_COUNTS_SCHEMA)
+    return versions.read_version(spark, f"{table_root}/match_counts", schema=MATCH_COUNTS_SCHEMA)
 
 
 def hourly_submissions_stream(
@@ -201,36 +202,40 @@ def hourly_submissions_stream(
     landing_dir: str,
     table_root: str,
     checkpoint_dir: str,
-    lateness: str = "21 days",
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> None:
-    """Hourly distinct submissions per normalised home state, accepting rows up to ``lateness`` late.
+    """Keep the distinct submissions behind the hourly counts, however late a row arrives.
 
-    Redelivered copies are dropped by a watermarked de-duplication whose state only spans the
-    lateness window; each micro-batch's new submissions are then counted per (state, UTC hour)
-    and added to the stored counts.
+    Each micro-batch appends the submissions that no earlier batch had. Copies of a submission
+    share ``submitted_at``, so a batch is compared only with stored rows of the days it contains
+    (files are sorted by day, and Parquet statistics skip the others). A replayed batch replaces its own rows.
     """
     stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch, state_partitions)
-    unique = stream.withWatermark("submitted_at", lateness).dropDuplicatesWithinWatermark(["submission_id"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        base = tables.base_version(spark, table_root, batch_id)
-        stored = tables.read_version(spark, table_root, base, HOURLY_SCHEMA)
-        arrived = batch.groupBy(
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.dropDuplicates(["submission_id"]).select(
+            "submission_id",
             normalise_state("home_state").alias("home_state"),
-            F.window("submitted_at", "1 hour").start.alias("window_start"),
-        ).agg(F.count(F.lit(1)).alias("submissions"))
-        merged = (
-            stored.unionByName(arrived)
-            .groupBy("home_state", "window_start")
-            .agg(F.sum("submissions").cast("long").alias("submissions"))
+            utc_day("submitted_at").alias("day"),
+            utc_hour("submitted_at").alias("window_start"),
         )
-        tables.commit_version(spark, table_root, batch_id, base, merged)
+        arrived = arrived.persist()
+        try:
+            span = arrived.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+            known = versions.read_parts(spark, table_root, ACCEPTED_SCHEMA, before=batch_id)
+            known = known.where(F.col("day").between(span["first"], span["last"]))
+            days = arrived.select("day").distinct()
+            known = known.join(days, "day", "left_semi").select("submission_id")
+            new = arrived.join(known, "submission_id", "left_anti").select("submission_id", "home_state", "day", "window_start")
+            versions.commit(new.repartitionByRange("day").sortWithinPartitions("day"), table_root, batch_id)
+        finally:
+            arrived.unpersist()
 
-    _run(unique.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    _run(stream.writeStream.foreachBatch(accept).option("checkpointLocation", checkpoint_dir))
 
 
 def read_hourly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current hourly counts maintained by :func:`hourly_submissions_stream`."""
-    return tables.read_current(spark, table_root, HOURLY_SCHEMA)
+    """Submissions per home state and UTC hour, from the rows kept by :func:`hourly_submissions_stream`."""
+    accepted = versions.read_parts(spark, table_root, ACCEPTED_SCHEMA)
+    return accepted.groupBy("home_state", "window_start").agg(F.count("*").alias("submissions"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from collegeflow.plans import batch
 from collegeflow.plans.io_jobs import BATCH_PARAMS, merge_latest_batch, resume_batch
 from collegeflow.plans.ranking_jobs import LATEST_RANKING_SQL
-from collegeflow.sources.files import read_input, read_source, write_sink
+from collegeflow.sources import versions
+from collegeflow.sources.files import read_input
 from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA, COLLEGE_ADMISSIONS_SCHEMA, WORLD_RANKINGS_SCHEMA
 from collegeflow.sources.workspace import fresh_folder
 from collegeflow.streaming import jobs
@@ -24,35 +26,73 @@ def test_batch_writes_seven_datasets_in_order(spark):
     out = fresh_folder(spark, "test-batch")
     counts = _counts(batch.run_batch(spark, data_dir("sf0.001"), out, "parquet", BATCH_PARAMS))
     assert set(counts) == set(batch.DATASETS)
-    rec = read_source(spark, f"{out}/recommended", "parquet").collect()
+    rec = batch.read_dataset(spark, out, "recommended").collect()
     keys = [(r.reading_25_percentile, r.writing_25_percentile, r.math_25_percentile) for r in rec]
     assert keys == sorted(keys, reverse=True)
-    high = read_source(spark, f"{out}/high_probability", "parquet").collect()
+    high = batch.read_dataset(spark, out, "high_probability").collect()
     keys = [(r.reading_75_percentile, r.writing_75_percentile, r.math_75_percentile) for r in high]
     assert keys == sorted(keys, reverse=True)
-    top = read_source(spark, f"{out}/top_universities_per_year", "parquet")
+    top = batch.read_dataset(spark, out, "top_universities_per_year")
     assert top.columns == ["institution"] + [str(y) for y in range(2012, 2024)]
 
 
+def _versions(spark, out):
+    return {name: versions.current(spark, f"{out}/{name}")["seq"] for name in batch.DATASETS}
+
+
 def test_rerun_after_stop_rewrites_only_what_is_needed(spark):
-    folder = data_dir("sf0.001")
-    clean_out = fresh_folder(spark, "test-clean")
-    clean = _counts(batch.run_batch(spark, folder, clean_out, "parquet", BATCH_PARAMS))
-    out = fresh_folder(spark, "test-restart")
-    inputs = batch.read_inputs(spark, folder)
-    stale_params = batch.BatchParams(top_n=5, pivot_years=BATCH_PARAMS.pivot_years)
-    old = batch.build_datasets(inputs["world_rankings"], inputs["college_admissions"], inputs["college_data"], stale_params)
-    fp = batch.inputs_fingerprint(batch.pruned_inputs(inputs), stale_params)
-    batch._record(spark, out, "top_n_ranked_universities", "writing", fp, "old")
-    write_sink(old["top_n_ranked_universities"], f"{out}/top_n_ranked_universities")
-    batch._record(spark, out, "top_n_ranked_universities", "done", fp, "old")
-    batch._record(spark, out, "state_trends", "writing", fp, "old")
-    write_sink(old["state_trends"].limit(2), f"{out}/state_trends")
+    folder, out = data_dir("sf0.001"), fresh_folder(spark, "test-restart")
+    clean = _counts(batch.run_batch(spark, folder, fresh_folder(spark, "test-clean"), "parquet", BATCH_PARAMS))
+    versions.commit(spark.range(2), f"{out}/state_trends", note="other inputs")
+    spark.range(2).write.parquet(f"{out}/recommended/data-stopped")  # a write that never finished
     assert _counts(resume_batch(spark, folder, out)) == clean
-    manifest = spark.read.parquet(f"{out}/_manifest")
-    writes = manifest.where(F.col("state") == "done").count()
+    written = _versions(spark, out)
+    assert written == {name: int(name == "state_trends") for name in batch.DATASETS}
     assert _counts(resume_batch(spark, folder, out)) == clean
-    assert spark.read.parquet(f"{out}/_manifest").where(F.col("state") == "done").count() == writes
+    assert _versions(spark, out) == written
+
+
+def test_orc_datasets_equal_the_parquet_ones(spark):
+    folder = data_dir("sf0.001")
+    outs = {fmt: fresh_folder(spark, f"test-{fmt}") for fmt in ("parquet", "orc")}
+    for fmt, out in outs.items():
+        batch.run_batch(spark, folder, out, fmt, BATCH_PARAMS).collect()
+    for name in batch.DATASETS:
+        a, b = (rows_of(batch.read_dataset(spark, out, name, fmt)) for fmt, out in outs.items())
+        assert a == b, name
+
+
+def test_interrupted_writes_leave_the_table_readable(spark, monkeypatch):
+    root = fresh_folder(spark, "test-interrupted")
+    versions.commit(spark.range(9), root)
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):  # while the rows are written
+        versions.commit(broken, root)
+    assert versions.read_version(spark, root).count() == 9
+    with monkeypatch.context() as patched:  # between the rows and the record
+        patched.setattr(versions, "LOG_SCHEMA", "seq long, no_such_type_here nonsense")
+        with pytest.raises(Exception):
+            versions.commit(spark.range(5), root)
+    assert versions.read_version(spark, root).count() == 9
+    versions.commit(spark.range(5), root)
+    assert versions.read_version(spark, root).count() == 5
+
+
+def test_applicant_table_keeps_newer_rows_whatever_arrives(spark):
+    from collegeflow.plans.applicant_jobs import read_latest_submissions, upsert_submissions
+
+    def batch_of(*rows):  # made-up submissions: id, applicant, reading score, day
+        at = [datetime.datetime(2015, 10, day) for *_, day in rows]
+        full = [(i, a, r, 500, 500, None, "CA", "portal", t, t) for (i, a, r, _), t in zip(rows, at)]
+        return spark.createDataFrame(full, APPLICANT_SCORES_SCHEMA)
+
+    table = fresh_folder(spark, "test-applicants")
+    stored = batch_of((1, 1, 400, 10), (2, 2, 410, 10))
+    newer, older = batch_of((3, 1, 450, 12)), batch_of((4, 2, 999, 3), (5, 3, 300, 1))
+    for arriving in (stored, newer, older, newer, stored):
+        upsert_submissions(spark, table, arriving)
+    got = {r.applicant_id: r.submission_id for r in read_latest_submissions(spark, table).collect()}
+    assert got == {1: 3, 2: 2, 3: 5}
 
 
 def test_versioned_ranking_table_upserts_yearly_batches(spark):
@@ -113,13 +153,14 @@ def test_latest_ranking_stream_matches_batch(spark):
 
 
 def test_hourly_stream_counts_late_rows_and_copies_once(spark):
-    # Made-up submissions: a redelivered copy, a normal row and one arriving 20 days late.
+    # Made-up submissions: one dated far ahead, a redelivered copy, a normal row and one arriving 60 days late.
     base = datetime.datetime(2015, 10, 1, 10, 30)
     rows = [
+        (9, 9, 500, 500, 500, None, "CA", "paper", datetime.datetime(2035, 1, 1), base - datetime.timedelta(days=1)),
         (1, 1, 500, 500, 500, None, "ca", "portal", base, base),
         (1, 1, 500, 500, 500, None, "ca", "portal", base, base + datetime.timedelta(minutes=1)),
         (2, 2, 500, 500, 500, None, " CA", "paper", base + datetime.timedelta(days=15), base + datetime.timedelta(days=15)),
-        (3, 3, 500, 500, 500, None, "CA", "paper", base, base + datetime.timedelta(days=20)),
+        (3, 3, 500, 500, 500, None, "CA", "paper", base, base + datetime.timedelta(days=60)),
     ]
     df = spark.createDataFrame(rows, APPLICANT_SCORES_SCHEMA)
     landing, table, cp = fresh_folder(spark, "t-land"), fresh_folder(spark, "t-hourly"), fresh_folder(spark, "t-cp")
@@ -127,7 +168,8 @@ def test_hourly_stream_counts_late_rows_and_copies_once(spark):
         df.where(F.col("received_at") == rows[i][9]).write.mode("append").parquet(landing)
         jobs.hourly_submissions_stream(spark, landing, table, cp)
     got = {(r.home_state, r.window_start): r.submissions for r in jobs.read_hourly_table(spark, table).collect()}
-    assert got == {("CA", datetime.datetime(2015, 10, 1, 10)): 2, ("CA", datetime.datetime(2015, 10, 16, 10)): 1}
+    hours = {datetime.datetime(2015, 10, 1, 10): 2, datetime.datetime(2015, 10, 16, 10): 1, datetime.datetime(2035, 1, 1): 1}
+    assert got == {("CA", hour): n for hour, n in hours.items()}
 
 
 def test_schemas_cover_raw_tables(spark):
@@ -171,8 +213,8 @@ def test_batch_from_headed_csv_exports_equals_parquet_run(spark):
     batch.run_batch(spark, folder, from_parquet, "parquet", BATCH_PARAMS).collect()
     batch.run_batch(spark, exports, from_csv, "parquet", BATCH_PARAMS, "csv", paths).collect()
     for name in batch.DATASETS:
-        a = read_source(spark, f"{from_parquet}/{name}", "parquet")
-        b = read_source(spark, f"{from_csv}/{name}", "parquet")
+        a = batch.read_dataset(spark, from_parquet, name)
+        b = batch.read_dataset(spark, from_csv, name)
         assert a.columns == b.columns and a.dtypes == b.dtypes, name
         assert rows_of(a) == rows_of(b), name
 

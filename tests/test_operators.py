@@ -1,6 +1,6 @@
 """Small hand-built examples for each operator, including the edge cases the semantics rest on.
 
-Every row in these tests (institutions, colleges, scores) is made up for the test.
+All institutions, colleges and scores here are made up for the test.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from collegeflow.functions.text import clean_name
@@ -18,13 +17,11 @@ from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
 
 
-def test_latest_ranking_keeps_latest_year(spark):
-    df = spark.createDataFrame(
-        [("University A", 2022, 10), ("University B", 2022, 20), ("University A", 2023, 20)],
-        ["institution", "year", "world_rank"],
-    )
-    out = rk.latest_ranking(df, ["institution", "year", "world_rank"])
-    assert sorted(out.collect()) == [Row("University A", 2023, 20), Row("University B", 2022, 20)]
+def test_latest_ranking_uses_each_institutions_own_last_year(spark):
+    rows = [("Harbor Tech", 2014, 310), ("Harbor Tech", 2019, 288), ("Mill Lane", 2016, 57), ("Mill Lane", 2015, 44)]
+    df = spark.createDataFrame(rows, "institution string, year int, world_rank int")
+    out = rk.latest_ranking(df, df.columns)
+    assert {tuple(r) for r in out.collect()} == {("Harbor Tech", 2019, 288), ("Mill Lane", 2016, 57)}
 
 
 def test_latest_ranking_keeps_ties_copies_and_drops_null_keys(spark):
@@ -44,14 +41,12 @@ def test_latest_ranking_keeps_ties_copies_and_drops_null_keys(spark):
     assert {r.institution for r in out} == {"A"}
 
 
-def test_rank_history_pivot(spark):
-    df = spark.createDataFrame(
-        [(1, "University A", 2020, 5), (2, "University B", 2020, 15), (3, "University A", 2021, 8)],
-        ["id", "institution", "year", "world_rank"],
-    )
-    out = rk.rank_history_pivot(df)
-    assert out.columns == ["institution", "2020", "2021"]
-    assert sorted(tuple(r) for r in out.collect()) == [("University A", 5, 8), ("University B", 15, None)]
+def test_rank_history_pivot_has_a_column_per_year_in_order(spark):
+    rows = [("Mill Lane", 2018, 71), ("Harbor Tech", 2013, 402), ("Mill Lane", 2013, 95), ("Fenwick", 2016, 12)]
+    out = rk.rank_history_pivot(spark.createDataFrame(rows, "institution string, year int, world_rank int"))
+    assert out.columns == ["institution", "2013", "2016", "2018"]
+    got = {r[0]: tuple(r)[1:] for r in out.collect()}
+    assert got == {"Mill Lane": (95, None, 71), "Harbor Tech": (402, None, None), "Fenwick": (None, 12, None)}
 
 
 def test_rank_history_pivot_null_year_still_gives_a_row(spark):
@@ -85,15 +80,21 @@ def test_top_n_plan_is_a_distributed_top_k(spark):
 
 
 def test_clean_name_deletes_punctuation_and_accents_keeps_white_space(spark):
-    df = spark.createDataFrame([("École A&M-East",), ("Au@stin",), ("San Francisco",), ("a\x0bb\tc",), (None,)], "n string")
-    out = [r[0] for r in df.select(clean_name("n")).collect()]
-    assert out == ["cole AMEast", "Austin", "San Francisco", "a\x0bb\tc", None]
+    cases = {
+        "Zürich (Süd) 2": "Zrich Sd 2",
+        "St. Olga's \u2013 North": "St Olgas  North",
+        " two  blanks\t": " two  blanks\t",
+        "\u5927\u5b66": "",
+    }
+    df = spark.createDataFrame([(raw,) for raw in [*cases, None]], "raw string")
+    got = {r.raw: r.clean for r in df.select("raw", clean_name("raw").alias("clean")).collect()}
+    assert got == {**cases, None: None}
 
 
-def test_rename_columns_applies_in_order(spark):
-    df = spark.createDataFrame([(1, "Alice", "NY")], ["ID", "Name", "Location"])
-    assert q.rename_columns(df, {"ID": "StudentID", "Location": "City"}).columns == ["StudentID", "Name", "City"]
-    assert q.rename_columns(df, {"ID": "X", "X": "Y", "Nope": "Z"}).columns == ["Y", "Name", "Location"]
+def test_rename_columns_follows_the_mapping_step_by_step(spark):
+    df = spark.createDataFrame([(4, 2.5, True)], "apps int, rate double, open boolean")
+    assert q.rename_columns(df, {"rate": "share", "open": "is_open"}).columns == ["apps", "share", "is_open"]
+    assert q.rename_columns(df, {"apps": "tmp", "tmp": "applications", "absent": "x"}).columns[0] == "applications"
 
 
 def test_missing_counts_across_types_with_ansi_on(spark):
@@ -111,31 +112,32 @@ def test_missing_counts_across_types_with_ansi_on(spark):
     assert row.asDict() == {"ID": 0, "Name": 2, "v": 2, "ts": 1}
 
 
-def test_missing_counts_small_example(spark):
-    df = spark.createDataFrame([(1, "Alice"), (2, None), (3, "Bob")], ["ID", "Name"])
-    assert q.missing_counts(df).collect()[0].asDict() == {"ID": 0, "Name": 1}
+def test_missing_counts_of_a_complete_table_are_zero(spark):
+    df = spark.createDataFrame([(0, "x"), (0, "0")], "count int, code string")
+    assert q.missing_counts(df).collect()[0].asDict() == {"count": 0, "code": 0}
 
 
-SCORE_BANDS = [
-    (1, "One", 500, 640, 580, 700, 540, 630),
-    (2, "Two", 420, 500, 420, 530, 325, 510),
-    (3, "Three", 400, 485, 550, 500, 600, 545),
-]
-BAND_SCHEMA = (
-    "ID long, Name string, reading_25_percentile int, reading_75_percentile int, math_25_percentile int, "
-    "math_75_percentile int, writing_25_percentile int, writing_75_percentile int"
-)
+def _college(name, low, high):
+    """A college whose three bands run from ``low`` to ``high`` (reading, math, writing)."""
+    return (name, low[0], high[0], low[1], high[1], low[2], high[2])
 
 
-def test_score_band_lists_and_order(spark):
-    df = spark.createDataFrame(SCORE_BANDS, BAND_SCHEMA)
-    scores = {"sat_reading_score": 500, "sat_writing_score": 550, "sat_math_score": 650}
-    rec = mt.recommended_colleges(df, scores).collect()
+def test_colleges_are_matched_by_every_band_and_listed_from_the_highest(spark):
+    rows = [
+        _college("Reach", (610, 610, 610), (720, 720, 720)),  # one band above the applicant
+        _college("Fits exactly", (600, 620, 610), (700, 700, 700)),
+        _college("Safe", (450, 450, 450), (590, 560, 580)),
+        _college("Safe, reversed band", (640, 450, 450), (600, 450, 450)),
+    ]
+    bands = [f"{s}_{p}_percentile int" for s in ("reading", "math", "writing") for p in (25, 75)]
+    df = spark.createDataFrame(rows, "Name string, " + ", ".join(bands)).withColumn("ID", F.lit(1))
+    scores = {"sat_reading_score": 600, "sat_math_score": 620, "sat_writing_score": 610}
+    assert [r.Name for r in mt.recommended_colleges(df, scores).collect()] == ["Fits exactly", "Safe"]
     high = mt.high_probability_colleges(df, scores).collect()
-    assert [r.Name for r in rec] == ["One", "Two"]
-    assert [r.Name for r in high] == ["Two", "Three"]
-    assert [r.colleges_recommended for r in high] == [1, 0]
-    assert all(r.high_prob_colleges == 1 for r in high)
+    assert [(r.Name, r.colleges_recommended, r.high_prob_colleges) for r in high] == [
+        ("Safe, reversed band", 0, 1),
+        ("Safe", 1, 1),
+    ]
 
 
 def test_state_totals_keep_null_state_and_skip_null_counts(spark):
@@ -172,17 +174,29 @@ def test_admissions_with_ranking_keeps_both_sides(spark):
     assert sum(1 for r in out if r.Name == "" and r.institution == "") == 1
 
 
-def test_inversion_count_matches_brute_force():
-    import numpy as np
+def test_match_summary_counts_repeated_and_missing_names(spark):
+    adm = spark.createDataFrame([("A",), ("A",), ("A",), ("B",), (None,), (None,)], "Name string")
+    latest = spark.createDataFrame([("A",), ("A",), ("C",)], "institution string")
+    got = dict(tuple(r) for r in tr.ranking_match_summary(adm, latest).collect())
+    assert got == {"matched": 6, "admissions_only": 3, "ranking_only": 1}
+
 
-    from collegeflow.operators.inversions import count_inversions
+def test_state_without_named_colleges_is_kept(spark):
+    adm = spark.createDataFrame([(None, "TX"), ("A", "CA"), (None, "CA"), ("B", None)], "Name string, State_abbreviation string")
+    latest = spark.createDataFrame([("A", 2020, 7)], "institution string, year int, world_rank int")
+    assert {tuple(r) for r in tr.state_rank_presence(adm, latest).collect()} == {("TX", 0, 0, None), ("CA", 1, 1, 7)}
 
-    rng = np.random.default_rng(7)
-    for n in (0, 1, 2, 50, 700, 1500):
-        a = rng.integers(0, max(n // 3, 1) + 1, size=n)
-        b = rng.integers(0, max(n // 3, 1) + 1, size=n)
-        brute = int(np.count_nonzero((a[:, None] < a[None, :]) & (b[:, None] > b[None, :]))) if n else 0
-        assert count_inversions(a, b) == brute
+
+def test_country_mobility_counts_each_institution_once_per_country(spark):
+    rows = [
+        ("Up", "X", 2019, 30), ("Up", "X", 2021, 20),
+        ("Down", "X", 2020, 5), ("Down.", "X", 2021, 9),
+        ("Same", "X", 2020, 7), ("Same", "X", 2021, 7), ("Same", "Y", 2021, 8),  # two countries in one year
+        ("New", "Y", 2021, 3), ("New", "Y", 2021, 3), ("Nowhere", None, 2021, 1),
+    ]
+    df = spark.createDataFrame(rows, "institution string, country string, year int, world_rank int")
+    got = {(r.country, r.year): tuple(r)[2:] for r in rk.country_rank_mobility(df).collect()}
+    assert got == {("X", 2019): (0, 0, 0, 1), ("X", 2020): (0, 0, 0, 2), ("X", 2021): (1, 1, 1, 0), ("Y", 2021): (0, 0, 1, 1)}
 
 
 def test_validation_rules_treat_null_comparisons_as_passing(spark):
@@ -256,25 +270,23 @@ def test_regression_matches_numpy_least_squares(spark):
         assert abs(got[term] - value) <= 1e-9 * max(1.0, abs(value))
 
 
-@pytest.mark.parametrize("rows_per_piece", [1_000_000, 97, 7])
-def test_rank_conflicts_split_groups_match_brute_force(spark, rows_per_piece):
+def test_rank_conflicts_match_brute_force(spark):
     import numpy as np
 
     from collegeflow.operators.inversions import national_rank_conflicts
 
     rng = np.random.default_rng(5)
     rows = []
-    for country, n in (("Big", 1500), ("Small", 40), ("Tiny", 1)):
-        wr = rng.integers(1, n // 2 + 2, size=n)  # many ties in world rank
-        nr = rng.integers(1, n // 3 + 2, size=n)  # and in national rank
+    for country, n, low in (("Big", 1500, -3), ("Small", 40, 0), ("Tiny", 1, 9)):  # zero and negative ranks too
+        wr = rng.integers(low, low + n // 2 + 2, size=n)
+        nr = rng.integers(low, low + n // 3 + 2, size=n)
         rows += [(country, 2020, int(a), int(b)) for a, b in zip(wr, nr)]
     rows += rows[:10]  # exact copies count as rows
     df = spark.createDataFrame(rows, "country string, year int, world_rank int, national_rank int")
-    got = {r.country: (r.row_count, r.inversion_pairs) for r in national_rank_conflicts(df, 64, rows_per_piece).collect()}
+    got = {r.country: (r.row_count, r.inversion_pairs) for r in national_rank_conflicts(df).collect()}
     want = {}
     for country in ("Big", "Small", "Tiny"):
-        a = np.array([r[2] for r in rows if r[0] == country])
-        b = np.array([r[3] for r in rows if r[0] == country])
+        a, b = (np.array([r[c] for r in rows if r[0] == country]) for c in (2, 3))
         pairs = int(np.count_nonzero((a[:, None] < a[None, :]) & (b[:, None] > b[None, :])))
         if pairs:
             want[country] = (len(a), pairs)

@@ -15,7 +15,7 @@ SCORE_SLICING = {
     "applicant_top_high_probability",
     "state_applicant_match_summary",
 }
-LAZY = sorted(set(JOBS) - {"admissions_etl_run"})
+LAZY = sorted(set(JOBS) - {"admissions_etl_run", "publish_outputs_orc"})
 
 
 def _plan(df) -> str:

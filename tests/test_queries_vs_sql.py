@@ -20,6 +20,7 @@ JOBS = {
     "top_n_per_country": (rk.top_n_per_country, rk.TOP_N_PER_COUNTRY_SQL),
     "top_n_per_year": (rk.top_n_per_year, rk.TOP_N_PER_YEAR_SQL),
     "rank_year_over_year_change": (rk.rank_year_over_year_change, rk.RANK_CHANGE_SQL),
+    "country_rank_mobility": (rk.country_rank_mobility, rk.COUNTRY_RANK_MOBILITY_SQL),
     "biggest_rank_movers": (rk.biggest_rank_movers, rk.RANK_MOVERS_SQL),
     "country_year_summary": (rk.country_year_summary, rk.COUNTRY_YEAR_SUMMARY_SQL),
     "duplicate_institution_years": (rk.duplicate_institution_years, rk.DUPLICATE_INSTITUTION_YEARS_SQL),
@@ -42,7 +43,6 @@ JOBS = {
     "institutions_in_two_states": (adm.institutions_in_two_states, adm.INSTITUTIONS_IN_TWO_STATES_SQL),
     "state_rank_presence": (adm.state_rank_presence, adm.STATE_RANK_PRESENCE_SQL),
     "institution_profile": (adm.institution_profile, adm.INSTITUTION_PROFILE_SQL),
-    "applicant_latest_submission": (app.applicant_latest_submission, app.LATEST_SUBMISSION_SQL),
     "applicant_match_counts": (app.applicant_match_counts, app.APPLICANT_MATCH_COUNTS_SQL),
     "college_demand": (app.college_demand, app.COLLEGE_DEMAND_SQL),
     "applicant_top_recommendations": (app.applicant_top_recommendations, app.APPLICANT_TOP_RECOMMENDATIONS_SQL),
@@ -68,9 +68,10 @@ JOBS = {
     "rankings_avro_roundtrip": (io.rankings_avro_roundtrip, io.RANKINGS_SQL),
     "admissions_csv_roundtrip": (io.admissions_csv_roundtrip, io.ADMISSIONS_SQL),
     "admissions_etl_run": (io.admissions_etl_run, io.BATCH_ROW_COUNTS_SQL),
+    "publish_outputs_orc": (io.publish_outputs_orc, io.BATCH_ROW_COUNTS_SQL),
 }
 
-SLOW = {"admissions_etl_run"}
+SLOW = {"admissions_etl_run", "publish_outputs_orc"}
 
 
 def _check(spark, name: str, scale: str) -> None:

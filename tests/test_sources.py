@@ -23,13 +23,11 @@ def _multiset(df):
 
 def test_csv_header_on_and_off(spark):
     folder = fresh_folder(spark, "test-csv")
-    lines = ["reading_25_percentile,reading_75_percentile", "470,580", "440,533", "500,600", "465,575"]
+    lines = ["port,depth_m,open", "Vik,12,yes", "Oban,7,no"]
     spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(folder)
-    plain = read_source(spark, folder, "csv")
-    headed = read_source(spark, folder, "csv", {"header": "true"})
-    assert plain.columns == ["_c0", "_c1"] and plain.count() == 5
-    assert headed.columns == ["reading_25_percentile", "reading_75_percentile"] and headed.count() == 4
-    assert dict(headed.dtypes)["reading_25_percentile"] == "string"
+    plain, headed = read_source(spark, folder, "csv"), read_source(spark, folder, "csv", {"header": "true"})
+    assert plain.columns == ["_c0", "_c1", "_c2"] and plain.count() == 3
+    assert headed.dtypes == [("port", "string"), ("depth_m", "string"), ("open", "string")] and headed.count() == 2
 
 
 def test_csv_options_default_to_none(spark):
@@ -41,7 +39,7 @@ def test_csv_options_default_to_none(spark):
 
 @pytest.mark.parametrize("fmt", ["txt", "json", "Parquet"])
 def test_unsupported_formats_raise(spark, fmt):
-    df = spark.createDataFrame([(1, "Alice")], ["id", "name"])
+    df = spark.range(1)
     with pytest.raises(ValueError):
         read_source(spark, "/nonexistent", fmt)
     with pytest.raises(ValueError):
@@ -51,12 +49,18 @@ def test_unsupported_formats_raise(spark, fmt):
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])
 def test_sink_round_trip_and_overwrite(spark, fmt):
     folder = fresh_folder(spark, f"test-{fmt}")
-    first = spark.createDataFrame([(1, "Alice"), (2, "Bob")], ["id", "name"])
-    write_sink(first, folder, fmt)
-    second = spark.createDataFrame([(3, "Carol")], ["id", "name"])
-    back = archive_table(second, folder, fmt)
-    assert back.dtypes == [("id", "bigint"), ("name", "string")]
-    assert _multiset(back) == [(3, "Carol")]
+    write_sink(spark.range(5).selectExpr("id", "id * 2.5 AS half"), folder, fmt)
+    write_sink(spark.range(2).selectExpr("id", "cast(id AS string) AS text"), folder, fmt)
+    back = read_source(spark, folder, fmt)
+    assert back.dtypes == [("id", "bigint"), ("text", "string")]
+    assert _multiset(back) == [(0, "0"), (1, "1")]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_archive_replaces_its_rows(spark, fmt):
+    folder = fresh_folder(spark, f"test-archive-{fmt}")
+    archive_table(spark.range(9), folder, fmt)
+    assert archive_table(spark.range(3), folder, fmt).count() == 3
 
 
 def test_avro_round_trip_keeps_types_and_text(spark):
@@ -121,3 +125,15 @@ def test_csv_export_casts_malformed_numbers_to_null(spark):
         (1, "Alpha U", 99.5, 2020, None),
         (None, "Beta U", None, None, None),
     ]
+
+
+def test_csv_export_with_line_breaks_needs_the_option(spark):
+    from collegeflow.sources.exports import read_csv_export
+
+    path = fresh_folder(spark, "test-export-lines")
+    # A made-up export with a line break inside a quoted name.
+    text = 'institution,year\n"North\nCampus",2019\nSouth,2020'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    whole = read_csv_export(spark, path, "world_rankings", {"multiLine": "true"})
+    assert {(r.institution, r.year) for r in whole.collect()} == {("North\nCampus", 2019), ("South", 2020)}
+    assert read_csv_export(spark, path, "world_rankings").count() == 3
