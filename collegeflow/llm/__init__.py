@@ -14,3 +14,10 @@ Each module holds one operator over the tables ``documents``, ``labels``, ``page
 * ``source_mixing``      -- documents repeated or thinned out until sources meet target weights
 * ``simhash_dedup``      -- groups of near copies by 64-bit fingerprints
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers may not have this package installed; its functions are sent to them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -76,7 +76,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, str]]:
-    """Start, end and profile of the tokens outside ``taken`` that may be secrets.
+    """Start, end and profile of the tokens that may be secrets, other than parts of ``taken`` spans.
 
     The profile is one character per labeler (``+``, ``-``, or ``0`` for no opinion) followed by one
     per feature (``1`` or ``0``).
@@ -86,7 +86,7 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int,
         token = m[0].strip("=-_/+")
         letters = re.sub("[^A-Za-z]", "", token)
         digits = len(_DIGIT.findall(token))
-        if not letters or not digits or any(a < m.end() and m.start() < b for _, a, b in taken):
+        if not letters or not digits or any(a < m.end() and m.start() < b and (a < m.start() or m.end() < b) for _, a, b in taken):
             continue
         before = text[max(0, m.start() - BEFORE) : m.start()]
         hexadecimal = re.fullmatch("[0-9a-f]{32,}|[0-9A-F]{32,}", token) is not None

@@ -72,7 +72,7 @@ def _features(text: str) -> list[np.ndarray]:
 
 
 @F.udf(VectorUDT())
-def _vector(text: str) -> SparseVector:
+def _vector(text):
     total = np.zeros(1 << FEATURE_BITS)
     for kind in _features(text or ""):
         if len(kind):
