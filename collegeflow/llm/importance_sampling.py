@@ -113,6 +113,6 @@ def good_text_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     As large a share is kept as is good among the labelled documents.
     """
     labels = read_table(spark, data_dir, "labels").where("quality is not null")
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0")
+    good = labels.where("quality = 1")
     share = good.count() / max(labels.count(), 1)
     return resample(read_table(spark, data_dir, "documents"), good, share)
