@@ -4,16 +4,19 @@ A benchmark item is indexed by its windows of ten consecutive words (a shorter i
 Documents are scanned in two steps, both with built-in functions only:
 
 1. Every occurrence of a window of ``n`` words contains one of the document's shorter runs that
-   start at each ``stride``-th word. Only those runs are hashed and looked up in the broadcast set
-   of all such runs of the benchmark. This finds every document with a window, and few others.
+   start at each ``stride``-th word. Only those runs are hashed and looked up in the set of all such
+   runs of the benchmark, which every task gets. This finds every document with a window, and few
+   others, while the texts stay where they are.
 2. In the documents found, every window is compared with the benchmark's as text.
 
 Defined cases: null and empty texts have no word; items without a word match nothing; repeated
-items count as one if they share ``item_id``; rows that repeat a ``doc_id`` are judged together.
+items count as one if they share ``item_id``; of rows that repeat a ``doc_id``, all are hit if one is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +26,21 @@ WINDOW_WORDS = 10
 #: Runs of ASCII characters that are neither letters nor digits separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The benchmark's word runs are broadcast up to this number of distinct hashes (8 bytes each).
-MOST_BROADCAST = 5_000_000
+#: The first step is left out for a benchmark with more distinct runs; the second finds the same without it.
+MOST_RUNS = 100_000
+#: Distinct windows of the benchmark that are broadcast at most; beyond, Spark picks another join.
+MOST_BROADCAST = 500_000
 
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def _runs(words: str, length: int, stride: int) -> Column:
+def _runs(words: Column, length: int, stride: int) -> Column:
     """Hashes of the runs of ``length`` words that start at every ``stride``-th word."""
-    starts = f"sequence(1, size({words}) - {length - 1}, {stride})"
-    return F.expr(
-        f"if(size({words}) < {length}, array(), transform({starts}, i -> xxhash64(slice({words}, i, {length}))))"
-    )
+    starts = F.sequence(F.lit(1), F.size(words) - (length - 1), F.lit(stride))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))
+    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -65,25 +69,23 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     windows = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     lengths = [r["n"] for r in windows.select("n").distinct().orderBy("n").collect()]  # at most window_words values
 
-    # The lookup folds all letters: it may find a document too many, and step 2 decides.
-    texts = docs.select("doc_id", words_of(F.lower("text")).alias("w"))
+    # The filter folds all letters: it may find a document too many, and step 2 decides.
     shapes = [(n, (n + 1) // 2, n // 2 + 1) for n in lengths]  # words of a window, of a run, stride
-    runs = [_runs("w", size, stride) for _, size, stride in shapes]
     known = windows.select("n", F.split(F.lower("window"), " ").alias("w"))
-    wanted = [known.where(F.col("n") == n).select(F.explode(_runs("w", size, 1)).alias("run")) for n, size, _ in shapes]
-    found = texts.select("doc_id", F.size("w").alias("n_words"), F.lit(False).alias("hit"))
-    if runs:
-        found = texts.select("doc_id", F.size("w").alias("n_words"), F.explode_outer(F.concat(*runs)).alias("run"))
-        every = wanted[0]
-        for more in wanted[1:]:
-            every = every.union(more)
-        lookup = _bounded(materialise(every.distinct().withColumn("known", F.lit(True)), "benchmark-runs"))
-        found = found.join(lookup, "run", "left").withColumn("hit", F.coalesce("known", F.lit(False)))
-    found = materialise(found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.max("hit").alias("hit")), "scanned")
-
-    suspects = docs.join(found.where("hit").select("doc_id"), "doc_id", "left_semi").select(
-        "doc_id", words_of(F.translate("text", UPPER, LOWER)).alias("w")
-    )
+    wanted = [known.where(F.col("n") == n).select(F.explode(_runs(F.col("w"), size, 1)).alias("run")) for n, size, _ in shapes]
+    suspects = docs
+    if wanted:
+        runs = reduce(DataFrame.union, wanted).distinct().limit(MOST_RUNS + 1).collect()
+        if len(runs) <= MOST_RUNS:
+            hashes = [r["run"] for r in runs]
+            # The one-element array binds the words, which Spark would otherwise split anew for every run.
+            found = F.exists(
+                F.array(words_of(F.lower("text"))),
+                lambda w: F.exists(F.concat(*[_runs(w, size, stride) for _, size, stride in shapes]), lambda run: run.isin(hashes)),
+            )
+            suspects = docs.where(found)
+    suspects = suspects.select("doc_id", words_of(F.translate("text", UPPER, LOWER)).alias("w"))
+    counted = docs.select("doc_id", F.size(words_of(F.col("text"))).alias("n_words"))
     places = [
         suspects.where(F.size("w") >= n).select(
             "doc_id", F.posexplode(F.expr(f"transform(sequence(1, size(w) - {n - 1}), i -> array_join(slice(w, i, {n}), ' '))")).alias("pos", "window")
@@ -91,15 +93,12 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
         for n in lengths
     ]
     if not places:
-        return found.selectExpr(
+        return counted.selectExpr(
             "doc_id", "n_words", "cast(array() as array<struct<start: int, end: int>>) as spans",
             "cast(array() as array<string>) as item_ids",
         )
-    every = places[0]
-    for more in places[1:]:
-        every = every.union(more)
     distinct = _bounded(windows.select("window").distinct())
-    matches = materialise(every.join(distinct, "window").select("doc_id", "pos", "end", "window"), "benchmark-matches")
+    matches = materialise(reduce(DataFrame.union, places).join(distinct, "window").select("doc_id", "pos", "end", "window"), "benchmark-matches")
     merge = """aggregate(array_sort(collect_set(struct(pos, end))), cast(array() as array<struct<start: int, end: int>>),
         (spans, hit) -> if(size(spans) > 0 and hit.pos <= spans[size(spans) - 1].end,
             concat(slice(spans, 1, size(spans) - 1), array(named_struct(
@@ -111,7 +110,7 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
         .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
     return (
-        found.join(spans, "doc_id", "left").join(items, "doc_id", "left")
+        counted.join(spans, "doc_id", "left").join(items, "doc_id", "left")
         .selectExpr("doc_id", "n_words", "coalesce(spans, array()) as spans", "coalesce(item_ids, array()) as item_ids")
     )
 
