@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from collegeflow.operators import quality as q
 from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
+from collegeflow.operators.names import one_edit_apart
 from collegeflow.plans.sql import ADMISSIONS_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
 from collegeflow.sources.workspace import publish_table, table_path
@@ -121,6 +122,19 @@ SELECT clean_name, count(*) AS raw_name_count, list_sort(list(raw_name)) AS raw_
 """
 
 
+def institution_name_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cleaned institution or college names that are one typing error apart."""
+    names = q.clean_name_map(_name_sources(spark, data_dir, with_colleges=True))
+    return one_edit_apart(names.select(names["clean_name"].alias("name")))
+
+
+NAME_NEAR_DUPLICATES_SQL = f"""
+WITH names AS (SELECT DISTINCT clean_name AS name FROM ({CLEAN_NAMES_SQL}))
+SELECT a.name AS name_a, b.name AS name_b FROM names a JOIN names b
+  ON a.name < b.name AND length(b.name) BETWEEN length(a.name) - 1 AND length(a.name) + 1 AND levenshtein(a.name, b.name) = 1
+"""
+
+
 def validate_college_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine admissions units breaking basic rules, one row per (unit_id, rule).
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from collegeflow.operators import ranking as rk
+from collegeflow.operators.correlation import CRITERIA, criteria_correlation
 from collegeflow.plans.sql import LATEST_RANKING_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
 
@@ -283,3 +284,27 @@ FROM (SELECT {clean_sql('institution')} AS institution, year, world_rank FROM wo
       WHERE institution IS NOT NULL AND year IS NOT NULL)
 GROUP BY 1
 """
+
+
+def ranking_criteria_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the rank correlation of each ranking criterion with the world rank."""
+    return criteria_correlation(_rankings(spark, data_dir))
+
+
+RANKING_CRITERIA_CORRELATION_SQL = f"""
+WITH used AS (
+    SELECT year, criterion, world_rank, value FROM (SELECT year, world_rank, {", ".join(CRITERIA)} FROM world_rankings)
+    UNPIVOT (value FOR criterion IN ({", ".join(CRITERIA)}))
+    WHERE year IS NOT NULL AND world_rank IS NOT NULL
+),
+placed AS (
+    SELECT *, rank() OVER (PARTITION BY year, criterion ORDER BY world_rank)
+              + (count(*) OVER (PARTITION BY year, criterion, world_rank) - 1) / 2.0 AS x,
+              rank() OVER (PARTITION BY year, criterion ORDER BY value)
+              + (count(*) OVER (PARTITION BY year, criterion, value) - 1) / 2.0 AS y
+    FROM used
+)
+SELECT year, criterion, count(*) AS row_count,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+FROM placed GROUP BY 1, 2
+"""

@@ -68,5 +68,5 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the four raw inputs from ``data_dir`` with its declared schema."""
+    """Read one of the raw inputs from ``data_dir`` with its declared schema."""
     return read_source(spark, input_path(data_dir, table), "parquet", schema=INPUT_SCHEMAS[table])

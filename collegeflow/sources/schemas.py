@@ -68,11 +68,22 @@ APPLICANT_SCORES_SCHEMA = T.StructType(
     ]
 )
 
+APPLICANT_OUTCOMES_SCHEMA = T.StructType(
+    [
+        T.StructField("application_id", T.LongType()),
+        T.StructField("applicant_id", T.LongType()),
+        T.StructField("unit_id", T.LongType()),
+        T.StructField("admitted", T.IntegerType()),
+        T.StructField("decision_date", T.DateType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "world_rankings": WORLD_RANKINGS_SCHEMA,
     "college_admissions": COLLEGE_ADMISSIONS_SCHEMA,
     "college_data": COLLEGE_DATA_SCHEMA,
     "applicant_scores": APPLICANT_SCORES_SCHEMA,
+    "applicant_outcomes": APPLICANT_OUTCOMES_SCHEMA,
 }
 
 # Raw admissions column -> working name used by every admissions job.

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("world_rankings", "college_admissions", "college_data", "applicant_scores")
+RAW_TABLES = ("world_rankings", "college_admissions", "college_data", "applicant_scores", "applicant_outcomes")
 
 
 def data_dir(scale: str) -> str:

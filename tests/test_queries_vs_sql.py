@@ -7,6 +7,7 @@ import pytest
 from collegeflow.plans import admissions_jobs as adm
 from collegeflow.plans import applicant_jobs as app
 from collegeflow.plans import io_jobs as io
+from collegeflow.plans import outcome_jobs as out
 from collegeflow.plans import quality_jobs as qa
 from collegeflow.plans import ranking_jobs as rk
 from tests.conftest import close_rows, data_dir, duck, rows_of, sql_rows
@@ -52,6 +53,12 @@ JOBS = {
     "applicant_score_histogram": (app.applicant_score_histogram, app.SCORE_HISTOGRAM_SQL),
     "invalid_applicant_scores": (app.invalid_applicant_scores, app.INVALID_SCORES_SQL),
     "applicant_score_changes": (app.applicant_score_changes, app.SCORE_CHANGES_SQL),
+    "match_rule_outcomes": (out.match_rule_outcomes, out.MATCH_RULE_OUTCOMES_SQL),
+    "admitted_score_bands": (out.admitted_score_bands, out.ADMITTED_SCORE_BANDS_SQL),
+    "colleges_applied_together": (out.colleges_applied_together, out.COLLEGES_APPLIED_TOGETHER_SQL),
+    "admission_outcomes_run": (out.admission_outcomes_run, out.ADMISSION_OUTCOMES_RUN_SQL),
+    "ranking_criteria_correlation": (rk.ranking_criteria_correlation, rk.RANKING_CRITERIA_CORRELATION_SQL),
+    "institution_name_near_duplicates": (qa.institution_name_near_duplicates, qa.NAME_NEAR_DUPLICATES_SQL),
     "ingest_world_rankings": (qa.ingest_world_rankings, qa.INGEST_WORLD_RANKINGS_SQL),
     "ingest_college_admissions": (qa.ingest_college_admissions, qa.INGEST_COLLEGE_ADMISSIONS_SQL),
     "ingest_college_data": (qa.ingest_college_data, qa.INGEST_COLLEGE_DATA_SQL),
