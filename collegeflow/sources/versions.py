@@ -7,14 +7,19 @@ was, and running it again adds a complete version.
 
 A version may carry the number of the batch it applies and the version it was built on, so that a
 batch that is replayed after a failure starts from the same rows again.
+
+A large table that is changed key by key can be split into buckets by the hash of its key. A version
+then writes only the buckets it changes and names the folders that hold the others.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,12 +63,24 @@ def commit(
     spark = rows.sparkSession
     folder = f"data-{uuid.uuid4().hex}"
     rows.write.format(file_format).save(f"{root}/{folder}")
+    _append_record(spark, root, version, base, folder, note)
+
+
+def _append_record(spark: SparkSession, root: str, version: int | None, base: int, folder: str, note: str | None) -> None:
     newest = current(spark, root)
     seq = 0 if newest is None else newest["seq"] + 1
     record = [(seq, seq if version is None else version, base, folder, note)]
     spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
 
 
+def _record(spark: SparkSession, root: str, version: int | None) -> Row | None:
+    """The newest record of a version, by default of the current one."""
+    newest = current(spark, root)
+    if newest is not None and version is not None and version != newest["version"]:
+        newest = log(spark, root).where(F.col("version") == version).orderBy(F.desc("seq")).first()
+    return newest
+
+
 def _read(spark: SparkSession, folders: list[str], schema: str | StructType | None, file_format: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
@@ -79,9 +96,7 @@ def read_version(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Rows of a version, by default the current one; an empty table with ``schema`` if there is none."""
-    newest = current(spark, root)
-    if newest is not None and version is not None and version != newest["version"]:
-        newest = log(spark, root).where(F.col("version") == version).orderBy(F.desc("seq")).first()
+    newest = _record(spark, root, version)
     return _read(spark, [] if newest is None else [f"{root}/{newest['folder']}"], schema, file_format)
 
 
@@ -97,3 +112,40 @@ def read_parts(spark: SparkSession, root: str, schema: str | StructType, before:
         records = records.where(F.col("version") < before)
     last = records.groupBy("version").agg(F.max_by("folder", "seq").alias("folder")).collect()  # one row per batch
     return _read(spark, [f"{root}/{r['folder']}" for r in last], schema, "parquet")
+
+
+class BucketedTable:
+    """A versioned table in buckets by the hash of ``key``; their number is fixed by the first version."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str | StructType, buckets: int = 64) -> None:
+        self.spark, self.root, self.key, self.schema = spark, root, key, schema
+        newest = current(spark, root)
+        self.buckets = buckets if newest is None else json.loads(newest["note"])["buckets"]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the keys of ``rows`` fall into."""
+        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}  # at most one row per bucket
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """Where each bucket with rows is stored."""
+        record = _record(self.spark, self.root, version)
+        stored = {} if record is None else json.loads(record["note"])["folders"]
+        return {int(bucket): folder for bucket, folder in stored.items()}
+
+    def read(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some ``buckets``."""
+        wanted = [f"{self.root}/{f}/bucket={b}" for b, f in self.folders(version).items() if buckets is None or b in buckets]
+        return _read(self.spark, wanted, self.schema, "parquet")
+
+    def replace(self, rows: DataFrame, buckets: Collection[int], version: int, base: int) -> None:
+        """Make ``rows`` the content of ``buckets``; the others stay as they are in version ``base``."""
+        folder = f"data-{uuid.uuid4().hex}"
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        placed.write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema("bucket int").parquet(f"{self.root}/{folder}").distinct().collect()
+        kept = {b: f for b, f in self.folders(base).items() if b not in buckets}
+        note = json.dumps({"buckets": self.buckets, "folders": kept | {r["bucket"]: folder for r in written}})
+        _append_record(self.spark, self.root, version, base, folder, note)

@@ -12,7 +12,7 @@ from collegeflow.plans.io_jobs import BATCH_PARAMS, merge_latest_batch, resume_b
 from collegeflow.plans.ranking_jobs import LATEST_RANKING_SQL
 from collegeflow.sources import versions
 from collegeflow.sources.files import read_input
-from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA, COLLEGE_ADMISSIONS_SCHEMA, WORLD_RANKINGS_SCHEMA
+from collegeflow.sources.schemas import APPLICANT_SCORES_SCHEMA, COLLEGE_ADMISSIONS_SCHEMA, SAT_BANDS, WORLD_RANKINGS_SCHEMA
 from collegeflow.sources.workspace import fresh_folder
 from collegeflow.streaming import jobs
 from tests.conftest import data_dir, duck, rows_of, sql_rows
@@ -152,6 +152,45 @@ def test_latest_ranking_stream_matches_batch(spark):
     assert got.columns == columns and rows_of(got) == expected
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    root, schema = fresh_folder(spark, "t-buckets"), "id long, n long"
+    table = versions.BucketedTable(spark, root, "id", schema, buckets=8)
+    table.replace(spark.range(100).selectExpr("id", "0L as n"), range(8), version=0, base=-1)
+    before = table.folders()
+
+    table = versions.BucketedTable(spark, root, "id", schema)
+    arrived = spark.createDataFrame([(5, 1), (200, 1)], schema)
+    touched = table.buckets_of(arrived)
+    assert table.buckets == 8 and 1 <= len(touched) <= 2
+    for _ in range(2):  # the second time as a replay after a failure
+        rest = table.read(0, touched).join(arrived, "id", "left_anti")
+        table.replace(rest.union(arrived), touched, version=1, base=0)
+        after = table.folders()
+        assert {b for b in after if after[b] != before.get(b)} == touched
+        assert rows_of(table.read()) == sorted([(i, int(i == 5)) for i in range(100)] + [(200, 1)], key=lambda r: str(r[0]))
+    table.replace(table.read().limit(0), touched, version=2, base=1)
+    assert set(table.folders()) == set(after) - touched
+    assert table.read(1).count() == 101
+
+
+def test_match_counts_stream_follows_each_applicants_latest_submission(spark):
+    # Made-up submissions: applicant 2 improves later, applicant 1 sends unusable scores last.
+    day = datetime.datetime(2015, 10, 1)
+    rows = [
+        (i, applicant, score, 500, 500, None, "CA", "portal", day + datetime.timedelta(days=i), day + datetime.timedelta(days=i))
+        for i, (applicant, score) in enumerate([(1, 500), (2, 300), (3, 700), (2, 600), (1, 0)])
+    ]
+    bands = ", ".join(f"{c} int" for c in SAT_BANDS)
+    colleges = spark.createDataFrame([(1, "Elm", *[400] * 6), (2, "Ash", *[500] * 6)], f"unit_id long, Name string, {bands}")
+    landing, table, cp = fresh_folder(spark, "t-land"), fresh_folder(spark, "t-counts"), fresh_folder(spark, "t-cp")
+    seen = []
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, APPLICANT_SCORES_SCHEMA).write.mode("append").parquet(landing)
+        jobs.applicant_match_counts_stream(spark, landing, colleges, table, cp)
+        seen.append(rows_of(jobs.read_match_counts_table(spark, table)))
+    assert seen == [[(1, 2, 2), (2, 0, 0), (3, 2, 2)], [(2, 2, 2), (3, 2, 2)]]
+
+
 def test_hourly_stream_counts_late_rows_and_copies_once(spark):
     # Made-up submissions: one dated far ahead, a redelivered copy, a normal row and one arriving 60 days late.
     base = datetime.datetime(2015, 10, 1, 10, 30)
