@@ -16,37 +16,47 @@ CRITERIA = (
     "quality_of_education", "alumni_employment", "quality_of_faculty", "publications",
     "influence", "citations", "broad_impact", "patents",
 )
-GROUP = ["year", "criterion"]
-
-
-def _centred_ranks(cells: DataFrame, value: str) -> DataFrame:
-    """Mean position of each distinct ``value`` within its group, less the mean of all positions."""
-    counts = cells.groupBy(*GROUP, value).agg(F.sum("n").alias("n")).withColumn("block", F.shiftright(value, 16))
-    blocks = counts.groupBy(*GROUP, "block").agg(F.sum("n").alias("in_block"))
-    in_order = Window.partitionBy(*GROUP).orderBy("block")
-    blocks = blocks.select(
-        *GROUP, "block",
-        (F.sum("in_block").over(in_order) - F.col("in_block")).alias("before"),
-        F.sum("in_block").over(Window.partitionBy(*GROUP)).alias("total"),
-    )
-    upto = F.sum("n").over(Window.partitionBy(*GROUP, "block").orderBy(value))
-    placed = counts.withColumn("upto", upto).join(blocks, [*GROUP, "block"])
-    rank = F.col("before") + F.col("upto") - (F.col("n") - 1) / 2
-    return placed.select(*GROUP, value, (rank - (F.col("total") + 1) / 2).alias(f"{value}_rank"))
+
+
+def _centred_ranks(counts: DataFrame, group: Sequence[str], value: str, columns: Sequence[str]) -> DataFrame:
+    """Mean position of the rows with each distinct ``value`` of a group, less the mean of all positions.
+
+    Each of ``columns`` holds counts of rows and is replaced by the positions among the rows it counts.
+    """
+    counts = counts.withColumn("block", F.shiftright(value, 16))
+    whole, upto = Window.partitionBy(*group), Window.partitionBy(*group, "block").orderBy(value)
+    blocks = counts.groupBy(*group, "block").agg(*[F.sum(c).alias(c) for c in columns])
+    starts = [
+        (F.sum(c).over(whole.orderBy("block")) - F.col(c) - F.sum(c).over(whole) / 2).alias(f"{c}_start") for c in columns
+    ]
+    inside = [(F.sum(c).over(upto) - F.col(c) / 2).alias(c) for c in columns]
+    placed = counts.select(*group, "block", value, *inside).join(blocks.select(*group, "block", *starts), [*group, "block"])
+    return placed.select(*group, value, *[(F.col(c) + F.col(f"{c}_start")).alias(c) for c in columns])
 
 
 def criteria_correlation(rankings: DataFrame, criteria: Sequence[str] = CRITERIA) -> DataFrame:
     """Per year and criterion: the rows that have both, and Spearman's coefficient with the world rank.
 
-    The coefficient is null when either column has a single distinct value.
+    Rows get the positions of their world rank, one per criterion, and are then summed up per value of
+    a criterion, of which there are few. The coefficient is null when either column has a single distinct value.
     """
-    values = F.array(*[F.struct(F.lit(c).alias("criterion"), F.col(c).alias("value")) for c in criteria])
-    used = rankings.where("year is not null and world_rank is not null").select("year", "world_rank", F.inline(values))
-    cells = used.where("value is not null").groupBy(*GROUP, "world_rank", "value").agg(F.count("*").alias("n"))
-    ranked = cells.join(_centred_ranks(cells, "world_rank"), [*GROUP, "world_rank"]).join(_centred_ranks(cells, "value"), [*GROUP, "value"])
-    x, y, n = F.col("world_rank_rank"), F.col("value_rank"), F.col("n")
-    sums = ranked.groupBy(*GROUP).agg(
-        F.sum("n").alias("row_count"), F.sum(n * x * y).alias("xy"), F.sum(n * x * x).alias("xx"), F.sum(n * y * y).alias("yy")
+
+    def by_criterion(rows: DataFrame, *more: str) -> DataFrame:
+        fields = [[F.lit(c).alias("criterion"), F.col(c).alias("value"), *[F.col(f"{c}_{m}").alias(m) for m in more]] for c in criteria]
+        return rows.select("year", F.inline(F.array(*[F.struct(*f) for f in fields]))).where("value is not null")
+
+    used = rankings.where("year is not null and world_rank is not null").select("year", "world_rank", *criteria)
+    having = used.groupBy("year", "world_rank").agg(*[F.count(c).alias(f"{c}_position") for c in criteria])
+    positions = _centred_ranks(having, ["year"], "world_rank", [f"{c}_position" for c in criteria])
+    key = ["year", "criterion", "value"]
+    x, y, n = F.col("position"), F.col("value_position"), F.col("n")
+    sums = by_criterion(used.join(positions, ["year", "world_rank"]), "position").groupBy(*key).agg(
+        F.count("*").alias("n"), F.sum(x).alias("x"), F.sum(x * x).alias("xx")
+    )
+    values = by_criterion(used).groupBy(*key).agg(F.count("*").alias("value_position"))
+    ranked = sums.join(_centred_ranks(values, key[:2], "value", ["value_position"]), key)
+    total = ranked.groupBy(*key[:2]).agg(
+        F.sum("n").alias("row_count"), F.sum(F.col("x") * y).alias("xy"), F.sum("xx").alias("xx"), F.sum(n * y * y).alias("yy")
     )
     spread = F.sqrt("xx") * F.sqrt("yy")
-    return sums.select(*GROUP, "row_count", F.when(spread > 0, F.col("xy") / spread).alias("rank_correlation"))
+    return total.select(*key[:2], "row_count", F.when(spread > 0, F.col("xy") / spread).alias("rank_correlation"))
