@@ -27,6 +27,9 @@ LATEST_RANKING_SCHEMA = "institution string, year int, world_rank int, national_
 MATCH_COUNTS_SCHEMA = "applicant_id long, recommended_count long, high_probability_count long"
 ACCEPTED_SCHEMA = "submission_id long, home_state string, day date, window_start timestamp"
 STATE_TOTALS_SCHEMA = "state_abbreviation string, total_applicants long, total_admissions long"
+#: Hash buckets of a new maintained table. Choose them so that one is a few files' worth of rows: the
+#: more there are, the less a small micro-batch rewrites of a large table.
+BUCKETS = 64
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -120,10 +123,8 @@ def read_state_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
     return versions.read_version(spark, table_root, schema=STATE_TOTALS_SCHEMA)
 
 
-def merge_latest_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Latest-year rows per cleaned institution over stored latest rows and newly arrived raw rows."""
-    incoming = latest_ranking(arriving)
-    return latest_ranking(stored.unionByName(incoming, allowMissingColumns=True))
+def _latest_table(spark: SparkSession, table_root: str, buckets: int = BUCKETS) -> versions.BucketedTable:
+    return versions.BucketedTable(spark, table_root, "institution", LATEST_RANKING_SCHEMA, buckets)
 
 
 def latest_ranking_stream(
@@ -133,26 +134,42 @@ def latest_ranking_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
     """Maintain each institution's latest-year ranking rows as ranking rows arrive.
 
-    Each micro-batch is reduced to its own latest rows and merged with the stored table (which
-    holds only latest rows, one small set per institution), so the table stays as large as the
+    Each micro-batch is reduced to its own latest rows and merged with the stored ones. Only the
+    buckets of its institutions are read and written again, and the table stays as large as the
     latest ranking rather than the stream.
     """
     stream = read_landing(spark, landing_dir, "world_rankings", files_per_batch, state_partitions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = versions.base_version(spark, table_root, batch_id)
-        stored = versions.read_version(spark, table_root, base, LATEST_RANKING_SCHEMA)
-        versions.commit(merge_latest_rows(stored, batch), table_root, batch_id, base)
+        base, table = versions.base_version(spark, table_root, batch_id), _latest_table(spark, table_root, buckets)
+        arrived = latest_ranking(batch).persist()
+        try:
+            touched = table.buckets_of(arrived)
+            merged = latest_ranking(table.read(base, touched).unionByName(arrived))
+            table.replace(merged, touched, batch_id, base)
+        finally:
+            arrived.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
 
 
 def read_latest_ranking_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current latest-ranking table maintained by :func:`latest_ranking_stream`."""
-    return versions.read_version(spark, table_root, schema=LATEST_RANKING_SCHEMA)
+    return _latest_table(spark, table_root).read()
+
+
+def _applicant_tables(
+    spark: SparkSession, table_root: str, buckets: int = BUCKETS
+) -> tuple[versions.BucketedTable, versions.BucketedTable]:
+    """The latest submission and the match counts of every applicant."""
+    return (
+        versions.BucketedTable(spark, f"{table_root}/latest_submissions", "applicant_id", APPLICANT_SCORES_SCHEMA, buckets),
+        versions.BucketedTable(spark, f"{table_root}/match_counts", "applicant_id", MATCH_COUNTS_SCHEMA, buckets),
+    )
 
 
 def applicant_match_counts_stream(
@@ -163,38 +180,43 @@ def applicant_match_counts_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
     """Keep per-applicant recommended and high-probability counts current as submissions arrive.
 
     Two versioned tables are maintained: each applicant's latest submission, and the counts.
     A micro-batch merges its submissions into the first, then recounts only the applicants it
-    touched against the static colleges and replaces their rows in the second. An applicant
-    whose latest submission has unusable scores loses its row.
+    touched against the static colleges and replaces their rows in the second. Both read and write
+    only the buckets of these applicants. An applicant whose latest submission has unusable scores
+    loses its row.
     """
     stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch, state_partitions)
-    subs_root, counts_root = f"{table_root}/latest_submissions", f"{table_root}/match_counts"
-    sub_schema = APPLICANT_SCORES_SCHEMA
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = versions.base_version(spark, counts_root, batch_id)
-        stored_subs = versions.read_version(spark, subs_root, base, sub_schema)
-        stored_counts = versions.read_version(spark, counts_root, base, MATCH_COUNTS_SCHEMA)
-        touched = batch.select("applicant_id").distinct()
-        subs = merge_submissions(stored_subs, batch)
-        versions.commit(subs, subs_root, batch_id, base)
-        fresh = versions.read_version(spark, subs_root, batch_id, sub_schema).join(touched, "applicant_id", "left_semi")
-        recounted = applicant_match_counts(scored_applicants(fresh), colleges).select(
-            "applicant_id", "recommended_count", "high_probability_count"
-        )
-        counts = stored_counts.join(touched, "applicant_id", "left_anti").unionByName(recounted)
-        versions.commit(counts, counts_root, batch_id, base)
+        submissions, counts = _applicant_tables(spark, table_root, buckets)
+        base = versions.base_version(spark, counts.root, batch_id)
+        batch = batch.persist()
+        try:
+            applicants = batch.select("applicant_id").distinct()
+            touched = submissions.buckets_of(applicants)
+            merged = merge_submissions(submissions.read(base, touched), batch)
+            submissions.replace(merged, touched, batch_id, base)
+            fresh = submissions.read(batch_id, touched).join(applicants, "applicant_id", "left_semi")
+            recounted = applicant_match_counts(scored_applicants(fresh), colleges).select(
+                "applicant_id", "recommended_count", "high_probability_count"
+            )
+            touched = counts.buckets_of(applicants)
+            others = counts.read(base, touched).join(applicants, "applicant_id", "left_anti")
+            counts.replace(others.unionByName(recounted), touched, batch_id, base)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
 
 
 def read_match_counts_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current per-applicant counts maintained by :func:`applicant_match_counts_stream`."""
-    return versions.read_version(spark, f"{table_root}/match_counts", schema=MATCH_COUNTS_SCHEMA)
+    return _applicant_tables(spark, table_root)[1].read()
 
 
 def hourly_submissions_stream(
