@@ -106,8 +106,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_rows: int = TR
         return None
     picked = None
     for label, n in total.items():
-        rows = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(n, 2 * train_rows))
-        rows = rows.withColumn("held_out", F.monotonically_increasing_id() % 2 == 1).withColumn("weight", F.lit(n / sum(total.values())))
+        taken = min(n, 2 * train_rows)
+        rows = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(taken)
+        # The held-out half of a class weighs as much as all its labelled documents.
+        rows = rows.withColumn("held_out", F.monotonically_increasing_id() % 2 == 1).withColumn("weight", F.lit(n / (taken // 2)))
         picked = rows if picked is None else picked.union(rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("features", _vector("text"))
     sample = materialise(sample.drop("text"), "quality-sample")

@@ -159,6 +159,15 @@ def test_quality_statistics_and_classifier(spark, docs, rows, empty):
     assert quality_rules.judge_quality(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize("good, bad", [(300, 30), (30, 300), (60, 15)])
+def test_quality_probability_follows_the_class_shares(spark, good, bad):
+    # Equal texts tell nothing, so only the shares are left; the sample takes up to 100 of a class.
+    corpus = spark.range(good + bad).selectExpr("id as doc_id", "'stone river lamp' as text")
+    labels = corpus.selectExpr("doc_id", f"if(doc_id < {good}, 1, 0) as quality")
+    model = quality_rules.train_quality_model(corpus, labels, train_rows=50)
+    assert model.probability("stone river lamp") == pytest.approx(good / (good + bad), abs=0.005)
+
+
 def test_importance_sampling_prefers_the_target(spark, empty):
     rng = random.Random(7)
     make = lambda words, n, at: [(at + i, " ".join(rng.choices(words, k=60))) for i in range(n)]
