@@ -4,6 +4,11 @@ A document is the sequence of its lines' ids (hashes; lines without a word are l
 lines counts if it has at least ``min_words`` words. A line is deleted if it lies in such a run that
 occurs earlier as well: in a document with a smaller ``doc_id``, or further up in the same one.
 
+Shorter lines also repeat by chance, the more so the fewer words they have. Their later copies are
+deleted only if the line is in many distinct documents: at least ``min_docs``, and at least a share of
+all documents that is ``COMMON_SHARE`` for one word and halves with every further word. A short run of
+several lines needs no look of its own, as each of its lines is in at least as many documents.
+
 Prefix doubling names all runs of 1, 2, 4, ... lines, each from the names of its two halves; a run of
 any length is then named by the two doubled runs that cover it from both ends. It suffices to look
 at the shortest runs that count, one from each line down and one up to each line: every
@@ -30,6 +35,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from collegeflow.llm.common import materialise, read_table
 
 MIN_WORDS = 10
+#: Distinct documents that hold a short line before it counts as boilerplate: a number, and a share for one word.
+MIN_DOCS = 10
+COMMON_SHARE = 0.005
 
 
 def line_runs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,6 +65,15 @@ def line_runs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray,
     return runs[0], runs[1], runs[2]
 
 
+def short_lines(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, number and words of the lines with fewer than ``min_words`` words."""
+    lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
+    words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
+    at = np.flatnonzero((words > 0) & (words < min_words))
+    names = np.fromiter((xxhash.xxh64_intdigest(lines[i]) for i in at), np.uint64, len(at))
+    return names.view(np.int64), at, words[at]
+
+
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A name for each ordered pair of names."""
     mixed = a * np.uint64(0x9E3779B97F4A7C15) ^ (b + np.uint64(0x165667B19E3779F9)) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -64,25 +81,35 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id`` and ``later`` (array of ``first``, ``last``: the runs that are later copies)."""
 
     def runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [line_runs(t.as_py(), min_words) for t in batch.column(1)]
+            found = []
+            for text in batch.column(1).to_pylist():
+                name, first, last = line_runs(text, min_words)
+                short, at, words = short_lines(text, min_words)
+                columns = (name, short), (first, at), (last, at), (np.zeros(len(name), np.int64), words)
+                found.append([np.concatenate(c) for c in columns])
             ids = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            columns = [np.concatenate([f[i] for f in found] or [np.zeros(0)]).astype(np.int64) for i in range(3)]
+            columns = [np.concatenate([f[i] for f in found] or [np.zeros(0)]).astype(np.int64) for i in range(4)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0]), batch.column(0).take(pa.array(ids)), *map(pa.array, columns[1:])],
-                ["name", "doc_id", "first", "last"],
+                ["name", "doc_id", "first", "last", "short_words"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    places = materialise(texts.mapInArrow(runs, "name long, doc_id long, first long, last long"), "line-runs")
-    earliest = places.groupBy("name").agg(
+    places = materialise(texts.mapInArrow(runs, "name long, doc_id long, first long, last long, short_words long"), "line-runs")
+    earliest = places.where("short_words = 0").groupBy("name").agg(
         F.min(F.struct("doc_id", "first")).alias("earliest"), F.max(F.struct("doc_id", "first")).alias("latest")
     )
     repeated = earliest.where("earliest < latest").select("name", "earliest")
+    # One row per line and document first: the documents are counted exactly, and no task gathers a common line.
+    once = places.where("short_words > 0").groupBy("name", "short_words", "doc_id").agg(F.min("first").alias("first"))
+    common = once.groupBy("name", "short_words").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n_docs"))
+    share = F.lit(COMMON_SHARE * docs.select("doc_id").distinct().count()) / F.pow(F.lit(2.0), F.col("short_words") - 1)
+    repeated = repeated.union(common.where(F.col("n_docs") >= F.greatest(F.lit(float(min_docs)), share)).select("name", "earliest"))
     later = places.join(repeated, "name").where(F.struct("doc_id", "first") > F.col("earliest"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("later"))
 
@@ -108,13 +135,13 @@ def _without(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated runs of lines cut from ``text``.
+def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS) -> DataFrame:
+    """``docs`` with later copies of repeated runs of lines, and of common short lines, cut from ``text``.
 
     Adds ``n_lines`` and ``n_removed``; input columns of these names are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    later = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_doc_id"), F.col("later").alias("_later"))
+    later = repeated_lines(docs, min_words, min_docs).select(F.col("doc_id").alias("_doc_id"), F.col("later").alias("_later"))
     joined = docs.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc_id"), "left")
     joined = joined.withColumn("_new", _without("text", "_later"))
     kept = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]

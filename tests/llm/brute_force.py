@@ -94,16 +94,24 @@ def components(prints, bits):
     return {i: find(i) for i in ids}
 
 
-def later_lines(docs, least):
-    """doc_id -> numbers of the lines inside a run of ``least`` words or more that occurs earlier too."""
-    runs, out = {}, {}
+def later_lines(docs, least, min_docs):
+    """doc_id -> numbers of the lines inside a run of ``least`` words or more that occurs earlier too.
+
+    Shorter lines count if they are in ``min_docs`` documents, and in 0.5 % of all for one word, half
+    of that for two, and so on.
+    """
+    runs, out, holders = {}, {}, defaultdict(set)
+    for i, text in docs:
+        for line in (text or "").split("\n"):
+            holders[line].add(i)
+    enough = lambda line: len(holders[line]) >= max(min_docs, 0.005 * len(docs) / 2 ** (len(WORD.findall(line)) - 1))
     for i, text in sorted(docs):
         lines = [(k, line) for k, line in enumerate((text or "").split("\n")) if WORD.search(line)]
         out[i] = set()
         for a in range(len(lines)):
             for b in range(a + 1, len(lines) + 1):
                 run = tuple(line for _, line in lines[a:b])
-                if sum(len(WORD.findall(line)) for line in run) >= least:
+                if sum(len(WORD.findall(line)) for line in run) >= least or (len(run) == 1 and enough(run[0])):
                     if runs.setdefault(run, (i, a)) < (i, a):
                         out[i].update(k for k, _ in lines[a:b])
     return out

@@ -58,7 +58,7 @@ def test_later_lines(docs, rows, empty):
     short = [(i, t) for i, t in rows if not t or len(t) < 5000]
     out = line_dedup.dedup_lines(docs.where("text is null or length(text) < 5000").withColumn("n_lines", F.lit("clash")))
     assert out.columns == [*docs.columns, "n_lines", "n_removed"]
-    later = brute.later_lines(short, line_dedup.MIN_WORDS)
+    later = brute.later_lines(short, line_dedup.MIN_WORDS, line_dedup.MIN_DOCS)
     for r in out.collect():
         text = dict(short)[r.doc_id]
         want = None if text is None else "\n".join(s for k, s in enumerate(text.split("\n")) if k not in later[r.doc_id])
@@ -66,6 +66,17 @@ def test_later_lines(docs, rows, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_common_short_lines(spark):
+    # Made-up boilerplate in every fourth document, and a word that ends a few texts by chance.
+    rows = [(i, f"walk {i} home" + "\nAll rights reserved." * (i % 4 == 0) + "\nYes." * (i % 220 == 0)) for i in range(2400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for min_docs in (line_dedup.MIN_DOCS, 700):
+        later = brute.later_lines(rows, line_dedup.MIN_WORDS, min_docs)
+        got = {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(table, min_docs=min_docs).collect()}
+        assert got == {i: len(gone) for i, gone in later.items()}
+        assert (got[0], got[4], got[220]) == (0, min_docs < 700, min_docs < 700)
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     prints = {i: brute.fingerprint(t) for i, t in rows}
     for bits in (4, 12):
