@@ -10,7 +10,8 @@ Documents are scanned in two steps, both with built-in functions only:
 2. In the documents found, every window is compared with the benchmark's as text.
 
 Defined cases: null and empty texts have no word; items without a word match nothing; repeated
-items count as one if they share ``item_id``; of rows that repeat a ``doc_id``, all are hit if one is.
+items count as one if they share ``item_id``; rows that repeat a ``doc_id``, or have none, are each judged
+by their own text.
 """
 
 from __future__ import annotations
@@ -60,12 +61,22 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: id and hash of the text. Structs with null fields are equal, so null ids join too."""
+    return docs.withColumn("_key", F.struct(F.col("doc_id").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text")))
+
+
 def scan_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Benchmark hits per document.
 
     Returns ``doc_id``, ``n_words``, ``spans`` (the words inside a window, as disjoint ranges of word
     numbers, ends exclusive) and ``item_ids`` (sorted array of the items with a window in the document).
     """
+    return _scan(_with_key(docs), benchmark, window_words).drop("_key")
+
+
+def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The hits of ``scan_documents``, with the ``_key`` of each document."""
     windows = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     lengths = [r["n"] for r in windows.select("n").distinct().orderBy("n").collect()]  # at most window_words values
 
@@ -84,54 +95,56 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
                 lambda w: F.exists(F.concat(*[_runs(w, size, stride) for _, size, stride in shapes]), lambda run: run.isin(hashes)),
             )
             suspects = docs.where(found)
-    suspects = suspects.select("doc_id", words_of(F.translate("text", UPPER, LOWER)).alias("w"))
-    counted = docs.select("doc_id", F.size(words_of(F.col("text"))).alias("n_words"))
+    suspects = suspects.select("_key", words_of(F.translate("text", UPPER, LOWER)).alias("w"))
+    counted = docs.select("_key", "doc_id", F.size(words_of(F.col("text"))).alias("n_words"))
     places = [
         suspects.where(F.size("w") >= n).select(
-            "doc_id", F.posexplode(F.expr(f"transform(sequence(1, size(w) - {n - 1}), i -> array_join(slice(w, i, {n}), ' '))")).alias("pos", "window")
+            "_key", F.posexplode(F.expr(f"transform(sequence(1, size(w) - {n - 1}), i -> array_join(slice(w, i, {n}), ' '))")).alias("pos", "window")
         ).withColumn("end", F.col("pos") + n)
         for n in lengths
     ]
     if not places:
         return counted.selectExpr(
-            "doc_id", "n_words", "cast(array() as array<struct<start: int, end: int>>) as spans",
+            "_key", "doc_id", "n_words", "cast(array() as array<struct<start: int, end: int>>) as spans",
             "cast(array() as array<string>) as item_ids",
         )
     distinct = _bounded(windows.select("window").distinct())
-    matches = materialise(reduce(DataFrame.union, places).join(distinct, "window").select("doc_id", "pos", "end", "window"), "benchmark-matches")
+    matches = materialise(reduce(DataFrame.union, places).join(distinct, "window").select("_key", "pos", "end", "window"), "benchmark-matches")
     merge = """aggregate(array_sort(collect_set(struct(pos, end))), cast(array() as array<struct<start: int, end: int>>),
         (spans, hit) -> if(size(spans) > 0 and hit.pos <= spans[size(spans) - 1].end,
             concat(slice(spans, 1, size(spans) - 1), array(named_struct(
                 'start', spans[size(spans) - 1].start, 'end', greatest(hit.end, spans[size(spans) - 1].end)))),
             concat(spans, array(named_struct('start', hit.pos, 'end', hit.end)))))"""
-    spans = matches.groupBy("doc_id").agg(F.expr(merge).alias("spans"))
+    spans = matches.groupBy("_key").agg(F.expr(merge).alias("spans"))
     items = (
-        matches.select("doc_id", "window").distinct().join(windows.select("window", "item_id"), "window")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        matches.select("_key", "window").distinct().join(windows.select("window", "item_id"), "window")
+        .groupBy("_key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
     return (
-        counted.join(spans, "doc_id", "left").join(items, "doc_id", "left")
-        .selectExpr("doc_id", "n_words", "coalesce(spans, array()) as spans", "coalesce(item_ids, array()) as item_ids")
+        counted.join(spans, "_key", "left").join(items, "_key", "left")
+        .selectExpr("_key", "doc_id", "n_words", "coalesce(spans, array()) as spans", "coalesce(item_ids, array()) as item_ids")
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a window of the benchmark."""
-    hits = scan_documents(docs, benchmark, window_words).where("size(spans) > 0").select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    hits = _scan(keyed, benchmark, window_words).where("size(spans) > 0").select("_key")
+    return keyed.join(hits, "_key", "left_anti").select(docs.columns)
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with the words inside benchmark windows, and the separators after them, cut from their texts."""
-    hits = scan_documents(docs, benchmark, window_words).where("size(spans) > 0")
-    hits = hits.select("doc_id", F.col("spans").alias("_spans"))
+    keyed = _with_key(docs)
+    hits = _scan(keyed, benchmark, window_words).where("size(spans) > 0")
+    hits = hits.select("_key", F.col("spans").alias("_spans")).dropDuplicates(["_key"])
     word = SEPARATORS.replace("[", "[^", 1)
     rest = F.filter(
         F.regexp_extract_all("text", F.lit(f"{word}(?:{SEPARATORS})?"), F.lit(0)),
         lambda _, i: ~F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"])),
     )
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(rest, ""))
-    return docs.join(hits, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    return keyed.join(hits, "_key", "left").withColumn("text", text).select(docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

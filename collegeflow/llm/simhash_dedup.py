@@ -7,7 +7,7 @@ joined with itself by walking down pairs of nodes together. A pair whose paths d
 than ``max_bits`` bits is dropped with everything below it.
 
 Defined cases: null and empty texts have no shingle and get fingerprint zero; they link like any
-other. Rows that repeat a ``doc_id`` are all kept. Extra columns are ignored by the operator.
+other. One row of each group is kept, also where rows repeat a ``doc_id`` or have none. Extra columns are ignored by the operator.
 """
 
 from __future__ import annotations
@@ -183,10 +183,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: one with the smallest ``doc_id``, null only if all are.
+
+    Rows are numbered and written first, since only stored numbers stay the same when read again.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,20 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert simhash_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (None, c), (7, d), (7, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash_dedup.drop_near_duplicates(table).collect()
+    assert sorted(str(tuple(r)) for r in kept) == sorted(map(str, [(7, a), (None, b), (5, c), (7, d)]))
+    benchmark = spark.createDataFrame([(1, b), (2, d)], "item_id long, text string")
+    clean = decontamination.drop_contaminated(table, benchmark).collect()
+    assert sorted(str(tuple(r)) for r in clean) == sorted(str(r) for r in rows if r[1] not in (b, d))
+    cut = decontamination.cut_contaminated(table, benchmark)
+    assert cut.count() == len(rows) and cut.where("text = ''").count() == 3
+
+
 def test_components_of_a_chain_and_a_star(spark):
     from collegeflow.llm.common import connected_components
 
