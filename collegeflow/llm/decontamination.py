@@ -80,9 +80,9 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     windows = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     lengths = [r["n"] for r in windows.select("n").distinct().orderBy("n").collect()]  # at most window_words values
 
-    # The filter folds all letters: it may find a document too many, and step 2 decides.
+    # Both sides fold A-Z only, as step 2 does: how other capitals fold can depend on the letters around them.
     shapes = [(n, (n + 1) // 2, n // 2 + 1) for n in lengths]  # words of a window, of a run, stride
-    known = windows.select("n", F.split(F.lower("window"), " ").alias("w"))
+    known = windows.select("n", F.split("window", " ").alias("w"))
     wanted = [known.where(F.col("n") == n).select(F.explode(_runs(F.col("w"), size, 1)).alias("run")) for n, size, _ in shapes]
     suspects = docs
     if wanted:
@@ -91,7 +91,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
             hashes = [r["run"] for r in runs]
             # The one-element array binds the words, which Spark would otherwise split anew for every run.
             found = F.exists(
-                F.array(words_of(F.lower("text"))),
+                F.array(words_of(F.translate("text", UPPER, LOWER))),
                 lambda w: F.exists(F.concat(*[_runs(w, size, stride) for _, size, stride in shapes]), lambda run: run.isin(hashes)),
             )
             suspects = docs.where(found)

@@ -134,6 +134,13 @@ def test_benchmark_passages(spark, docs, rows, empty):
     assert decontamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_benchmark_passage_in_greek_capitals(spark):
+    # A capital sigma has two small forms, and what follows it decides.
+    table = spark.createDataFrame([(1, "ΟΣ.Α ΒΓ"), (2, "ΟΣ.Β ΑΓ")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ΟΣ Α ΒΓ")], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(table, benchmark).collect()] == [2]
+
+
 # Made-up personal data, most of it malformed on purpose.
 PERSONAL = [
     "a@b.c%d@e.f, @x.y a@b a..b@c-d.e.f. x@@y.z",
