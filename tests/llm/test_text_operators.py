@@ -172,6 +172,22 @@ def test_secrets_are_learned_from_votes(spark):
     assert all(got[i] == 1 for i in range(30)) and not any(got[100 + i] for i in range(30))
 
 
+def test_short_secrets_and_contacts_are_voted_on(spark):
+    # Made-up people, numbers and passwords; the last texts hold nothing personal.
+    texts = {
+        "the password: Summer2024! works": "secret Summer2024!", "pwd=hunter2, then": "secret hunter2",
+        "call 030 555 0199 today": "phone 030 555 0199", "ask Dr. Ada Example about it": "name Ada Example",
+        "she lives at 42 Stone River Road now": "address 42 Stone River Road",
+        "password: required": None, "see id 123456789 there": None, "on 2024-01-02 we walk": None,
+    }
+    rng = random.Random(4)
+    rows = [*enumerate(texts), *((100 + i, f'token = "{rng.randbytes(20).hex()}"') for i in range(30))]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.doc_id: [f"{s.kind} {dict(rows)[r.doc_id][s.start:s.end]}" for s in r.added] for r in found}
+    assert {t: got[i] for i, t in enumerate(texts)} == {t: [w] if w else [] for t, w in texts.items()}
+    assert all(len(got[100 + i]) == 1 for i in range(30))
+
+
 def test_quality_statistics_and_classifier(spark, docs, rows, empty):
     for _, text in rows:
         assert quality_rules.text_statistics(text) == brute.statistics(text)
