@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from collegeflow.llm.common import materialise, read_table
 
 BUCKETS = 10_000
-#: Target documents that the target model is fitted on, at most; all documents count for the raw model.
-TARGET_ROWS = 50_000
 BINS = 1_000
 
 
@@ -55,8 +53,7 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
 
 def importance_weights(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``doc_id`` and ``log_weight`` of every document; ``target_ids`` names the target documents."""
-    chosen = target_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS)
-    target = _bucket_counts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), buckets)
+    target = _bucket_counts(docs.join(target_ids.select("doc_id"), "doc_id", "left_semi"), buckets)
     raw = _bucket_counts(docs, buckets)
     ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
     if not target.any():

@@ -229,6 +229,12 @@ def test_importance_sampling_prefers_the_target(spark, empty):
     assert importance_sampling.resample(empty, target, 0.5).count() == 0
 
 
+def test_every_target_document_counts(spark):
+    corpus = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id % 50) as text")
+    weights = importance_sampling.importance_weights(corpus, corpus.select("doc_id"))
+    assert weights.where("log_weight <> 0").count() == 0
+
+
 def test_top_k_is_exact_with_ties(spark):
     table = spark.range(20000).selectExpr("id as doc_id", "cast(id % 7 as double) as score").cache()
     ranked = sorted((-(i % 7), i) for i in range(20000))
