@@ -114,14 +114,14 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, labels: DataFrame, **mining: float) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (the stated rule that decides, or null) and ``verdict``.
 
-    ``labels`` holds ``doc_id`` (the page), ``quality`` and ``toxic``; low quality or toxic is bad.
+    ``labels`` holds ``page_id``, ``quality`` and ``toxic``; low quality or toxic is bad.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("tokens", F.when(F.col("host") != "", url_tokens(F.col("host"), F.col("path"))).otherwise(F.array().cast("array<string>")))
     parsed = materialise(parsed.withColumn("stated", stated_rule(F.col("host"), F.col("path"))), "parsed-urls")
     bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad")
-    labelled = parsed.join(labels.select(F.col("doc_id").alias("page_id"), bad), "page_id").select("tokens", "bad")
+    labelled = parsed.join(labels.select("page_id", bad), "page_id").select("tokens", "bad")
     blocked = match_rules(parsed.where("stated is null"), mine_block_rules(labelled, **mining))
     blocked = blocked.withColumn("mined", F.lit("block"))
     verdict = F.coalesce("stated.verdict", "mined", F.lit("allow")).alias("verdict")
@@ -130,6 +130,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame, **mining: float) -> DataFram
     )
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` by ``page_id``: the number at the end of a page's path is the ``doc_id`` of its document."""
+    number = F.regexp_extract(url_parts(F.col("url"))[1], r"/([0-9]+)(?:\.[a-z]+|/)?$", 1)
+    return pages.select("page_id", number.try_cast("long").alias("doc_id")).join(labels, "doc_id")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts on the URLs of all ``pages``."""
-    return judge_urls(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels"))
+    """Verdicts on the URLs of all ``pages``, with rules mined from the labels of their documents."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, page_labels(pages, read_table(spark, data_dir, "labels")))

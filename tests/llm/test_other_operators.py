@@ -26,7 +26,7 @@ def test_stated_url_rules(spark):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
-    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([], "page_id long, quality int, toxic int")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, labels).collect()}
     assert got == dict(enumerate(cases.values()))
 
@@ -37,12 +37,20 @@ def test_mined_url_rules(spark):
     urls += [f"http://news.net/promo/{i}" for i in range(60)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     labels = pages.where("page_id % 5 > 0").select(
-        F.col("page_id").alias("doc_id"), F.when(F.col("url").rlike("shop.net/promo"), 0).otherwise(1).alias("quality"), F.lit(None).cast("int").alias("toxic")
+        "page_id", F.when(F.col("url").rlike("shop.net/promo"), 0).otherwise(1).alias("quality"), F.lit(None).cast("int").alias("toxic")
     )
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels).collect()}
     assert got == {i: "block" if "shop.net/promo" in u else "allow" for i, u in enumerate(urls)}
 
 
+def test_labels_belong_to_the_document_in_the_url(spark):
+    urls = ["http://a.net/en/7?page=2", "http://a.net/en/8.html", "http://a.net/en/7/#top", "http://a.net/en/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(0, 1, 0), (7, 0, 0), (8, 1, 1)], "doc_id long, quality int, toxic int")
+    got = {(r.page_id, r.quality, r.toxic) for r in url_filter.page_labels(pages, labels).collect()}
+    assert got == {(0, 0, 0), (1, 1, 1), (2, 0, 0)}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<", "[", "\\", "/", "S", "[ROLE]", "[TEXT]", "é\n", "]"])).map("".join),
        st.sampled_from(["user", "assistant", "system", "", "tool", "[TEXT]"]))
