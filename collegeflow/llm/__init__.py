@@ -13,6 +13,8 @@ Each module holds one operator over the tables ``documents``, ``labels``, ``page
 * ``chat_format``        -- conversations as training text with a loss mask
 * ``source_mixing``      -- documents repeated or thinned out until sources meet target weights
 * ``simhash_dedup``      -- groups of near copies by 64-bit fingerprints
+* ``minhash_dedup``      -- groups of near copies by the overlap of their word shingles
+* ``hard_negatives``     -- rows of another label that score nearly as high as a positive
 * ``token_alignment``    -- which tokens of two tokenizers cover the same text, and how often
 """
 
