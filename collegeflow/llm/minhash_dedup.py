@@ -12,7 +12,7 @@ similarity of 0.85, two documents share none of the 42 buckets with a chance of
 decide. The centre of a bucket is the member whose sketch is closest to the others', typically the text
 that they were copied from; each document is compared with the centre that it meets most often. Buckets
 that still hold several groups then get the member with most links as their centre. What is apart after
-that is compared within its bucket, by size and sketch first, so no link between groups is lost.
+that is paired by rare shingles, or within its bucket if it has few, so no link between groups is lost.
 
 Documents with equal sets are one node throughout, so exact copies are never compared.
 
@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collegeflow.llm.common import connected_components, materialise, read_table
@@ -42,6 +42,8 @@ BINS = BAND * BANDS
 #: Sketches keep one bit for each bin. Half of the bins that differ show it there: 19 of 252 bits on average at a
 #: similarity of 0.85, with a standard deviation of at most 5.5. Pairs above this limit are not looked at.
 MOST_BITS_APART = 60
+#: Shingles in at most this many of the sets that are still apart are looked up one by one.
+RARE = 16
 
 _numbers = np.random.Generator(np.random.PCG64(20)).integers
 #: Odd factors that mix word hashes by place and bin values by bin.
@@ -203,11 +205,39 @@ def set_links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: in
     stars = apart.join(hubs, "bucket").where("component <> hub.component").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
     links = materialise(links.union(_confirm(_plausible(stars, nodes, percent), sets, percent)), "links")
 
-    apart = _grouped(apart, links).join(nodes, "node").select("bucket", "node", "component", "n_shingles", "bits")
-    apart = materialise(apart, "mixed-buckets")
-    side = lambda x: apart.toDF("bucket", x, f"{x}_component", f"{x}_n", f"{x}_bits")
-    rest = side("a").join(side("b"), "bucket").where(F.col("a") < F.col("b")).where("a_component <> b_component").where(_alike(percent))
-    return links.union(_confirm(rest.select("a", "b").distinct(), sets, percent))
+    apart = materialise(_grouped(apart, links), "mixed-buckets")
+    rest = _remaining_pairs(apart, nodes, sets, percent)
+    return links.union(_confirm(_plausible(rest, nodes, percent), sets, percent))
+
+
+def _remaining_pairs(apart: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may be similar, without forming all pairs of a bucket.
+
+    Shingles in at most ``RARE`` of the sets are rare. Two similar sets either share one, which is then among
+    the rarest of both, at a place that the share of a set that may differ allows; or all that they share is common,
+    so both have few rare shingles. Texts edited in different places are neither.
+    """
+    held = apart.select("node", "component").distinct().join(sets, "node").select("*", F.size("shingles").alias("n"))
+    held = held.select("node", "component", "n", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    own = Window.partitionBy("node")
+    rare = held.join(holders, "shingle").withColumn("n_rare", F.count("*").over(own))
+    rare = rare.withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+    rare = materialise(rare.where(F.expr(f"place <= n * {100 - percent} div 100 + 1")).drop("n", "place"), "rare-shingles")
+
+    meeting = rare.where("holders > 1").groupBy("shingle").agg(F.collect_list(F.struct("node", "component")).alias("met"))
+    met = meeting.select(F.explode("met").alias("x"), "met").select("x", F.explode("met").alias("y"))
+    met = met.where("x.node < y.node and x.component <> y.component").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+    common = rare.groupBy("node").agg(F.first("n_rare").alias("n_rare"))
+    common = nodes.join(common, "node", "left").select("node", "n_shingles", F.expr("n_shingles - coalesce(n_rare, 0)").alias("n_common"))
+    common = common.where(F.expr(f"100 * n_common >= {percent} * n_shingles"))
+    placed = apart.select("bucket", "node", "component").join(common, "node").select("bucket", "node", "component", "n_shingles", "n_common")
+    side = lambda x: placed.toDF("bucket", x, f"{x}_component", f"{x}_n", f"{x}_common")
+    most = F.least("a_common", "b_common")  # shingles that both can share
+    alike = most * 100 >= (F.col("a_n") + F.col("b_n") - most) * percent
+    pairs = side("a").join(side("b"), "bucket").where("a < b and a_component <> b_component").where(alike).select("a", "b")
+    return met.union(pairs)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
