@@ -7,6 +7,10 @@ latest usable scores, and the colleges with all six SAT bands.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -114,3 +118,58 @@ def admit_chances(outcomes: DataFrame, applicants: DataFrame, colleges: DataFram
     return model.transform(features.transform(scored)).select(
         *columns, vector_to_array("probability")[1].alias("admit_chance")
     )
+
+
+def scores_at_decision(outcomes: DataFrame, applicant_scores: DataFrame) -> DataFrame:
+    """Every application with the scores that were on file for its applicant on the day of the decision.
+
+    On file is the latest submission (by ``submitted_at``, then ``submission_id``) of those that had been received
+    by the end of that day (UTC), with whatever scores it has. Without a decision or a submission by then, all are null.
+    Submissions and decisions of an applicant are put in one order of days and read once.
+    """
+    copied = ["submission_id", "sat_reading_score", "sat_writing_score", "sat_math_score"]
+    applications = outcomes.dropDuplicates(["application_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    filed = F.struct("submitted_at", *copied).alias("filed")
+    submissions = applicant_scores.select("applicant_id", day.alias("day"), F.lit(0).alias("kind"), filed)
+    decisions = applications.select("applicant_id", F.col("decision_date").alias("day"), F.lit(1).alias("kind"), F.struct(outcomes.columns).alias("row"))
+    upto = Window.partitionBy("applicant_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = submissions.unionByName(decisions, allowMissingColumns=True).withColumn("latest", F.max("filed").over(upto))
+    columns = ["application_id", "applicant_id", "unit_id", "admitted", "decision_date"]
+    return both.where("kind = 1").select(*[f"row.{c}" for c in columns], *[f"latest.{c}" for c in copied])
+
+
+def rising_rates(applications: np.ndarray, admissions: np.ndarray) -> np.ndarray:
+    """The rates closest to ``admissions / applications`` that never fall: neighbours that would fall are pooled."""
+    pools: list[list[int]] = []
+    for n, k in zip(applications.tolist(), admissions.tolist()):
+        pools.append([n, k, 1])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
+            n, k, width = pools.pop()
+            pools[-1] = [pools[-1][0] + n, pools[-1][1] + k, pools[-1][2] + width]
+    return np.repeat([k / n for n, k, _ in pools], [width for *_, width in pools])
+
+
+def admission_rate_by_score(outcomes: DataFrame, applicants: DataFrame, college_admissions: DataFrame) -> DataFrame:
+    """Per college and SAT total, the rate of admission as a curve that never falls with the total.
+
+    Of all such curves it is the one with the smallest squared error over the college's applications. They are
+    counted per total first, so a college is at most as many rows as there are totals.
+    """
+    total = sum((F.col(s) for s in SECTIONS[1:]), F.col(SECTIONS[0]))
+    decided = outcomes.where("admitted in (0, 1)").dropDuplicates(["application_id"])
+    decided = decided.join(applicants.select("applicant_id", total.alias("sat_total")), "applicant_id")
+    decided = decided.join(college_admissions.select("unit_id").distinct(), "unit_id", "left_semi")
+    counts = decided.groupBy("unit_id", "sat_total").agg(F.count("*").alias("applications"), F.count_if(F.col("admitted") == 1).alias("admissions"))
+    curves = counts.groupBy("unit_id").agg(F.sort_array(F.collect_list(F.struct("sat_total", "applications", "admissions"))).alias("points"))
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = [batch.column(i) for i in (2, 3)]
+            rates = [rising_rates(*(c[i].values.to_numpy() for c in points)) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates, pa.list_(pa.float64()))], [*batch.schema.names, "rates"])
+
+    columns = curves.select("unit_id", "points.sat_total", "points.applications", "points.admissions")
+    schema = "unit_id long, sat_total array<int>, applications array<long>, admissions array<long>, rates array<double>"
+    zipped = F.inline(F.arrays_zip("sat_total", "applications", "admissions", "rates"))
+    return columns.mapInArrow(smooth, schema).select("unit_id", zipped.alias("sat_total", "applications", "admissions", "admission_rate"))

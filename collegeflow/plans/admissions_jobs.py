@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collegeflow.operators import matching as mt
 from collegeflow.operators import models
 from collegeflow.operators import ranking as rk
 from collegeflow.operators import trends as tr
+from collegeflow.operators.name_links import link_names
+from collegeflow.operators.skyline import undominated
 from collegeflow.plans.sql import ADMISSIONS_CTE, LATEST_RANKING_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
 from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
@@ -294,3 +297,56 @@ SELECT state_abbreviation,
        max(rate) FILTER (WHERE year = 2016) - max(rate) FILTER (WHERE year = 2015) AS rate_change
 FROM rates GROUP BY 1
 """
+
+
+def undominated_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colleges that no other college beats on world rank, acceptance rate and lower-quartile scores at once."""
+    profile = tr.institution_profile(_admissions(spark, data_dir), _latest(spark, data_dir), _colleges(spark, data_dir))
+    bands = ["sat_reading_25", "sat_math_25", "sat_writing_25"]
+    published = read_input(spark, data_dir, "college_admissions").dropDuplicates(["unit_id"]).select("unit_id", *bands)
+    colleges = profile.where("acceptance_rate <= 1").join(published, "unit_id")
+    colleges = cut_lineage(colleges.select("unit_id", "Name", "best_world_rank", "acceptance_rate", *bands))
+    return undominated(colleges.where("Name is not null"), smaller=["best_world_rank", *bands], greater=["acceptance_rate"])
+
+
+UNDOMINATED_COLLEGES_SQL = f"""
+WITH profile AS ({INSTITUTION_PROFILE_SQL}),
+colleges AS (
+    SELECT DISTINCT p.unit_id, p.Name, best_world_rank, acceptance_rate, sat_reading_25, sat_math_25, sat_writing_25
+    FROM profile p JOIN college_admissions USING (unit_id)
+    WHERE acceptance_rate <= 1 AND best_world_rank + sat_reading_25 + sat_math_25 + sat_writing_25 IS NOT NULL
+)
+SELECT * FROM colleges c WHERE NOT EXISTS (
+    SELECT 1 FROM colleges b
+    WHERE b.best_world_rank <= c.best_world_rank AND b.acceptance_rate >= c.acceptance_rate
+      AND b.sat_reading_25 <= c.sat_reading_25 AND b.sat_math_25 <= c.sat_math_25 AND b.sat_writing_25 <= c.sat_writing_25
+      AND (b.best_world_rank, b.acceptance_rate, b.sat_reading_25, b.sat_math_25, b.sat_writing_25)
+       <> (c.best_world_rank, c.acceptance_rate, c.sat_reading_25, c.sat_math_25, c.sat_writing_25)
+)
+"""
+
+
+def college_ranking_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every college name of the two admissions sources, the ranked institution that shares most of its words."""
+    names = read_input(spark, data_dir, "college_admissions").select("name")
+    names = names.union(read_input(spark, data_dir, "college_data").select("college_name"))
+    ranked = read_input(spark, data_dir, "world_rankings").select(F.col("institution").alias("target"))
+    return link_names(names, ranked).toDF("college", "institution", "similarity")
+
+
+COLLEGE_RANKING_LINKS_SQL = """
+WITH colleges AS (SELECT name AS college FROM college_admissions WHERE name IS NOT NULL UNION SELECT college_name FROM college_data),
+institutions AS (SELECT DISTINCT institution FROM world_rankings WHERE institution IS NOT NULL),
+c AS (SELECT college, list_distinct(regexp_extract_all(translate(college, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[0-9a-z]+')) AS w FROM colleges),
+i AS (SELECT institution, list_distinct(regexp_extract_all(translate(institution, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[0-9a-z]+')) AS w FROM institutions),
+shared AS (
+    SELECT college, institution, any_value(a.n) AS n, any_value(b.n) AS m, count(*) AS common
+    FROM (SELECT college, len(w) AS n, unnest(w) AS word FROM c) a JOIN (SELECT institution, len(w) AS n, unnest(w) AS word FROM i) b USING (word)
+    GROUP BY college, institution
+),
+best AS (
+    SELECT college, institution, common / (n + m - common) AS similarity FROM shared WHERE common / (n + m - common) > 0.5
+    QUALIFY row_number() OVER (PARTITION BY college ORDER BY similarity DESC, institution <> college, institution) = 1
+)
+SELECT college, institution, similarity FROM colleges LEFT JOIN best USING (college)
+"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collegeflow.operators import outcomes as oc
-from collegeflow.operators.matching import scoreable_colleges, scored_applicants
+from collegeflow.operators.matching import SECTIONS, scoreable_colleges, scored_applicants
+from collegeflow.operators.placement import place_applicants
+from collegeflow.operators.selectivity import college_selectivity as selectivity
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
 from collegeflow.sources.files import read_input
 from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
@@ -126,3 +128,76 @@ UNION ALL SELECT 'admitted_score_bands', (SELECT count(*) FROM ({ADMITTED_SCORE_
 UNION ALL SELECT 'colleges_applied_together', (SELECT count(*) FROM ({COLLEGES_APPLIED_TOGETHER_SQL}))
 UNION ALL SELECT 'admit_chance_model', (SELECT count(*) FROM ({with_ctes(MATCHING_CTE, _SCORED_APPLICATIONS_CTE)} SELECT * FROM scored_applications))
 """
+
+
+def seat_assignment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place applicants at colleges with limited seats; write the placements, and each college's seats and free seats.
+
+    A college has a seat for every applicant with usable scores whom it admitted. Applicants prefer colleges
+    with higher lower-quartile scores (reading, writing, math), colleges prefer applicants with a higher SAT total.
+    """
+    outcomes, scores, admissions = _inputs(spark, data_dir)
+    total = sum((F.col(s) for s in SECTIONS[1:]), F.col(SECTIONS[0]))
+    applicants = scored_applicants(scores).select("applicant_id", total.alias("score"))
+    bands = [F.col(f"sat_{s}_25") for s in ("reading", "writing", "math")]
+    preference = F.struct(*[x for b in bands for x in (b.isNull(), -b)], "unit_id")
+    colleges = admissions.dropDuplicates(["unit_id"]).select("unit_id", preference.alias("preference"))
+    applied = outcomes.groupBy("applicant_id", "unit_id").agg(F.max(F.coalesce(F.col("admitted") == 1, F.lit(False))).alias("admitted"))
+    applied = cut_lineage(applied.join(applicants, "applicant_id").join(colleges, "unit_id"))
+    seats = applied.groupBy("unit_id").agg(F.count_if("admitted").alias("seats"))
+    placed = place_applicants(applied.drop("admitted"), seats)
+    root = table_path(spark, "seat_assignment")
+    placed = publish_table(placed.select("applicant_id", "unit_id"), f"{root}/placements", key="applicant_id")
+    taken = placed.where("unit_id is not null").groupBy("unit_id").agg(F.count("*").alias("taken"))
+    left = colleges.select("unit_id").join(seats, "unit_id", "left").join(taken, "unit_id", "left").na.fill(0, ["seats", "taken"])
+    publish_table(left.select("unit_id", "seats", (F.col("seats") - F.col("taken")).alias("free_seats")), f"{root}/colleges", key="unit_id")
+    return placed
+
+
+def scores_at_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application with the scores that the applicant had on file when the college decided."""
+    outcomes, scores, _ = _inputs(spark, data_dir)
+    return oc.scores_at_decision(outcomes, scores)
+
+
+SCORES_AT_DECISION_SQL = """
+SELECT application_id, a.applicant_id, unit_id, admitted, decision_date,
+       submission_id, sat_reading_score, sat_writing_score, sat_math_score
+FROM (SELECT DISTINCT * FROM applicant_outcomes) a
+LEFT JOIN (SELECT DISTINCT * FROM applicant_scores) s
+    ON s.applicant_id = a.applicant_id AND CAST(s.received_at AS TIMESTAMP)::DATE <= a.decision_date
+QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY submitted_at DESC NULLS LAST, submission_id DESC) = 1
+"""
+
+
+def admission_rate_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each college, how the rate of admission rises with an applicant's SAT total."""
+    outcomes, scores, colleges = _inputs(spark, data_dir)
+    return oc.admission_rate_by_score(outcomes, scored_applicants(scores), colleges)
+
+
+# The curve at a total: of all runs of totals that start at or before it, the largest of the smallest mean rates up to or beyond it.
+ADMISSION_RATE_BY_SCORE_SQL = with_ctes(MATCHING_CTE) + """,
+points AS (
+    SELECT unit_id, reading + math + writing AS sat_total, count(*) AS applications, count(*) FILTER (WHERE admitted = 1) AS admissions
+    FROM (SELECT DISTINCT * FROM applicant_outcomes) JOIN applicants USING (applicant_id)
+    WHERE admitted IN (0, 1) AND unit_id IN (SELECT unit_id FROM college_admissions) GROUP BY ALL
+),
+runs AS (
+    SELECT unit_id, a.sat_total AS low, b.sat_total AS high,
+           sum(b.admissions) OVER w / sum(b.applications) OVER w AS rate
+    FROM points a JOIN points b USING (unit_id) WHERE a.sat_total <= b.sat_total
+    WINDOW w AS (PARTITION BY unit_id, a.sat_total ORDER BY b.sat_total)
+),
+floors AS (
+    SELECT unit_id, low, high AS sat_total, min(rate) OVER (PARTITION BY unit_id, low ORDER BY high DESC) AS rate FROM runs
+)
+SELECT unit_id, sat_total, applications, admissions, max(rate) AS admission_rate
+FROM floors JOIN points USING (unit_id, sat_total) GROUP BY ALL
+"""
+
+
+def college_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each college is to get into, from applicants whom one college admitted and another rejected."""
+    outcomes, _, colleges = _inputs(spark, data_dir)
+    return selectivity(outcomes.join(colleges.select("unit_id").distinct(), "unit_id", "left_semi"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from collegeflow.operators import ranking as rk
 from collegeflow.operators.correlation import CRITERIA, criteria_correlation
+from collegeflow.operators.rank_levels import rank_level_shifts as level_shifts
 from collegeflow.plans.sql import LATEST_RANKING_CTE, clean_sql, with_ctes
 from collegeflow.sources.files import read_input
 
@@ -308,3 +309,8 @@ SELECT year, criterion, count(*) AS row_count,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
 FROM placed GROUP BY 1, 2
 """
+
+
+def rank_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which an institution's world rank moved to a lasting new level."""
+    return level_shifts(rk.rank_year_over_year(_rankings(spark, data_dir)).select("institution", "year", "world_rank"))

@@ -18,7 +18,7 @@ from collegeflow.sources.schemas import (
     SAT_BANDS,
     WORLD_RANKINGS_SCHEMA,
 )
-from collegeflow.sources.workspace import cut_lineage, fresh_folder, publish_table, shared_root, table_path
+from collegeflow.sources.workspace import cut_lineage, fresh_folder, publish_table, shared_root, stored, table_path
 
 __all__ = [
     "ADMISSIONS_EXPORT_HEADERS",
@@ -37,6 +37,7 @@ __all__ = [
     "read_input",
     "read_source",
     "shared_root",
+    "stored",
     "table_path",
     "write_exchange",
     "write_sink",

@@ -50,6 +50,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder of the work area and return the rows read from it.
+
+    Computes the plan once, unlike :func:`cut_lineage`, and suits steps that are repeated many times.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """The stable location of a maintained table ``name`` under the shared folder."""
     return f"{shared_root(spark)}/collegeflow/tables/{name}"

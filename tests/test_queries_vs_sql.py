@@ -57,6 +57,10 @@ JOBS = {
     "admitted_score_bands": (out.admitted_score_bands, out.ADMITTED_SCORE_BANDS_SQL),
     "colleges_applied_together": (out.colleges_applied_together, out.COLLEGES_APPLIED_TOGETHER_SQL),
     "admission_outcomes_run": (out.admission_outcomes_run, out.ADMISSION_OUTCOMES_RUN_SQL),
+    "scores_at_decision": (out.scores_at_decision, out.SCORES_AT_DECISION_SQL),
+    "admission_rate_by_score": (out.admission_rate_by_score, out.ADMISSION_RATE_BY_SCORE_SQL),
+    "undominated_colleges": (adm.undominated_colleges, adm.UNDOMINATED_COLLEGES_SQL),
+    "college_ranking_links": (adm.college_ranking_links, adm.COLLEGE_RANKING_LINKS_SQL),
     "ranking_criteria_correlation": (rk.ranking_criteria_correlation, rk.RANKING_CRITERIA_CORRELATION_SQL),
     "institution_name_near_duplicates": (qa.institution_name_near_duplicates, qa.NAME_NEAR_DUPLICATES_SQL),
     "ingest_world_rankings": (qa.ingest_world_rankings, qa.INGEST_WORLD_RANKINGS_SQL),
