@@ -53,7 +53,8 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
 
 def importance_weights(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``doc_id`` and ``log_weight`` of every document; ``target_ids`` names the target documents."""
-    target = _bucket_counts(docs.join(target_ids.select("doc_id"), "doc_id", "left_semi"), buckets)
+    # Both sides are dealt by doc_id, however few the targets are, so that the cost grows with the texts alone.
+    target = _bucket_counts(docs.join(target_ids.select("doc_id").hint("merge"), "doc_id", "left_semi"), buckets)
     raw = _bucket_counts(docs, buckets)
     ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
     if not target.any():
