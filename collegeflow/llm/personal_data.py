@@ -233,9 +233,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in all ``documents``: counts by kind, and all spans as ``kind:start:end``."""
+    """Personal data in all ``documents``: counts by kind, and all spans as ``kind:start:end``.
+
+    Spans are in the order of their kinds (those of ``KINDS``, then the others in the order of ``VOTED``), then starts.
+    """
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
     digest = F.sha2(written("base").cast("binary"), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, written(F.concat("base", "added")).alias("spans"))
+    kinds = F.array(*[F.lit(k) for k in dict.fromkeys([*KINDS, *VOTED.values()])])
+    placed = F.transform(F.concat("base", "added"), lambda s: F.struct(F.array_position(kinds, s["kind"]), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select("doc_id", *counts, digest, written(F.sort_array(placed)).alias("spans"))

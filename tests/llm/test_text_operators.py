@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import pytest
@@ -241,3 +242,29 @@ def test_top_k_is_exact_with_ties(spark):
     for k in (0, 1, 2857, 9999, 20000):
         top = table.where(importance_sampling.is_in_top(table, k)).collect()
         assert {r.doc_id for r in top} == {i for _, i in ranked[:k]}
+
+
+def test_importance_weights_equal_plain_python(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(WORDS, k=rng.randint(0, 30)))) for i in range(80)] + [(500, None)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    buckets = lambda t: importance_sampling.ngram_buckets(t, 50).tolist()
+    count = lambda texts: [1 + sum(buckets(t).count(b) for t in texts) for b in range(50)]
+    target, every = count([t for i, t in rows if i < 20]), count([t for _, t in rows])
+    ratio = [math.log(a / sum(target)) - math.log(b / sum(every)) for a, b in zip(target, every)]
+    got = dict(map(tuple, importance_sampling.importance_weights(corpus, corpus.where("doc_id < 20"), 50).collect()))
+    assert got == pytest.approx({i: sum(ratio[b] for b in buckets(t)) for i, t in rows})
+
+
+def test_spans_are_listed_by_kind_then_start(spark, tmp_path):
+    """Made-up keys and numbers; the spans that votes add take their kind's place among the others."""
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    text = lambda: f'token = "{key()}" call 555-0142-{rng.randint(100, 999)} or +44 20 7946 0{rng.randint(100, 999)} a{rng.randint(1, 9)}@b.org token = "{key()}"'
+    rows = [(i, text()) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.personal_data_spans(spark, str(tmp_path)).collect():
+        spans = [s.split(":") for s in row.spans.split(",")]
+        order = ["email", "ip", "card", "phone", "secret", "name", "address"]
+        assert spans == sorted(spans, key=lambda s: (order.index(s[0]), int(s[1])))
+        assert {"email", "phone", "secret"} <= {s[0] for s in spans}
