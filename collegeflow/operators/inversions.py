@@ -31,8 +31,9 @@ def national_rank_conflicts(rankings: DataFrame) -> DataFrame:
 
     Only rows with country, year, world rank and national rank present are used; copies count.
     """
-    used = rankings.select("country", "year", "world_rank", "national_rank").na.drop("any")
-    ends = used.agg(*[f(c).cast("long") for c in ("world_rank", "national_rank") for f in (F.min, F.max)]).first()
+    ranks = [F.col(c).cast("long").alias(c) for c in ("world_rank", "national_rank")]  # differences may need more than 32 bits
+    used = rankings.select("country", "year", *ranks).na.drop("any")
+    ends = used.agg(*[f(c) for c in ("world_rank", "national_rank") for f in (F.min, F.max)]).first()
     (low_w, high_w), (low_n, high_n) = ((lo or 0, hi or 0) for lo, hi in (ends[:2], ends[2:]))
     cells = used.groupBy(*GROUP, (F.col("world_rank") - F.lit(low_w)).alias("w"), (F.col("national_rank") - F.lit(low_n)).alias("n"))
     cells = cells.agg(F.count("*").alias("rows"))

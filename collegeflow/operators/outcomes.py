@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from collegeflow.operators.matching import SECTIONS
+from collegeflow.functions.text import normalise_state
+from collegeflow.operators.matching import SECTIONS, latest_submissions
 from collegeflow.operators.ranking import top_n_per_group
 
 
@@ -173,3 +174,20 @@ def admission_rate_by_score(outcomes: DataFrame, applicants: DataFrame, college_
     schema = "unit_id long, sat_total array<int>, applications array<long>, admissions array<long>, rates array<double>"
     zipped = F.inline(F.arrays_zip("sat_total", "applications", "admissions", "rates"))
     return columns.mapInArrow(smooth, schema).select("unit_id", zipped.alias("sat_total", "applications", "admissions", "admission_rate"))
+
+
+def applicant_state_flows(outcomes: DataFrame, applicant_scores: DataFrame, college_admissions: DataFrame) -> DataFrame:
+    """Applicants, applications and admissions from each home state to each college state; null is a state of its own.
+
+    The home state is that of an applicant's latest submission. An applicant is counted once for each pair of states.
+    """
+    home = latest_submissions(applicant_scores).select("applicant_id", normalise_state("home_state").alias("home_state"))
+    colleges = college_admissions.dropDuplicates(["unit_id"]).select("unit_id", normalise_state("state_abbreviation").alias("college_state"))
+    applications = outcomes.dropDuplicates(["application_id"]).join(home, "applicant_id").join(colleges, "unit_id")
+    states = ["home_state", "college_state"]
+    per_applicant = applications.groupBy(*states, "applicant_id").agg(
+        F.count("*").alias("applications"), F.count_if(F.col("admitted") == 1).alias("admissions")
+    )
+    return per_applicant.groupBy(*states).agg(
+        F.count("*").alias("applicants"), F.sum("applications").alias("applications"), F.sum("admissions").alias("admissions")
+    )

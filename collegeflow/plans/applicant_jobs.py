@@ -6,10 +6,13 @@ tables; the Spark jobs never form those pairs (see :mod:`collegeflow.operators.m
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from collegeflow.operators import applicants as ap
 from collegeflow.operators import matching as mt
+from collegeflow.operators.daily_summaries import applicants_in_range, daily_summaries
 from collegeflow.operators.quality import invalid_applicant_scores as invalid_scores
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
 from collegeflow.sources import versions
@@ -236,3 +239,30 @@ SELECT applicant_id, submissions,
 FROM ordered WHERE submissions >= 2
 GROUP BY 1, 2
 """
+
+
+def applicants_in_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime.date = datetime.date(2015, 11, 1),
+    last: datetime.date = datetime.date(2015, 12, 31),
+) -> DataFrame:
+    """Store a summary per home state and day, then answer a range of days from the stored summaries alone."""
+    stored = publish_table(daily_summaries(_scores(spark, data_dir)), table_path(spark, "daily_submissions"), key="day")
+    return applicants_in_range(stored, first, last)
+
+
+# Exact; the job estimates the number of applicants.
+APPLICANTS_IN_DATE_RANGE_SQL = f"""
+WITH submissions AS (
+    SELECT *, sat_reading_score + sat_writing_score + sat_math_score AS total,
+           least(sat_reading_score, sat_writing_score, sat_math_score) >= 200
+               AND greatest(sat_reading_score, sat_writing_score, sat_math_score) <= 800 AND total IS NOT NULL AS usable
+    FROM (SELECT DISTINCT * FROM applicant_scores)
+    WHERE CAST(submitted_at AS TIMESTAMP)::DATE BETWEEN DATE '2015-11-01' AND DATE '2015-12-31'
+)
+SELECT {_STATE} AS home_state, count(*) AS submissions, count(DISTINCT applicant_id)::DOUBLE AS approx_applicants,
+       quantile_disc(total, 0.25) FILTER (WHERE usable) AS p25, quantile_disc(total, 0.5) FILTER (WHERE usable) AS p50,
+       quantile_disc(total, 0.75) FILTER (WHERE usable) AS p75
+FROM submissions GROUP BY 1
+"""

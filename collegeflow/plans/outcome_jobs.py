@@ -201,3 +201,17 @@ def college_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each college is to get into, from applicants whom one college admitted and another rejected."""
     outcomes, _, colleges = _inputs(spark, data_dir)
     return selectivity(outcomes.join(colleges.select("unit_id").distinct(), "unit_id", "left_semi"))
+
+
+def applicant_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many applicants seek and win places in which state, by home state."""
+    return oc.applicant_state_flows(*_inputs(spark, data_dir))
+
+
+APPLICANT_STATE_FLOWS_SQL = with_ctes(MATCHING_CTE) + """
+SELECT upper(trim(home_state)) AS home_state, upper(trim(state_abbreviation)) AS college_state,
+       count(DISTINCT applicant_id) AS applicants, count(*) AS applications, count(*) FILTER (WHERE admitted = 1) AS admissions
+FROM (SELECT DISTINCT * FROM applicant_outcomes) JOIN latest_submission USING (applicant_id)
+JOIN (SELECT DISTINCT unit_id, state_abbreviation FROM college_admissions) USING (unit_id)
+GROUP BY 1, 2
+"""

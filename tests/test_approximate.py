@@ -41,3 +41,14 @@ def test_approx_quantiles_within_rank_tolerance(spark, scale):
             last = n - values[::-1].index(value)
             target = q * n
             assert first - 0.01 * n - 1 <= target <= last + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_date_range_from_stored_summaries(spark, scale):
+    got = {r.home_state: r for r in app.applicants_in_date_range(spark, data_dir(scale)).collect()}
+    exact = duck(scale).sql(app.APPLICANTS_IN_DATE_RANGE_SQL).fetchall()
+    assert len(got) == len(exact)
+    for state, submissions, applicants, *quartiles in exact:
+        row = got[state]
+        assert (row.submissions, row.p25, row.p50, row.p75) == (submissions, *quartiles)
+        assert abs(row.approx_applicants - applicants) <= 0.05 * applicants

@@ -281,11 +281,12 @@ def test_rank_conflicts_match_brute_force(spark):
         wr = rng.integers(low, low + n // 2 + 2, size=n)
         nr = rng.integers(low, low + n // 3 + 2, size=n)
         rows += [(country, 2020, int(a), int(b)) for a, b in zip(wr, nr)]
+    rows += [("Wide", 2020, 1, 5), ("Wide", 2020, 2**30 + 10, 3), ("Wide", 2020, -(2**31), 2**31 - 1)]
     rows += rows[:10]  # exact copies count as rows
     df = spark.createDataFrame(rows, "country string, year int, world_rank int, national_rank int")
     got = {r.country: (r.row_count, r.inversion_pairs) for r in national_rank_conflicts(df).collect()}
     want = {}
-    for country in ("Big", "Small", "Tiny"):
+    for country in ("Big", "Small", "Tiny", "Wide"):
         a, b = (np.array([r[c] for r in rows if r[0] == country]) for c in (2, 3))
         pairs = int(np.count_nonzero((a[:, None] < a[None, :]) & (b[:, None] > b[None, :])))
         if pairs:

@@ -57,6 +57,7 @@ JOBS = {
     "admitted_score_bands": (out.admitted_score_bands, out.ADMITTED_SCORE_BANDS_SQL),
     "colleges_applied_together": (out.colleges_applied_together, out.COLLEGES_APPLIED_TOGETHER_SQL),
     "admission_outcomes_run": (out.admission_outcomes_run, out.ADMISSION_OUTCOMES_RUN_SQL),
+    "applicant_state_flows": (out.applicant_state_flows, out.APPLICANT_STATE_FLOWS_SQL),
     "scores_at_decision": (out.scores_at_decision, out.SCORES_AT_DECISION_SQL),
     "admission_rate_by_score": (out.admission_rate_by_score, out.ADMISSION_RATE_BY_SCORE_SQL),
     "undominated_colleges": (adm.undominated_colleges, adm.UNDOMINATED_COLLEGES_SQL),
