@@ -14,7 +14,7 @@ Neighbouring windows mostly share their anchor; they form a segment, one entry f
 
 Defined cases: null and empty texts have no bytes; strings are judged on the input, never on what
 other removals leave; a text that repeats itself loses nothing; rows that repeat a ``doc_id`` lose
-the same strings.
+the same strings; a row without ``doc_id`` is neither earlier nor later than others, so it stays whole.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     order = ["token", "segment", "doc_id"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = _entries(docs, length).repartitionByRange(parts, "token").sortWithinPartitions(*order)
+    buckets = _entries(docs.where("doc_id is not null"), length).repartitionByRange(parts, "token").sortWithinPartitions(*order)
     told = buckets.mapInArrow(_neighbours, "doc_id long, segment long, repeated boolean").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("repeated"), F.col("segment"))).alias("repeated"),
         F.collect_set(F.when(~F.col("repeated"), F.col("segment"))).alias("mixed"),

@@ -1,9 +1,11 @@
 """Allow or block pages by URL: stated rules first, then rules mined from labelled pages.
 
-Mining treats a URL as a set of tokens (host suffixes, path parts) plus the page's label, and finds
-frequent sets with FP-growth. Token sets that predict a bad page with enough support and confidence
-become block rules; a set that contains another rule adds nothing and is pruned. Matching uses an
-inverted index: each rule is filed under its rarest token, so a page meets only rules that can fit.
+Mining treats a URL as a set of tokens (host suffixes, path parts). Tokens that occur on exactly the same
+labelled pages are one item, so a path that many pages share is one item however deep it is; a page has an item
+if it holds any of its tokens. Items that predict a bad page with enough support and confidence are rules
+by themselves; among the others FP-growth finds frequent sets that do. A set that contains another rule adds
+nothing and is pruned. Matching uses an inverted index: each rule is filed under its rarest item, so a
+page meets only rules that can fit.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path, fits no rule and is
 allowed; without labels no rule is mined; repeated pages are judged alike.
@@ -11,6 +13,7 @@ allowed; without labels no rule is mined; repeated pages are judged alike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -64,51 +67,54 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(suffixes, parts))
 
 
+def _frequent_items(labelled: DataFrame, least: int) -> DataFrame:
+    """``token``, ``item``, ``n`` and ``n_bad`` (labelled pages) of the tokens on at least ``least`` bad pages."""
+    page = F.xxhash64("page")
+    counts = labelled.select("page", "bad", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), F.bit_xor(page).alias("x"), F.sum(F.pmod(page, F.lit(1 << 40))).alias("y")
+    )
+    return counts.where(F.col("n_bad") >= least).select("token", F.hex(F.xxhash64("n", "x", "y")).alias("item"), "n", "n_bad")
+
+
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_pages: int = MIN_PAGES,
-) -> DataFrame:
-    """Token sets that predict a bad page, from ``tokens`` and ``bad``: ``rule_id``, ``tokens``, ``confidence``.
+) -> tuple[DataFrame, DataFrame]:
+    """What predicts a bad page, from ``tokens`` and ``bad``: rules (``rule_id``, ``items``), and the ``item`` of each ``token``.
 
-    Support is the share of the labelled pages that hold the set and are bad; at least ``min_pages``
+    Support is the share of the labelled pages that fit the rule and are bad; at least ``min_pages``
     pages must do so, so that a few labels prove nothing.
     """
-    support = min(1.0, max(min_support, min_pages / max(labelled.count(), 1)))
-    items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(
-        labelled.select(items.alias("items"))
-    )
-    rules = materialise(
-        model.associationRules.where(F.element_at("consequent", 1) == BAD).select(
-            F.array_sort("antecedent").alias("tokens"), "confidence"
-        ),
-        "url-rules",
-    ).withColumn("rule_id", F.xxhash64("tokens"))
-    wider = rules.select(F.col("tokens").alias("part"), F.explode("tokens").alias("token"))
-    longer = rules.select("rule_id", "tokens", F.explode("tokens").alias("token"))
-    contained = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
-    implied = longer.join(wider, "token").where(contained).select("rule_id")
-    return rules.join(implied, "rule_id", "left_anti")
-
-
-def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id`` of the pages whose ``tokens`` hold all tokens of a rule."""
-    parts = rules.select("rule_id", F.col("tokens").alias("needs"), F.explode("tokens").alias("token"))
-    frequency = pages.select(F.explode("tokens").alias("token")).join(parts.select("token").distinct(), "token", "left_semi")
-    index = (
-        parts.join(frequency.groupBy("token").count(), "token")
-        .groupBy("rule_id", "needs")
-        .agg(F.min_by("token", F.struct("count", "token")).alias("token"))
-    )
-    return (
-        pages.select("page_id", "tokens", F.explode("tokens").alias("token"))
-        .join(index, "token")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
-        .select("page_id")
-        .distinct()
-    )
+    labelled = materialise(labelled.select("tokens", "bad").withColumn("page", F.monotonically_increasing_id()), "labelled-urls")
+    least = max(math.ceil(min_support * labelled.count()), min_pages)
+    items = materialise(_frequent_items(labelled, least), "url-items")
+    alone = F.col("n_bad") >= F.col("n") * min_confidence
+    rules = items.where(alone).select(F.array("item").alias("items")).distinct()
+    held = labelled.select("page", "bad", F.explode("tokens").alias("token")).join(items.where(~alone), "token")
+    held = held.groupBy("page", "bad").agg(F.collect_set("item").alias("items"))
+    held = materialise(held.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items")), "url-items")
+    pages = held.count()
+    if pages >= least:
+        model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / pages, minConfidence=min_confidence).fit(held)
+        mined = model.associationRules.where(F.element_at("consequent", 1) == BAD).select(F.array_sort("antecedent").alias("items"))
+        rules = rules.union(mined)
+    rules = materialise(rules.withColumn("rule_id", F.xxhash64("items")), "url-rules")
+    wider = match_rules(rules.select(F.col("rule_id").alias("page_id"), "items"), rules, proper=True)
+    return rules.join(wider, F.col("rule_id") == F.col("page_id"), "left_anti"), items.select("token", "item")
+
+
+def match_rules(pages: DataFrame, rules: DataFrame, proper: bool = False) -> DataFrame:
+    """``page_id`` of the pages whose ``items`` hold all items of a rule (``proper``: and others)."""
+    parts = rules.select("rule_id", F.col("items").alias("needs"), F.explode("items").alias("item"))
+    frequency = pages.select(F.explode("items").alias("item")).groupBy("item").count()
+    index = parts.join(frequency, "item").groupBy("rule_id", "needs").agg(F.min_by("item", F.struct("count", "item")).alias("item"))
+    fits = F.size(F.array_except("needs", "items")) == 0
+    if proper:
+        fits &= F.size("needs") < F.size("items")
+    met = pages.select("page_id", "items", F.explode("items").alias("item")).join(index, "item")
+    return met.where(fits).select("page_id").distinct()
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, **mining: float) -> DataFrame:
@@ -122,7 +128,11 @@ def judge_urls(pages: DataFrame, labels: DataFrame, **mining: float) -> DataFram
     parsed = materialise(parsed.withColumn("stated", stated_rule(F.col("host"), F.col("path"))), "parsed-urls")
     bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad")
     labelled = parsed.join(labels.select("page_id", bad), "page_id").select("tokens", "bad")
-    blocked = match_rules(parsed.where("stated is null"), mine_block_rules(labelled, **mining))
+    rules, items = mine_block_rules(labelled, **mining)
+    used = items.join(rules.select(F.explode("items").alias("item")).distinct(), "item", "left_semi")
+    open_pages = parsed.where("stated is null").select("page_id", F.explode("tokens").alias("token"))
+    held = open_pages.join(used, "token").groupBy("page_id").agg(F.collect_set("item").alias("items"))
+    blocked = match_rules(held, rules)
     blocked = blocked.withColumn("mined", F.lit("block"))
     verdict = F.coalesce("stated.verdict", "mined", F.lit("allow")).alias("verdict")
     return parsed.join(blocked, "page_id", "left").select(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -117,3 +119,33 @@ def test_pipeline_keeps_the_document_columns(spark):
             assert docs.schema == first.schema, name
             assert 0.8 * before.count() < docs.count() <= before.count()
     assert docs.select("doc_id").distinct().join(first, "doc_id", "left_anti").count() == 0
+
+
+def test_deep_shared_paths_are_one_item(spark):
+    """Made-up pages under one path of 30 parts, half of them bad by another token."""
+    deep = "/".join(f"part{i}x" for i in range(30))
+    urls = [f"http://a.net/{deep}/{'spam' if i % 2 else 'text'}/{i}" for i in range(100)] + [f"http://a.net/{deep}", "http://a.net/spam", "http://b.net/text"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = pages.where("page_id < 100").select("page_id", F.expr("int(page_id % 2 = 0)").alias("quality"), F.lit(0).alias("toxic"))
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels).collect()}
+    assert got == {i: "block" if "spam" in u else "allow" for i, u in enumerate(urls)}
+
+
+def test_mined_rules_equal_all_token_sets(spark):
+    """A page is blocked if and only if it holds a token set that predicts bad pages; all sets are tried."""
+    rng = random.Random(12)
+    urls = ["http://" + ".".join(rng.sample(["x", "y", "net"], 2)) + "/" + "/".join(rng.sample("abcdef", rng.randint(1, 4))) for _ in range(300)]
+    bad = [rng.random() < (0.9 if "a" in u[9:] and "b" in u[9:] else 0.3) for u in urls]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(not b), None) for i, b in enumerate(bad)], "page_id long, quality int, toxic int")
+    host, path = url_filter.url_parts(F.col("url"))
+    tokens = [frozenset(r[0]) for r in pages.orderBy("page_id").select(url_filter.url_tokens(host, path)).collect()]
+    sets = {frozenset(s) for t in tokens for n in range(1, len(t) + 1) for s in itertools.combinations(sorted(t), n)}
+    rules = []
+    for s in sets:
+        fits = [b for t, b in zip(tokens, bad) if s <= t]
+        if sum(fits) >= 15 and sum(fits) >= 0.7 * len(fits):
+            rules.append(s)
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels, min_pages=15).collect()}
+    assert got == {i: "block" if any(s <= t for s in rules) else "allow" for i, t in enumerate(tokens)}
+    assert 0 < sum(v == "block" for v in got.values()) < 300

@@ -53,6 +53,8 @@ def test_repeated_strings(docs, rows, empty):
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in left.collect()}
         assert got == brute.string_removal(rows, length)
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
+    nameless = docs.limit(9).withColumn("doc_id", F.lit(None).cast("long"))
+    assert {r.n_removed for r in substring_dedup.remove_repeated_strings(docs.union(nameless)).where("doc_id is null").collect()} == {0}
 
 
 def test_later_lines(docs, rows, empty):
