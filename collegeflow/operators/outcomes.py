@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collegeflow.functions.text import normalise_state
+from collegeflow.operators.communities import close_groups
 from collegeflow.operators.matching import SECTIONS, latest_submissions
 from collegeflow.operators.ranking import top_n_per_group
+from collegeflow.sources.workspace import stored
 
 
 def split_applications(
@@ -83,18 +85,20 @@ def admitted_score_bands(outcomes: DataFrame, applicants: DataFrame, college_adm
     return bands.join(published, ["unit_id", "section"])
 
 
-def colleges_applied_together(applications: DataFrame, n: int = 10) -> DataFrame:
-    """For every college, the ``n`` other colleges that share most applicants with it.
+def shared_applicants(applications: DataFrame) -> DataFrame:
+    """``unit_id`` < ``other_unit_id`` and the number of applicants who applied to both.
 
-    Ties go to the smaller ``unit_id``. An applicant's pairs of colleges are counted before they are
-    shuffled, and each pair is formed once and mirrored afterwards.
+    An applicant's pairs of colleges are counted before they are shuffled, and each pair is formed once.
     """
     applied = applications.select("applicant_id", "unit_id").distinct()
     other = applied.withColumnRenamed("unit_id", "other_unit_id")
-    shared = (
-        applied.join(other, "applicant_id").where("unit_id < other_unit_id")
-        .groupBy("unit_id", "other_unit_id").agg(F.count("*").alias("shared_applicants"))
-    )
+    pairs = applied.join(other, "applicant_id").where("unit_id < other_unit_id")
+    return pairs.groupBy("unit_id", "other_unit_id").agg(F.count("*").alias("shared_applicants"))
+
+
+def colleges_applied_together(applications: DataFrame, n: int = 10) -> DataFrame:
+    """For every college, the ``n`` other colleges that share most applicants with it, ties by the smaller ``unit_id``."""
+    shared = shared_applicants(applications)
     both = F.array(F.struct("unit_id", "other_unit_id"), F.struct(F.col("other_unit_id").alias("unit_id"), F.col("unit_id").alias("other_unit_id")))
     mirrored = shared.select("shared_applicants", F.inline(both))
     order = [F.desc("shared_applicants"), F.asc("other_unit_id")]
@@ -191,3 +195,22 @@ def applicant_state_flows(outcomes: DataFrame, applicant_scores: DataFrame, coll
     return per_applicant.groupBy(*states).agg(
         F.count("*").alias("applicants"), F.sum("applications").alias("applications"), F.sum("admissions").alias("admissions")
     )
+
+
+def college_applicant_groups(applications: DataFrame) -> DataFrame:
+    """Groups of colleges that compete for the same applicants.
+
+    Per college with a shared applicant: ``group_id`` (the group's smallest ``unit_id``), ``group_colleges``, the number
+    of applicants shared with other colleges (``shared``, once for each of them), and how many of these are
+    ``shared_in_group``.
+    """
+    shared = stored(shared_applicants(applications), "shared-applicants")
+    groups = stored(close_groups(shared.toDF("a", "b", "weight")).withColumnRenamed("node", "unit_id"), "college-groups")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_colleges"))
+    both = shared.union(shared.select("other_unit_id", "unit_id", "shared_applicants"))
+    ties = both.join(groups, "unit_id").join(groups.toDF("other_unit_id", "other_group"), "other_unit_id")
+    ties = ties.groupBy("unit_id", "group_id").agg(
+        F.sum("shared_applicants").alias("shared"),
+        F.sum(F.when(F.col("group_id") == F.col("other_group"), F.col("shared_applicants")).otherwise(0)).alias("shared_in_group"),
+    )
+    return ties.join(sizes, "group_id").select("unit_id", "group_id", "group_colleges", "shared", "shared_in_group")

@@ -215,3 +215,8 @@ FROM (SELECT DISTINCT * FROM applicant_outcomes) JOIN latest_submission USING (a
 JOIN (SELECT DISTINCT unit_id, state_abbreviation FROM college_admissions) USING (unit_id)
 GROUP BY 1, 2
 """
+
+
+def college_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of colleges that compete for the same applicants, from how many applicants each two share."""
+    return oc.college_applicant_groups(oc.split_applications(*_inputs(spark, data_dir))[0])

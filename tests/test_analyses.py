@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from collegeflow.operators import name_links, skyline
+from collegeflow.operators.outcomes import college_applicant_groups
 from collegeflow.operators.placement import place_applicants
 from collegeflow.operators.rank_levels import rank_level_shifts
 from collegeflow.operators.selectivity import college_selectivity
@@ -171,3 +172,19 @@ def test_skyline_in_several_blocks(spark, monkeypatch):
     rows = spark.createDataFrame([*points, (None, 0, 99)], "a int, b int, c int").repartition(4)
     assert sorted(map(tuple, skyline.undominated(rows, ["a", "b"], ["c"]).collect())) == expected
     assert skyline.undominated(rows.where(F.lit(False)), ["a"], ["c"]).count() == 0
+
+
+def test_planted_groups_are_found(spark):
+    """Made-up applicants who apply within one of five groups of colleges, and now and then elsewhere."""
+    rng = random.Random(3)
+    members = [list(range(100 * g, 100 * g + 8)) for g in range(5)]
+    rows = []
+    for who in range(600):
+        home = rng.choice(members)
+        rows += [(who, c) for c in rng.sample(home, 3)] + ([(who, rng.choice(rng.choice(members)))] if who % 4 == 0 else [])
+    applications = spark.createDataFrame([*rows, (9999, 77777)], "applicant_id long, unit_id long")
+    got = sorted(map(tuple, college_applicant_groups(applications).collect()))
+    assert [r[:3] for r in got] == [(c, group[0], 8) for group in members for c in group]
+    assert all(0.7 * shared <= inside < shared for *_, shared, inside in got)
+    assert sorted(map(tuple, college_applicant_groups(applications.repartition(3)).collect())) == got
+    assert college_applicant_groups(applications.limit(0)).count() == 0
