@@ -37,17 +37,17 @@ def score_drops(submissions: DataFrame, within_days: int = 60, least_drop: int =
             state.remove()
             return
         last = state.get if state.exists else None
-        arrived = pd.concat(frames)[["at", "submission_id", "total"]]
+        arrived = {row for frame in frames for row in zip(*(frame[c].tolist() for c in ("at", "submission_id", "total")))}
         found = []
-        for row in sorted(set(arrived.itertuples(index=False, name=None))):
+        for row in sorted(arrived):
             if last is not None and row[:2] <= tuple(last[:2]):
                 continue  # delivered again
             if last is not None and row[0] - last[0] <= within_days * DAY_MICROS and last[2] - row[2] >= least_drop:
                 found.append((row[1], key[0], row[0], last[1], last[2] - row[2]))
             last = row
-        state.update(tuple(map(int, last)))
+        state.update(last)
         expires = last[0] // 1000 + within_days * DAY_MICROS // 1000 + 1
-        state.setTimeoutTimestamp(max(int(expires), state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs() + 1))
         if found:
             yield pd.DataFrame(found, columns=["submission_id", "applicant_id", "at", "previous_submission_id", "score_drop"])
 
