@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def reserves(*names: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """For operators on ``docs`` that add columns called ``names`` on the way: input columns of these names come back unchanged."""
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            longest = "_" * max(map(len, docs.columns))
+            aside = {c: f"{longest}{c}" for c in docs.columns if c.lower() in names}
+            return operator(docs.withColumnsRenamed(aside), *args, **options).withColumnsRenamed({new: c for c, new in aside.items()})
+
+        return run
+
+    return decorate
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new folder of the shared work area and return the rows read from it.
 

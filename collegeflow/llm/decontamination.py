@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collegeflow.llm.common import materialise, read_table
+from collegeflow.llm.common import materialise, read_table, reserves
 
 WINDOW_WORDS = 10
 #: Runs of ASCII characters that are neither letters nor digits separate words.
@@ -126,6 +126,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     )
 
 
+@reserves("_key")
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a window of the benchmark."""
     keyed = _with_key(docs)

@@ -17,7 +17,8 @@ maximal repeated runs. Only names and positions are shuffled, and only the earli
 name is aggregated.
 
 Defined cases: a null text stays null, an empty one empty; rows that repeat a ``doc_id`` with the
-same text are treated alike; extra columns are kept.
+same text are treated alike; extra columns are kept. Texts without ``doc_id`` are neither earlier
+nor later than others: they keep all lines, and nobody loses one to them.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from collegeflow.llm.common import materialise, read_table
+from collegeflow.llm.common import materialise, read_table, reserves
 
 MIN_WORDS = 10
 #: Distinct documents that hold a short line before it counts as boilerplate: a number, and a share for one word.
@@ -100,6 +101,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int =
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.where("doc_id is not null")  # a text without id is neither earlier nor later than others
     places = materialise(texts.mapInArrow(runs, "name long, doc_id long, first long, last long, short_words long"), "line-runs")
     earliest = places.where("short_words = 0").groupBy("name").agg(
         F.min(F.struct("doc_id", "first")).alias("earliest"), F.max(F.struct("doc_id", "first")).alias("latest")
@@ -135,6 +137,7 @@ def _without(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
 
+@reserves("_doc_id", "_later", "_new")
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with later copies of repeated runs of lines, and of common short lines, cut from ``text``.
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collegeflow.llm.common import connected_components, materialise, read_table
+from collegeflow.llm.common import connected_components, materialise, read_table, reserves
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -182,6 +182,7 @@ def near_duplicate_groups(
     )
 
 
+@reserves("_row")
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: one with the smallest ``doc_id``, null only if all are.
 

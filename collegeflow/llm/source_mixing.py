@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from collegeflow.llm.common import WORD, materialise, read_table
+from collegeflow.llm.common import WORD, materialise, read_table, reserves
 
 WEIGHTS = (3, 1, 2)
 TOTAL = 1.5
@@ -89,6 +89,7 @@ def sample_copies(
     return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
+@reserves("_doc_id", "_copies")
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: every document as many times as it is taken, numbered by ``copy``.
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from collegeflow.llm import chat_format, source_mixing, url_filter
+from collegeflow.llm import chat_format, decontamination, line_dedup, simhash_dedup, source_mixing, url_filter
 from tests.conftest import data_dir
 
 
@@ -149,3 +149,24 @@ def test_mined_rules_equal_all_token_sets(spark):
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labels, min_pages=15).collect()}
     assert got == {i: "block" if any(s <= t for s in rules) else "allow" for i, t in enumerate(tokens)}
     assert 0 < sum(v == "block" for v in got.values()) < 300
+
+
+def test_input_columns_keep_their_names_and_values(spark):
+    """Columns called like those that the operators add on the way, and rows without an id."""
+    names = ["_row", "_key", "_doc_id", "_later", "_new", "_copies"]
+    line = "a line of more than ten words that both of the texts hold here"
+    rows = [(1, f"first text\n{line}", "s"), (2, f"second text\n{line}", "s"), (None, f"third text\n{line}", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select("*", *[F.concat(F.lit(n), "text").alias(n) for n in names])
+    benchmark = spark.createDataFrame([("q", "words that none of the texts hold")], "item_id string, text string")
+    before = {r.doc_id: tuple(r[n] for n in names) for r in docs.collect()}
+    results = [
+        simhash_dedup.drop_near_duplicates(docs, max_bits=1),
+        decontamination.drop_contaminated(docs, benchmark),
+        line_dedup.dedup_lines(docs),
+        source_mixing.mix_documents(docs),
+    ]
+    for out in results:
+        assert out.columns[: len(docs.columns)] == docs.columns
+        got = {r.doc_id: tuple(r[n] for n in names) for r in out.collect()}
+        assert got and got.items() <= before.items()
+    assert {r.doc_id: r.n_removed for r in results[2].collect()} == {1: 0, 2: 1, None: 0}
