@@ -19,7 +19,6 @@ the same strings; a row without ``doc_id`` is neither earlier nor later than oth
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
