@@ -4,10 +4,9 @@ A benchmark item is indexed by its windows of ten consecutive words (a shorter i
 Documents are scanned in two steps, both with built-in functions only:
 
 1. Every occurrence of a window of ``n`` words contains one of the document's shorter runs that
-   start at each ``stride``-th word. Only those runs are hashed and looked up in the set of all such
-   runs of the benchmark, which every task gets. This finds every document with a window, and few
-   others, while the texts stay where they are.
-2. In the documents found, every window is compared with the benchmark's as text.
+   start at each ``stride``-th word. Those runs are hashed and looked up in the hash set of all such runs
+   of the benchmark. Only numbers take part, so a set too large for a broadcast moves no text either.
+2. Around the runs found, every window is compared with the benchmark's as text.
 
 Defined cases: null and empty texts have no word; items without a word match nothing; repeated
 items count as one if they share ``item_id``; rows that repeat a ``doc_id``, or have none, are each judged
@@ -16,8 +15,6 @@ by their own text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,21 +24,18 @@ WINDOW_WORDS = 10
 #: Runs of ASCII characters that are neither letters nor digits separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The first step is left out for a benchmark with more distinct runs; the second finds the same without it.
-MOST_RUNS = 100_000
-#: Distinct windows of the benchmark that are broadcast at most; beyond, Spark picks another join.
-MOST_BROADCAST = 500_000
 
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def _runs(words: Column, length: int, stride: int) -> Column:
-    """Hashes of the runs of ``length`` words that start at every ``stride``-th word."""
-    starts = F.sequence(F.lit(1), F.size(words) - (length - 1), F.lit(stride))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))
-    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+def _runs(words: Column, n: Column, stride: Column) -> Column:
+    """Runs of half a window, one from each ``stride``-th word: ``n`` (words of the window), first word ``i`` (from 1), hash ``run``."""
+    length = F.ceil(n / 2).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)), stride)
+    runs = F.transform(starts, lambda i: F.struct(n.alias("n"), i.alias("i"), F.xxhash64(F.slice(words, i, length)).alias("run")))
+    return F.filter(runs, lambda r: r["i"] + length - 1 <= F.size(words))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -56,11 +50,6 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     ).distinct()
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small enough; otherwise Spark picks another join."""
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
-
-
 def _with_key(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_key``: id and hash of the text. Structs with null fields are equal, so null ids join too."""
     return docs.withColumn("_key", F.struct(F.col("doc_id").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text")))
@@ -80,36 +69,27 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
     windows = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     lengths = [r["n"] for r in windows.select("n").distinct().orderBy("n").collect()]  # at most window_words values
 
-    # Both sides fold A-Z only, as step 2 does: how other capitals fold can depend on the letters around them.
-    shapes = [(n, (n + 1) // 2, n // 2 + 1) for n in lengths]  # words of a window, of a run, stride
-    known = windows.select("n", F.split("window", " ").alias("w"))
-    wanted = [known.where(F.col("n") == n).select(F.explode(_runs(F.col("w"), size, 1)).alias("run")) for n, size, _ in shapes]
-    suspects = docs
-    if wanted:
-        runs = reduce(DataFrame.union, wanted).distinct().limit(MOST_RUNS + 1).collect()
-        if len(runs) <= MOST_RUNS:
-            hashes = [r["run"] for r in runs]
-            # The one-element array binds the words, which Spark would otherwise split anew for every run.
-            found = F.exists(
-                F.array(words_of(F.translate("text", UPPER, LOWER))),
-                lambda w: F.exists(F.concat(*[_runs(w, size, stride) for _, size, stride in shapes]), lambda run: run.isin(hashes)),
-            )
-            suspects = docs.where(found)
-    suspects = suspects.select("_key", words_of(F.translate("text", UPPER, LOWER)).alias("w"))
     counted = docs.select("_key", "doc_id", F.size(words_of(F.col("text"))).alias("n_words"))
-    places = [
-        suspects.where(F.size("w") >= n).select(
-            "_key", F.posexplode(F.expr(f"transform(sequence(1, size(w) - {n - 1}), i -> array_join(slice(w, i, {n}), ' '))")).alias("pos", "window")
-        ).withColumn("end", F.col("pos") + n)
-        for n in lengths
-    ]
-    if not places:
+    if not lengths:
         return counted.selectExpr(
             "_key", "doc_id", "n_words", "cast(array() as array<struct<start: int, end: int>>) as spans",
             "cast(array() as array<string>) as item_ids",
         )
-    distinct = _bounded(windows.select("window").distinct())
-    matches = materialise(reduce(DataFrame.union, places).join(distinct, "window").select("_key", "pos", "end", "window"), "benchmark-matches")
+    # Both sides fold A-Z only: how other capitals fold can depend on the letters around them.
+    texts = docs.select("_key", words_of(F.translate("text", UPPER, LOWER)).alias("w"))
+    known = windows.select(F.col("n").alias("of"), F.split("window", " ").alias("w"))
+    wanted = known.select(F.inline(_runs(F.col("w"), F.col("of"), F.lit(1)))).select("n", "run").distinct()
+    wanted = materialise(wanted, "benchmark-runs")
+    # With a run at each n // 2 + 1-th word, every window holds exactly one.
+    runs = texts.select("_key", F.inline(F.concat(*[_runs(F.col("w"), F.lit(n), F.lit(n // 2 + 1)) for n in lengths])))
+    found = runs.join(wanted, ["n", "run"], "left_semi").groupBy("_key").agg(F.collect_set(F.struct("n", "i")).alias("found"))
+    found = materialise(found, "benchmark-runs-found")
+    around = """filter(flatten(transform(found, r -> transform(sequence(r.i - int(r.n div 2), r.i), i -> struct(r.n as n, i as i)))),
+        at -> at.i >= 1 and at.i + at.n - 1 <= size(w))"""
+    places = texts.join(found, "_key").select("_key", F.inline(F.expr(
+        f"transform({around}, at -> struct(at.i - 1 as pos, at.i - 1 + at.n as end, array_join(slice(w, at.i, at.n), ' ') as window))"
+    )))
+    matches = materialise(places.join(windows.select("window").distinct(), "window").select("_key", "pos", "end", "window"), "benchmark-matches")
     merge = """aggregate(array_sort(collect_set(struct(pos, end))), cast(array() as array<struct<start: int, end: int>>),
         (spans, hit) -> if(size(spans) > 0 and hit.pos <= spans[size(spans) - 1].end,
             concat(slice(spans, 1, size(spans) - 1), array(named_struct(

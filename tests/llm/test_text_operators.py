@@ -137,6 +137,27 @@ def test_benchmark_passages(spark, docs, rows, empty):
     assert decontamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_large_benchmark(spark, broadcast):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=600))) for i in range(200)] + [(900, "just three words")]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randrange(40)))) for i in range(60)]
+    for i, (item, text) in enumerate(items[:20]):  # passages of 8 to 27 words, and their near misses
+        passage = text.split()[i : 2 * i + 8]
+        rows.append((100 + i, f"{rows[i][1]} {' '.join(passage)} {rows[i + 20][1]} just three words"))
+        rows.append((200 + i, " ".join([*passage[:9], "other", *passage[9:18]])))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        hits = decontamination.scan_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    got = {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), len(r.item_ids)) for r in hits}
+    assert got == {i: w[:3] for i, w in brute.benchmark_hits(rows, items).items()}
+    assert sum(hit > 3 for _, hit, _ in got.values()) == 18
+
+
 def test_benchmark_passage_in_greek_capitals(spark):
     # A capital sigma has two small forms, and what follows it decides.
     table = spark.createDataFrame([(1, "ΟΣ.Α ΒΓ"), (2, "ΟΣ.Β ΑΓ")], "doc_id long, text string")
