@@ -6,7 +6,7 @@ occurs earlier as well: in a document with a smaller ``doc_id``, or further up i
 
 Shorter lines also repeat by chance, the more so the fewer words they have. Their later copies are
 deleted only if the line is in many distinct documents: at least ``min_docs``, and at least a share of
-all documents that is ``COMMON_SHARE`` for one word and halves with every further word. A short run of
+all documents that is ``common_share`` for one word and halves with every further word. A short run of
 several lines needs no look of its own, as each of its lines is in at least as many documents.
 
 Prefix doubling names all runs of 1, 2, 4, ... lines, each from the names of its two halves; a run of
@@ -82,7 +82,9 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS, common_share: float = COMMON_SHARE
+) -> DataFrame:
     """``doc_id`` and ``later`` (array of ``first``, ``last``: the runs that are later copies)."""
 
     def runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int =
     # One row per line and document first: the documents are counted exactly, and no task gathers a common line.
     once = places.where("short_words > 0").groupBy("name", "short_words", "doc_id").agg(F.min("first").alias("first"))
     common = once.groupBy("name", "short_words").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n_docs"))
-    share = F.lit(COMMON_SHARE * docs.select("doc_id").distinct().count()) / F.pow(F.lit(2.0), F.col("short_words") - 1)
+    share = F.lit(common_share * docs.select("doc_id").distinct().count()) / F.pow(F.lit(2.0), F.col("short_words") - 1)
     repeated = repeated.union(common.where(F.col("n_docs") >= F.greatest(F.lit(float(min_docs)), share)).select("name", "earliest"))
     later = places.join(repeated, "name").where(F.struct("doc_id", "first") > F.col("earliest"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("later"))
@@ -138,13 +140,16 @@ def _without(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
 
 
 @reserves("_doc_id", "_later", "_new")
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS, common_share: float = COMMON_SHARE
+) -> DataFrame:
     """``docs`` with later copies of repeated runs of lines, and of common short lines, cut from ``text``.
 
-    Adds ``n_lines`` and ``n_removed``; input columns of these names are replaced.
+    Adds ``n_lines`` and ``n_removed``; input columns of these names are replaced. With a ``common_share``
+    of 0, ``min_docs`` alone decides on short lines, whatever the size of the corpus.
     """
     docs = docs.drop("n_lines", "n_removed")
-    later = repeated_lines(docs, min_words, min_docs).select(F.col("doc_id").alias("_doc_id"), F.col("later").alias("_later"))
+    later = repeated_lines(docs, min_words, min_docs, common_share).select(F.col("doc_id").alias("_doc_id"), F.col("later").alias("_later"))
     joined = docs.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc_id"), "left")
     joined = joined.withColumn("_new", _without("text", "_later"))
     kept = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]

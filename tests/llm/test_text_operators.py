@@ -137,6 +137,14 @@ def test_benchmark_passages(spark, docs, rows, empty):
     assert decontamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_share_of_documents_that_makes_a_short_line_common(spark):
+    texts = [f"share this\nown line {i}" if i < 3 else f"own line {i}" for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for share, removed in ((0.0, {1, 2}), (0.2, {1, 2}), (0.4, set())):  # two words: half the share of 20 documents
+        left = line_dedup.dedup_lines(table, min_docs=3, common_share=share)
+        assert {r.doc_id for r in left.where("n_removed > 0").collect()} == removed
+
+
 @pytest.mark.parametrize("broadcast", ["10MB", "-1"])
 def test_large_benchmark(spark, broadcast):
     rng = random.Random(4)
