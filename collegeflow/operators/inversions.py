@@ -1,29 +1,91 @@
 """Rank-order consistency: pairs of rows whose national ranks contradict their world ranks.
 
 Within a (country, year), an inversion is a pair of rows where one has the strictly smaller world
-rank but the strictly larger national rank. The order of two different ranks is decided by the
-highest digit (base 4) in which they differ, and each pair has exactly one such digit in its world
-ranks and one in its national ranks. For every pair of digit places, rows are therefore grouped by
-the digits above both places, and the sixteen counts of digit combinations within a group give its
-inversions as products. Only sums are aggregated, so no task ever holds a country's rows.
+rank but the strictly larger national rank. Both ranks are cut into ranges, and every pair is counted in
+one of three places: among the rows of one world range, among those of one national range whose world
+ranges differ, or between ranges that differ in both, where only the number of rows matters.
+A row is therefore sent to three small groups, however high the ranks go, and no task needs a country's rows at once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP = ("country", "year")
-DIGIT_BITS = 2
-DIGITS = range(1 << DIGIT_BITS)
+PLACE = (*GROUP, "kind", "part")
 
 
-def _places(largest: int | None) -> Column:
-    """Bit offsets of the digits of numbers up to ``largest``."""
-    last = max((largest or 0).bit_length() - 1, 0) // DIGIT_BITS * DIGIT_BITS
-    return F.explode(F.sequence(F.lit(0), F.lit(last), F.lit(DIGIT_BITS)))
+def earlier_and_larger(group: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each group, the pairs of rows where the earlier one has the larger value.
+
+    ``group`` numbers the groups from 0 and never falls; an entry stands for ``rows`` rows. Two different values
+    first differ in one bit, so values are split bit by bit, each time counting ones that precede zeros.
+    """
+    pairs = np.zeros(group[-1] + 1, np.int64)
+    values = np.unique(values, return_inverse=True)[1]
+    block = group.astype(np.int64)
+    for place in reversed(range(int(values.max()).bit_length())):
+        bit = values >> place & 1
+        ones = np.cumsum(rows * bit)
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        before = np.repeat(np.append(0, ones)[starts], np.diff(np.append(starts, len(block))))
+        np.add.at(pairs, group, (1 - bit) * rows * (ones - before))
+        halves = 2 * block + bit
+        order = np.argsort(halves, kind="stable")
+        values, rows = values[order], rows[order]
+        block = np.cumsum(np.diff(halves[order], prepend=halves[order[0]]) != 0)
+    return pairs
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The inversions of each group, from rows sorted by group, world rank and national rank."""
+
+    def counted(table: pa.Table, new: np.ndarray) -> pa.RecordBatch:
+        pairs = earlier_and_larger(np.cumsum(new) - 1, table["n"].to_numpy(), table["rows"].to_numpy())
+        found = table.select(GROUP).take(np.flatnonzero(new)).append_column("inversion_pairs", pa.array(pairs))
+        return found.filter(pc.greater(found["inversion_pairs"], 0)).combine_chunks()
+
+    def starts(table: pa.Table) -> np.ndarray:
+        new = np.ones(len(table), bool)
+        new[1:] = np.any([pc.not_equal(table[c][1:], table[c][:-1]).to_numpy() for c in PLACE], axis=0)
+        return new
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if any(held[0][c][0] != batch[c][-1] for c in PLACE):  # a group has ended
+            table = pa.Table.from_batches(held).combine_chunks()
+            new = starts(table)
+            last = int(np.flatnonzero(new)[-1])
+            yield from counted(table[:last], new[:last]).to_batches()
+            held = table[last:].to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield from counted(table, starts(table)).to_batches()
+
+
+def _middle(lowest: int | None, highest: int | None) -> int:
+    """Half of the bits that the ranks between two ends take."""
+    return ((highest or 0) - (lowest or 0)).bit_length() // 2
+
+
+def rank_ranges(rankings: DataFrame) -> DataFrame:
+    """The groups that rows are compared in: ``kind`` and ``part``, with ranks ``w`` and ``n`` and the number of ``rows``."""
+    ends = rankings.agg(*[f(c) for c in ("world_rank", "national_rank") for f in (F.min, F.max)]).first()
+    cells = rankings.groupBy(*GROUP, F.col("world_rank").alias("w"), F.col("national_rank").alias("n")).agg(F.count("*").alias("rows"))
+    ranges = {"w_range": f"shiftright(w, {_middle(*ends[:2])})", "n_range": f"shiftright(n, {_middle(*ends[2:])})"}
+    cells = cells.withColumns({name: F.expr(sql) for name, sql in ranges.items()})
+    place = lambda kind, part, w, n: cells.select(*GROUP, F.lit(kind).alias("kind"), part.alias("part"), F.col(w).alias("w"), F.col(n).alias("n"), "rows")
+    between = place(2, F.lit(0).cast("long"), "w_range", "n_range").groupBy(*PLACE, "w", "n").agg(F.sum("rows").alias("rows"))
+    return place(0, F.col("w_range"), "w", "n").union(place(1, F.col("n_range"), "w_range", "n")).union(between)
 
 
 def national_rank_conflicts(rankings: DataFrame) -> DataFrame:
@@ -33,23 +95,7 @@ def national_rank_conflicts(rankings: DataFrame) -> DataFrame:
     """
     ranks = [F.col(c).cast("long").alias(c) for c in ("world_rank", "national_rank")]  # differences may need more than 32 bits
     used = rankings.select("country", "year", *ranks).na.drop("any")
-    ends = used.agg(*[f(c) for c in ("world_rank", "national_rank") for f in (F.min, F.max)]).first()
-    (low_w, high_w), (low_n, high_n) = ((lo or 0, hi or 0) for lo, hi in (ends[:2], ends[2:]))
-    cells = used.groupBy(*GROUP, (F.col("world_rank") - F.lit(low_w)).alias("w"), (F.col("national_rank") - F.lit(low_n)).alias("n"))
-    cells = cells.agg(F.count("*").alias("rows"))
-    placed = cells.withColumn("i", _places(high_w - low_w)).withColumn("j", _places(high_n - low_n))
-    rest = lambda value, place: F.expr(f"shiftright({value}, {place})")
-    digits = placed.select(
-        *GROUP, "i", "j", "rows",
-        *[rest(v, p).bitwiseAND(F.lit(len(DIGITS) - 1)).alias(f"{v}_digit") for v, p in (("w", "i"), ("n", "j"))],
-        *[rest(v, f"{p} + {DIGIT_BITS}").alias(f"{v}_above") for v, p in (("w", "i"), ("n", "j"))],
-    )
-    count = lambda a, b: F.coalesce(F.sum(F.when((F.col("w_digit") == a) & (F.col("n_digit") == b), F.col("rows"))), F.lit(0))
-    counts = digits.groupBy(*GROUP, "i", "j", "w_above", "n_above").agg(*[count(a, b).alias(f"c{a}{b}") for a in DIGITS for b in DIGITS])
-    add = lambda columns: reduce(lambda x, y: x + y, columns)
-    pairs = add(
-        F.col(f"c{a}{b}") * add(F.col(f"c{later}{lower}") for later in DIGITS if later > a for lower in DIGITS if lower < b)
-        for a in DIGITS[:-1] for b in DIGITS[1:]
-    )
-    totals = counts.groupBy(*GROUP).agg(F.sum(pairs).alias("inversion_pairs")).where("inversion_pairs > 0")
+    placed = rank_ranges(used).repartition(*PLACE).sortWithinPartitions(*PLACE, "w", "n")
+    pairs = placed.mapInArrow(_count, "country string, year int, inversion_pairs long")
+    totals = pairs.groupBy(*GROUP).agg(F.sum("inversion_pairs").alias("inversion_pairs"))
     return used.groupBy(*GROUP).agg(F.count("*").alias("row_count")).join(totals, list(GROUP))

@@ -294,6 +294,16 @@ def test_rank_conflicts_match_brute_force(spark):
     assert got == want
 
 
+def test_rank_conflicts_send_each_row_to_three_groups_however_high_the_ranks(spark):
+    from collegeflow.operators.inversions import national_rank_conflicts, rank_ranges
+
+    rows = spark.range(3000).selectExpr(
+        "'A' AS country", "2020 AS year", "CAST(id * 700001 AS INT) AS world_rank", "CAST((2999 - id) * 600011 AS INT) AS national_rank"
+    )
+    assert rank_ranges(rows).count() <= 3 * 3000
+    assert [tuple(r) for r in national_rank_conflicts(rows).collect()] == [("A", 2020, 3000, 3000 * 2999 // 2)]
+
+
 def test_operators_accept_empty_inputs(spark):
     from collegeflow.operators import applicants as ap
     from collegeflow.operators import inversions as inv
