@@ -1,64 +1,56 @@
 """Alerts on submissions that fall far below the applicant's previous one, raised while they stream in.
 
-The stream keeps one row of state for each applicant: their last submission. Once the watermark shows that
-no later submission can follow it within ``within_days``, the state expires.
+A table keeps one row for each applicant: their last submission. It is forgotten once no later submission can
+follow it within ``within_days``. A micro-batch is joined to these rows in one pass over its applicants.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from collegeflow.operators.matching import APPLICANT_SCORE_COLUMNS, SAT_MAX, SAT_MIN, SECTIONS
+from collegeflow.sources import versions
 from collegeflow.streaming.jobs import _run, read_landing
 
 ALERT_SCHEMA = "submission_id long, applicant_id long, received_at timestamp, previous_submission_id long, score_drop int"
+LAST_SCHEMA = "applicant_id long, at long, submission_id long, total int"
 DAY_MICROS = 86_400_000_000
+#: How much later than newer submissions of other applicants a submission may arrive.
+LATE_MICROS = DAY_MICROS
 
 
-def score_drops(submissions: DataFrame, within_days: int = 60, least_drop: int = 200) -> DataFrame:
-    """Submissions of a stream whose total is at least ``least_drop`` below that of the one before.
-
-    The one before is the applicant's last by ``received_at``, then ``submission_id``, and counts if it was received
-    at most ``within_days`` earlier. Submissions with a missing or impossible score are passed over, and repeated
-    ones count once. Rows must arrive in the order of ``received_at``; those of one instant arrive together.
-    """
+def score_totals(submissions: DataFrame) -> DataFrame:
+    """The time in microseconds and the total of each submission; those with a missing or impossible score are passed over."""
     scores = [F.col(APPLICANT_SCORE_COLUMNS[s]) for s in SECTIONS]
     usable = [s.between(SAT_MIN, SAT_MAX) for s in scores]
-    rows = submissions.withWatermark("received_at", "1 day").where(usable[0] & usable[1] & usable[2])
-    rows = rows.select("applicant_id", "submission_id", "received_at", F.unix_micros("received_at").alias("at"), sum(scores[1:], scores[0]).alias("total"))
-
-    def compare(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get if state.exists else None
-        arrived = {row for frame in frames for row in zip(*(frame[c].tolist() for c in ("at", "submission_id", "total")))}
-        found = []
-        for row in sorted(arrived):
-            if last is not None and row[:2] <= tuple(last[:2]):
-                continue  # delivered again
-            if last is not None and row[0] - last[0] <= within_days * DAY_MICROS and last[2] - row[2] >= least_drop:
-                found.append((row[1], key[0], row[0], last[1], last[2] - row[2]))
-            last = row
-        state.update(last)
-        expires = last[0] // 1000 + within_days * DAY_MICROS // 1000 + 1
-        state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs() + 1))
-        if found:
-            yield pd.DataFrame(found, columns=["submission_id", "applicant_id", "at", "previous_submission_id", "score_drop"])
-
-    drops = rows.groupBy("applicant_id").applyInPandasWithState(
-        compare,
-        "submission_id long, applicant_id long, at long, previous_submission_id long, score_drop int",
-        "at long, submission_id long, total int",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    total = sum(scores[1:], scores[0]).alias("total")
+    return submissions.where(usable[0] & usable[1] & usable[2]).select("applicant_id", F.unix_micros("received_at").alias("at"), "submission_id", total)
+
+
+def score_drops(last: DataFrame, arrived: DataFrame, within_days: int = 60, least_drop: int = 200) -> DataFrame:
+    """Arrived submissions whose total is at least ``least_drop`` below that of the one before.
+
+    The one before is the applicant's last by time, then ``submission_id``, and counts if it was received
+    at most ``within_days`` earlier. ``last`` holds each applicant's last submission of earlier batches; what
+    does not come after it was delivered before, and repeated rows count once.
+    """
+    both = last.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
+    place = F.struct("at", "submission_id")
+    applicant = Window.partitionBy("applicant_id")
+    before = lambda column: F.lag(column).over(applicant.orderBy("at", "submission_id"))
+    followed = both.select(
+        "*",
+        F.max(F.when(F.col("known"), place)).over(applicant).alias("seen"),
+        before("at").alias("previous_at"),
+        before("submission_id").alias("previous_submission_id"),
+        (before("total") - F.col("total")).alias("score_drop"),
+    )
+    new = ~F.col("known") & (F.col("seen").isNull() | (place > F.col("seen"))) & (F.col("submission_id") != F.col("previous_submission_id"))
+    near = F.col("at") - F.col("previous_at") <= within_days * DAY_MICROS
+    return followed.where(new & near & (F.col("score_drop") >= least_drop)).select(
+        "submission_id", "applicant_id", F.timestamp_micros("at").alias("received_at"), "previous_submission_id", "score_drop"
     )
-    return drops.select("submission_id", "applicant_id", F.timestamp_micros("at").alias("received_at"), "previous_submission_id", "score_drop")
 
 
 def score_drop_stream(
@@ -71,15 +63,28 @@ def score_drop_stream(
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> None:
-    """Append the alerts for newly landed submissions to the Parquet files in ``table_dir``.
+    """Add the alerts for newly landed submissions to the table in ``table_dir``.
 
-    The checkpoint holds the state and the progress, so a restarted stream neither loses nor repeats alerts.
+    Rows must arrive in the order of ``received_at``; those of one instant arrive together. A batch that is
+    replayed after a stop starts from the same last submissions and replaces its own alerts, so none is lost or repeated.
     """
     stream = read_landing(spark, landing_dir, "applicant_scores", files_per_batch, state_partitions)
-    alerts = score_drops(stream, within_days, least_drop)
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir))
+    kept = f"{table_dir}/last_submissions"
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        base = versions.base_version(spark, kept, batch_id)
+        last, arrived = versions.read_version(spark, kept, base, LAST_SCHEMA), score_totals(batch)
+        newest = last.agg(F.max("at")).first()[0]
+        if newest is not None:
+            arrived = arrived.where(F.col("at") >= newest - LATE_MICROS)
+            last = last.where(F.col("at") >= newest - LATE_MICROS - within_days * DAY_MICROS)
+        versions.commit(score_drops(last, arrived, within_days, least_drop), f"{table_dir}/alerts", batch_id)
+        latest = last.unionByName(arrived).groupBy("applicant_id").agg(F.max(F.struct("at", "submission_id", "total")).alias("latest"))
+        versions.commit(latest.select("applicant_id", "latest.*"), kept, batch_id, base)
+
+    _run(stream.writeStream.foreachBatch(compare).option("checkpointLocation", checkpoint_dir))
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The alerts written by :func:`score_drop_stream`."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(table_dir)
+    return versions.read_parts(spark, f"{table_dir}/alerts", ALERT_SCHEMA)

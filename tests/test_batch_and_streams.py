@@ -152,6 +152,25 @@ def test_latest_ranking_stream_matches_batch(spark):
     assert got.columns == columns and rows_of(got) == expected
 
 
+def test_score_drops_across_batches_redeliveries_and_long_gaps(spark):
+    from collegeflow.streaming import alerts
+
+    start = datetime.datetime(2015, 1, 1, tzinfo=datetime.timezone.utc)
+    # Made-up submissions: id, applicant, day, score of each section.
+    first = [(1, 1, 0, 700), (2, 1, 10, 600), (3, 2, 5, 800), (4, 3, 10, 700), (4, 3, 10, 700), (5, 4, 9, None)]
+    second = [(2, 1, 10, 600), (6, 1, 11, 500), (7, 2, 66, 200), (8, 3, 70, 500), (9, 4, 75, 300)]
+    third = [(10, 3, 76, 400), (3, 2, 5, 800), (1, 1, 0, 700), (2, 1, 10, 600)]
+    landing, table, cp = fresh_folder(spark, "t-land"), fresh_folder(spark, "t-drops"), fresh_folder(spark, "t-cp")
+    for part in (first, second, third):
+        rows = [(i, a, s, s, s, None, None, "web", start, start + datetime.timedelta(days=d)) for i, a, d, s in part]
+        spark.createDataFrame(rows, APPLICANT_SCORES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        alerts.score_drop_stream(spark, landing, table, cp)
+    found = alerts.read_alerts(spark, table).select("submission_id", "previous_submission_id", "score_drop")
+    assert rows_of(found) == sorted([(2, 1, 300), (6, 2, 300), (8, 4, 600), (10, 8, 300)], key=lambda r: [str(v) for v in r])
+    kept = versions.read_version(spark, f"{table}/last_submissions")
+    assert {r.submission_id for r in kept.collect()} == {7, 9, 10}  # the last one of applicant 1 is too old to matter
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark):
     root, schema = fresh_folder(spark, "t-buckets"), "id long, n long"
     table = versions.BucketedTable(spark, root, "id", schema, buckets=8)
