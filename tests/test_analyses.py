@@ -158,6 +158,25 @@ def test_links_at_other_thresholds_and_common_words(spark, monkeypatch):
         assert {r.name: (r.target, r.similarity) for r in got.collect()} == expected
 
 
+def test_long_and_short_names_are_linked_alike(spark, monkeypatch):
+    rows = [(n,) for n in ("State College of Upper Norkel", "Norkel College", "Upper Norkel", "College of Norkel")]
+    link = lambda: sorted(map(tuple, name_links.link_names(spark.createDataFrame(rows, "name string"), targets).collect()))
+    targets = spark.createDataFrame([("Norkel Upper State College",), ("Norkel",), ("The Norkel College",), ("Upper College",)], "target string")
+    short = link()
+    monkeypatch.setattr(name_links, "MOST_WORDS", 3)
+    assert link() == short
+    assert short[3] == ("Upper Norkel", None, None)
+
+
+def test_names_with_common_words_do_not_meet_in_pairs(spark):
+    make = lambda kind: [(["college", f"{kind}{i:03}", "norkel", "of"], f"{kind}{i:03}") for i in range(100)]
+    names = spark.createDataFrame(make("a"), "words array<string>, name string").select("words")
+    targets = spark.createDataFrame(make("b"), "words array<string>, target string")
+    best = name_links._best_of_short(names, targets, 0.5).where("similarity > 0.5").collect()
+    assert {(r.target, r.similarity) for r in best} == {("b000", 0.6)}
+    assert len(best) == 100  # not 100 * 100
+
+
 def name_links_words(name):
     return "".join(c if c.isascii() and c.isalnum() else " " for c in name).lower().split()
 
