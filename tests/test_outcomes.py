@@ -33,6 +33,11 @@ def test_names_one_edit_apart_match_brute_force(spark):
     assert found == {(a, b) for a in names for b in names if a < b and _edits(*sorted((a, b), key=len))}
 
 
+def test_forms_of_names_are_made_and_shuffled_once(spark):
+    pairs = one_edit_apart(spark.createDataFrame([("ab",), ("abc",)], "name string"))
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
+
+
 def test_correlation_with_ties_and_far_apart_values(spark):
     rng = random.Random(7)
     values = [-2_000_000_000, -70_000, -1, 0, 3, 65_535, 65_536, 1_000_000, 2_000_000_000]
