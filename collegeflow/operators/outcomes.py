@@ -24,6 +24,13 @@ from collegeflow.operators.ranking import top_n_per_group
 from collegeflow.sources.workspace import stored
 
 
+def known_applications(outcomes: DataFrame, applicant_scores: DataFrame, college_admissions: DataFrame) -> DataFrame:
+    """The rows of ``outcomes`` whose applicant and college are both known, copies included."""
+    applicants = applicant_scores.select("applicant_id").distinct()
+    colleges = college_admissions.select("unit_id").distinct()
+    return outcomes.join(colleges, "unit_id", "left_semi").join(applicants, "applicant_id", "left_semi").select(outcomes.columns)
+
+
 def split_applications(
     outcomes: DataFrame, applicant_scores: DataFrame, college_admissions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -88,11 +95,11 @@ def admitted_score_bands(outcomes: DataFrame, applicants: DataFrame, college_adm
 def shared_applicants(applications: DataFrame) -> DataFrame:
     """``unit_id`` < ``other_unit_id`` and the number of applicants who applied to both.
 
-    An applicant's pairs of colleges are counted before they are shuffled, and each pair is formed once.
+    An applicant's colleges are gathered in one list, at most as long as there are colleges, which gives each pair once.
     """
-    applied = applications.select("applicant_id", "unit_id").distinct()
-    other = applied.withColumnRenamed("unit_id", "other_unit_id")
-    pairs = applied.join(other, "applicant_id").where("unit_id < other_unit_id")
+    lists = applications.where("applicant_id is not null").groupBy("applicant_id").agg(F.sort_array(F.collect_set("unit_id")).alias("units"))
+    firsts = lists.select("units", F.posexplode("units").alias("at", "unit_id"))
+    pairs = firsts.select("unit_id", F.explode(F.expr("slice(units, at + 2, size(units))")).alias("other_unit_id"))
     return pairs.groupBy("unit_id", "other_unit_id").agg(F.count("*").alias("shared_applicants"))
 
 

@@ -74,7 +74,7 @@ FROM placed JOIN published USING (unit_id, section) GROUP BY ALL
 
 def colleges_applied_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every college, the ten other colleges that most of its applicants also applied to."""
-    return oc.colleges_applied_together(oc.split_applications(*_inputs(spark, data_dir))[0])
+    return oc.colleges_applied_together(oc.known_applications(*_inputs(spark, data_dir)))
 
 
 _SOUND = """applicant_id IN (SELECT applicant_id FROM applicant_scores)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from collegeflow.operators.correlation import criteria_correlation
 from collegeflow.operators.matching import scoreable_colleges, scored_applicants
 from collegeflow.operators.names import one_edit_apart
-from collegeflow.operators.outcomes import admit_chances, colleges_applied_together, split_applications
+from collegeflow.operators.outcomes import admit_chances, colleges_applied_together, known_applications, shared_applicants, split_applications
 from collegeflow.sources.files import read_input
 from collegeflow.sources.schemas import APPLICANT_OUTCOMES_SCHEMA
 from tests.conftest import data_dir
@@ -71,6 +71,19 @@ def test_colleges_applied_together_break_ties_by_id(spark):
     assert sorted(map(tuple, found.collect())) == [(5, 1, 6, 2), (6, 1, 5, 2), (7, 1, 5, 2)]
 
 
+def test_shared_applicants_are_counted_without_joining_applications(spark):
+    rows = [(1, 5), (1, 6), (1, 6), (2, 6), (2, 5), (2, None), (3, 5), (None, 5), (None, 6)]
+    shared = shared_applicants(spark.createDataFrame(rows, "applicant_id long, unit_id long"))
+    assert "Join" not in shared._jdf.queryExecution().optimizedPlan().toString()
+    assert list(map(tuple, shared.collect())) == [(5, 6, 2)]
+
+
+def test_known_applications_keep_copies(spark):
+    rows = spark.createDataFrame([(10, 7), (10, 7), (10, 99), (88, 7), (None, 7)], "applicant_id long, unit_id long")
+    known = known_applications(rows, rows.where("applicant_id = 10"), rows.where("unit_id = 7"))
+    assert list(map(tuple, known.collect())) == [(10, 7), (10, 7)]
+
+
 def test_admit_chances_rank_decisions_they_have_not_seen(spark):
     folder = data_dir("sf0.01")
     outcomes = read_input(spark, folder, "applicant_outcomes").dropDuplicates(["application_id"])
