@@ -219,4 +219,4 @@ GROUP BY 1, 2
 
 def college_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of colleges that compete for the same applicants, from how many applicants each two share."""
-    return oc.college_applicant_groups(oc.split_applications(*_inputs(spark, data_dir))[0])
+    return oc.college_applicant_groups(oc.known_applications(*_inputs(spark, data_dir)))
