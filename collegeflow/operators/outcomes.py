@@ -35,14 +35,12 @@ def split_applications(
     outcomes: DataFrame, applicant_scores: DataFrame, college_admissions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct applications whose applicant and college are both known, and the remaining ones."""
-    applications = outcomes.dropDuplicates(["application_id"])
-    applicants = applicant_scores.select("applicant_id").distinct()
-    colleges = college_admissions.select("unit_id").distinct()
-    sound = applications.join(applicants, "applicant_id", "left_semi").join(colleges, "unit_id", "left_semi")
-    unknown_applicant = applications.join(applicants, "applicant_id", "left_anti")
-    unknown_college = applications.join(applicants, "applicant_id", "left_semi").join(colleges, "unit_id", "left_anti")
-    quarantined = unknown_applicant.unionByName(unknown_college)
-    return sound.select(outcomes.columns), quarantined.select(outcomes.columns)
+    applicants = applicant_scores.select("applicant_id", F.lit(True).alias("known_applicant")).distinct()
+    colleges = college_admissions.select("unit_id", F.lit(True).alias("known_college")).distinct()
+    applications = outcomes.dropDuplicates(["application_id"]).join(colleges, "unit_id", "left").join(applicants, "applicant_id", "left")
+    applications = stored(applications, "applications")
+    known = F.col("known_applicant").isNotNull() & F.col("known_college").isNotNull()
+    return applications.where(known).select(outcomes.columns), applications.where(~known).select(outcomes.columns)
 
 
 def _meets(band: str) -> Column:
@@ -121,6 +119,7 @@ def admit_chances(outcomes: DataFrame, applicants: DataFrame, colleges: DataFram
     scored = _scored_applications(outcomes, applicants, colleges)
     margins = {f"{s}_over_{b}": (F.col(s) - F.col(f"{s}_{b}_percentile")) / 100.0 for s in SECTIONS for b in ("25", "75")}
     scored = scored.select("application_id", "applicant_id", "unit_id", "admitted", *[m.alias(name) for name, m in margins.items()])
+    scored = stored(scored, "scored-applications")  # read by several steps
     columns = ["application_id", "applicant_id", "unit_id", "admitted"]
     decided = scored.where("admitted in (0, 1)")
     if decided.select("admitted").distinct().count() < 2:

@@ -62,6 +62,8 @@ def test_applications_to_unknown_colleges_or_by_unknown_applicants_are_set_apart
     sound, quarantined = split_applications(outcomes, scores, colleges)
     assert [r.application_id for r in sound.collect()] == [1]
     assert sorted(r.application_id for r in quarantined.collect()) == [2, 3, 4]
+    for part in (sound, quarantined):  # split once, not again for each part
+        assert "Join" not in part._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_colleges_applied_together_break_ties_by_id(spark):
