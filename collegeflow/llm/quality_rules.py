@@ -39,6 +39,8 @@ FEATURE_BITS = 18
 SCALE = 30.0
 #: Labelled documents of each class that the classifier learns from; as many again calibrate it.
 TRAIN_ROWS = 1500
+#: Tasks that the bounded sample is learned in; at every step, each returns a number for every feature.
+TRAIN_TASKS = 2
 MIN_PROBABILITY = 0.5
 
 
@@ -113,7 +115,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_rows: int = TR
         picked = rows if picked is None else picked.union(rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("features", _vector("text"))
     sample = materialise(sample.drop("text"), "quality-sample")
-    fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(sample.where("not held_out"))
+    fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(sample.where("not held_out").coalesce(TRAIN_TASKS))
     scored = fitted.transform(sample.where("held_out")).select("label", "weight", "rawPrediction")
     score = VectorAssembler(inputCols=["score"], outputCol="features")
     scored = score.transform(scored.select("label", "weight", vector_to_array("rawPrediction")[1].alias("score")))
