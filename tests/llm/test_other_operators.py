@@ -170,3 +170,16 @@ def test_input_columns_keep_their_names_and_values(spark):
         got = {r.doc_id: tuple(r[n] for n in names) for r in out.collect()}
         assert got and got.items() <= before.items()
     assert {r.doc_id: r.n_removed for r in results[2].collect()} == {1: 0, 2: 1, None: 0}
+
+
+def test_quality_classifier_is_learned_in_few_tasks(spark, monkeypatch):
+    """Made-up texts in many partitions; every task of the fit returns a gradient for all features."""
+    from collegeflow.llm import quality_rules
+
+    tasks, fit = [], quality_rules.LogisticRegression.fit
+    monkeypatch.setattr(quality_rules.LogisticRegression, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat(if(id % 2 = 0, 'clear prose ', 'buy now '), id) AS text").repartition(16)
+    labels = spark.range(40).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS quality")
+    monkeypatch.setattr(quality_rules, "materialise", lambda rows, purpose: rows.repartition(8))
+    assert quality_rules.train_quality_model(docs, labels) is not None
+    assert tasks[0] == 2
