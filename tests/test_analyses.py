@@ -207,3 +207,12 @@ def test_planted_groups_are_found(spark):
     assert all(0.7 * shared <= inside < shared for *_, shared, inside in got)
     assert sorted(map(tuple, college_applicant_groups(applications.repartition(3)).collect())) == got
     assert college_applicant_groups(applications.limit(0)).count() == 0
+
+
+def test_selectivity_is_not_gathered_in_one_place(spark):
+    """The colleges' numbers stay in stored tables; none are handed back from a local list or array."""
+    rows = [(who, c, int(c < who % 5)) for who in range(60) for c in range(5)]
+    found = college_selectivity(spark.createDataFrame(rows, "applicant_id long, unit_id long, admitted int"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan
+    assert [r.unit_id for r in found.orderBy("selectivity").collect()] == list(range(5))
