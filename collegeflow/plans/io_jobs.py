@@ -129,20 +129,17 @@ def merge_latest_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     the same batch twice changes nothing.
     """
     cols = ["institution", "year", "world_rank", "national_rank", "country"]
-    incoming = (
+    order = lambda src: (2 * F.col("year").cast("long") + src).alias("_order")
+    both = (
         clean_institutions(batch)
         .where(F.col("institution").isNotNull() & F.col("year").isNotNull())
-        .select(*cols, F.lit(1).alias("_src"))
+        .select(*cols, order(1))
     )
-    if stored is None:
-        both = incoming
-    else:
-        both = stored.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
-    best = both.groupBy("institution").agg(F.max(F.struct("year", "_src")).alias("_best")).select(
-        "institution", F.col("_best.year").alias("year"), F.col("_best._src").alias("_src")
-    )
-    return both.join(best, ["institution", "year", "_src"], "left_semi").select(*cols)
-
+    if stored is not None:
+        both = stored.select(*cols, order(0)).unionByName(both)
+    # A number as the order lets rows be grouped by hashing; joined by name alone, the groups stay where they are.
+    best = both.groupBy(F.col("institution").alias("_name")).agg(F.max("_order").alias("_best")).hint("shuffle_hash")
+    return both.join(best, F.expr("institution = _name AND _order >= _best"), "left_semi").select(*cols)
 
 
 LATEST_TABLE_SCHEMA = "institution string, year int, world_rank int, national_rank int, country string"
