@@ -116,10 +116,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_rows: int = TR
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("features", _vector("text"))
     sample = materialise(sample.drop("text"), "quality-sample")
     fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(sample.where("not held_out").coalesce(TRAIN_TASKS))
-    scored = fitted.transform(sample.where("held_out")).select("label", "weight", "rawPrediction")
+    scored = fitted.transform(sample.where("held_out").coalesce(TRAIN_TASKS))
+    # Stored, as every step of the calibration would otherwise send the whole classifier to its tasks again.
+    scored = materialise(scored.select("label", "weight", vector_to_array("rawPrediction")[1].alias("score")), "quality-scores")
     score = VectorAssembler(inputCols=["score"], outputCol="features")
-    scored = score.transform(scored.select("label", "weight", vector_to_array("rawPrediction")[1].alias("score")))
-    platt = LogisticRegression(weightCol="weight").fit(scored)
+    platt = LogisticRegression(weightCol="weight").fit(score.transform(scored))
     slope = float(platt.coefficients[0])
     weights = (fitted.coefficients.toArray() * SCALE * slope).astype(np.float32)
     return QualityModel(weights, slope * fitted.intercept + platt.intercept)

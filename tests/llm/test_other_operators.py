@@ -183,3 +183,16 @@ def test_quality_classifier_is_learned_in_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(quality_rules, "materialise", lambda rows, purpose: rows.repartition(8))
     assert quality_rules.train_quality_model(docs, labels) is not None
     assert tasks[0] == 2
+
+
+def test_quality_calibration_reads_stored_scores(spark, monkeypatch):
+    """Made-up texts; steps of the calibration that score texts would each send the classifier to their tasks."""
+    from collegeflow.llm import quality_rules
+
+    plans, fit = [], quality_rules.LogisticRegression.fit
+    plan = lambda rows: rows._jdf.queryExecution().analyzed().toString()
+    monkeypatch.setattr(quality_rules.LogisticRegression, "fit", lambda self, rows: plans.append(plan(rows)) or fit(self, rows))
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat(if(id % 2 = 0, 'clear prose ', 'buy now '), id) AS text")
+    labels = spark.range(40).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS quality")
+    assert quality_rules.train_quality_model(docs, labels) is not None
+    assert len(plans) == 2 and "rawPrediction" not in plans[1]
