@@ -18,7 +18,7 @@ from collegeflow.sources.workspace import stored
 HISTORY = 4
 MAX_STEPS = 1000
 #: The search ends when no college's slope exceeds this, plus what rounding adds with each comparison.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-8
 ROUNDING = 1e-13
 
 
