@@ -22,13 +22,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from collegeflow.llm.common import materialise, read_table
+from collegeflow.llm.sample_regression import SampleLogisticRegression
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
@@ -39,7 +39,7 @@ FEATURE_BITS = 18
 SCALE = 30.0
 #: Labelled documents of each class that the classifier learns from; as many again calibrate it.
 TRAIN_ROWS = 1500
-#: Tasks that the bounded sample is learned in; at every step, each returns a number for every feature.
+#: Tasks that the bounded sample is read in, at most; the classifier itself is learned in one.
 TRAIN_TASKS = 2
 MIN_PROBABILITY = 0.5
 
@@ -115,14 +115,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, train_rows: int = TR
         picked = rows if picked is None else picked.union(rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("features", _vector("text"))
     sample = materialise(sample.drop("text"), "quality-sample")
-    fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(sample.where("not held_out").coalesce(TRAIN_TASKS))
-    scored = fitted.transform(sample.where("held_out").coalesce(TRAIN_TASKS))
+    fitted = SampleLogisticRegression(maxIter=60, regParam=1e-5).fit(sample.where("not held_out").coalesce(TRAIN_TASKS))
+
+    @F.udf("double")
+    def score(features):
+        return float(fitted.weights[features.indices] @ features.values + fitted.intercept)
+
+    scored = sample.where("held_out").coalesce(TRAIN_TASKS).select("label", "weight", score("features").alias("score"))
     # Stored, as every step of the calibration would otherwise send the whole classifier to its tasks again.
-    scored = materialise(scored.select("label", "weight", vector_to_array("rawPrediction")[1].alias("score")), "quality-scores")
-    score = VectorAssembler(inputCols=["score"], outputCol="features")
-    platt = LogisticRegression(weightCol="weight").fit(score.transform(scored))
+    scored = materialise(scored, "quality-scores")
+    scores = VectorAssembler(inputCols=["score"], outputCol="features")
+    platt = LogisticRegression(weightCol="weight").fit(scores.transform(scored))
     slope = float(platt.coefficients[0])
-    weights = (fitted.coefficients.toArray() * SCALE * slope).astype(np.float32)
+    weights = (fitted.weights * SCALE * slope).astype(np.float32)
     return QualityModel(weights, slope * fitted.intercept + platt.intercept)
 
 

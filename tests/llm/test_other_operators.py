@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -196,3 +197,46 @@ def test_quality_calibration_reads_stored_scores(spark, monkeypatch):
     labels = spark.range(40).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS quality")
     assert quality_rules.train_quality_model(docs, labels) is not None
     assert len(plans) == 2 and "rawPrediction" not in plans[1]
+
+
+def test_quality_classifier_takes_few_jobs(spark, monkeypatch):
+    """Made-up texts; a job for every step would send all weights from Spark's driver and all slopes back."""
+    from collegeflow.llm import quality_rules
+
+    context, jobs, fit = spark.sparkContext, [], quality_rules.LogisticRegression.fit
+
+    def counted(self, rows):
+        context.setJobGroup(f"quality-fit-{len(jobs)}", "")
+        fitted = fit(self, rows)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"quality-fit-{len(jobs)}")))
+        return fitted
+
+    monkeypatch.setattr(quality_rules.LogisticRegression, "fit", counted)
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat(if(id % 2 = 0, 'clear prose ', 'buy now '), id) AS text")
+    labels = spark.range(40).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS quality")
+    try:
+        assert quality_rules.train_quality_model(docs, labels) is not None
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 <= jobs[0] <= 3
+
+
+def test_sample_regression_equals_sparks(spark):
+    """Sparse rows, some without a feature, one feature constant and one never seen."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    from collegeflow.llm.sample_regression import SampleLogisticRegression
+
+    drawn = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        values = {j: float(drawn.random() + (i % 3 == 0) * (j < 4)) for j in range(20) if drawn.random() < 0.3}
+        rows.append((float(i % 3 == 0), Vectors.sparse(22, values | {20: 0.1})))
+    rows[7] = (1.0, Vectors.sparse(22, {20: 0.1}))
+    for sample in (rows, [*rows, (0.0, Vectors.sparse(22, {}))]):
+        table = spark.createDataFrame(sample, ["label", "features"])
+        ours = SampleLogisticRegression(maxIter=60, regParam=1e-5).fit(table)
+        theirs = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(table)
+        assert np.allclose(ours.weights, theirs.coefficients.toArray(), rtol=1e-4, atol=1e-4)
+        assert abs(ours.intercept - theirs.intercept) < 1e-3
