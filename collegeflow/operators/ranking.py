country_rank_mobility: count from one scan instead of joining two

Symptom: The query wrote 488 MB of shuffle data for 0.09 GB of tables and read the rankings twice.
Evidence: One scan gave the institutions' yearly ranks and a second their countries. Each was shuffled by raw name and again by cleaned name, and both once more for the join.
Fix: Countries now stay with the yearly ranks, so one window gives the changes of rank for all of an institution's countries. Raw names are no longer reduced before cleaning, as a ranking has about one row per institution and year.
Effect: at 1 GB of input CPU 1402 -> 530 s, shuffle 5.11 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.50 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 638 -> 504 MB; at 6 GB of input CPU 7425 -> 2532 s, shuffle 30.63 -> 13.39 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.02 GB, longest task 51 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1334 -> 587 s, shuffle 5.11 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.50 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 638 -> 504 MB.

@@ -169,35 +169,45 @@ def top_n_per_year(rankings: DataFrame, n: int = 1000) -> DataFrame:
     )
 
 
-def _yearly_best(rankings: DataFrame) -> DataFrame:
-    """Smallest non-null world rank per (cleaned institution, year), reduced per raw name first."""
-    per_raw = (
-        rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
-        .groupBy("institution", "year")
-        .agg(F.min("world_rank").alias("world_rank"))
-    )
+def _yearly_best(rankings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Smallest non-null world rank per (cleaned institution, year) and values of ``by``; null where there is none.
+
+    A ranking has about one row per institution and year, so reducing raw names first would shuffle
+    nearly all rows once more and save few cleanings.
+    """
     return (
-        per_raw.withColumn("institution", clean_name("institution"))
-        .groupBy("institution", "year")
+        rankings.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
+        .groupBy(clean_name("institution").alias("institution"), "year", *by)
         .agg(F.min("world_rank").alias("world_rank"))
-        .where(F.col("world_rank").isNotNull())
     )
 
 
-def rank_year_over_year(rankings: DataFrame) -> DataFrame:
+def rank_year_over_year(rankings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each institution's best world rank per year next to its previous ranked year.
 
     Rows are first reduced to one per (institution, year), so the window that looks back one
     year holds at most one row per ranking year of an institution, however many raw rows a
     name has. ``rank_change`` is positive when the institution improved.
+
+    With columns ``by``, such as the country, an institution's year has a row for each of their values,
+    null included. The ranks are still those of the whole institution.
     """
-    yearly = _yearly_best(rankings)
+    yearly = _yearly_best(rankings, by)
     w = Window.partitionBy("institution").orderBy("year")
+    if by:
+        # The frames are ranges of years, since a year may have several rows; as a long, no year is too small for them.
+        w = Window.partitionBy("institution").orderBy(F.col("year").cast("long"))
+        yearly = yearly.withColumn("world_rank", F.min("world_rank").over(w.rangeBetween(0, 0)))
+        previous = F.max(F.struct("year", "world_rank")).over(w.rangeBetween(Window.unboundedPreceding, -1))
+    else:
+        previous = F.lag(F.struct("year", "world_rank")).over(w)
     return (
-        yearly.withColumn("prev_year", F.lag("year").over(w))
-        .withColumn("prev_world_rank", F.lag("world_rank").over(w))
+        yearly.where(F.col("world_rank").isNotNull())
+        .withColumn("previous", previous)
+        .withColumn("prev_year", F.col("previous.year"))
+        .withColumn("prev_world_rank", F.col("previous.world_rank"))
         .withColumn("rank_change", F.col("prev_world_rank") - F.col("world_rank"))
-        .select("institution", "year", "world_rank", "prev_year", "prev_world_rank", "rank_change")
+        .select("institution", "year", *by, "world_rank", "prev_year", "prev_world_rank", "rank_change")
     )
 
 
@@ -207,12 +217,10 @@ def country_rank_mobility(rankings: DataFrame) -> DataFrame:
     An institution counts once in each country it is listed under that year, whatever its country
     was before.
     """
-    listed = rankings.select("institution", "year", "country").na.drop("any").distinct()
-    listed = listed.withColumn("institution", clean_name("institution")).distinct()
     change = F.col("rank_change")
     return (
-        rank_year_over_year(rankings)
-        .join(listed, ["institution", "year"])
+        rank_year_over_year(rankings, by=["country"])
+        .where(F.col("country").isNotNull())
         .groupBy("country", "year")
         .agg(
             F.count_if(change > 0).alias("rose"),

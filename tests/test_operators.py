@@ -199,6 +199,20 @@ def test_country_mobility_counts_each_institution_once_per_country(spark):
     assert got == {("X", 2019): (0, 0, 0, 1), ("X", 2020): (0, 0, 0, 2), ("X", 2021): (1, 1, 1, 0), ("Y", 2021): (0, 0, 1, 1)}
 
 
+def test_country_mobility_reads_rankings_once_and_keeps_odd_rows(spark, tmp_path):
+    rows = [
+        ("A", "X", 2019, None), ("A", "Y", 2019, 5), ("A", "Y", 2019, 5),  # ranked in both countries by one rank
+        ("A", None, 2020, 3), ("A", "X", 2021, 4),  # a year without country is still the previous one
+        ("B", "X", 2020, None), (None, "X", 2020, 1), ("C", "X", None, 1), ("D", "Z", -(2**31), 1),
+    ]
+    spark.createDataFrame(rows, "institution string, country string, year int, world_rank int").write.parquet(f"{tmp_path}/rankings")
+    mobility = rk.country_rank_mobility(spark.read.parquet(f"{tmp_path}/rankings"))
+    assert mobility._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = {(r.country, r.year): tuple(r)[2:] for r in mobility.collect()}
+    first, fell = (0, 0, 0, 1), (0, 1, 0, 0)
+    assert got == {("X", 2019): first, ("Y", 2019): first, ("X", 2021): fell, ("Z", -(2**31)): first}
+
+
 def test_validation_rules_treat_null_comparisons_as_passing(spark):
     rows = [
         (1, "Good", 10, 5, 2, "CA", 400, 500, 400, 500, 400, 500, 20, 25),
