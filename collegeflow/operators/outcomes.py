@@ -21,6 +21,7 @@ from collegeflow.functions.text import normalise_state
 from collegeflow.operators.communities import close_groups
 from collegeflow.operators.matching import SECTIONS, latest_submissions
 from collegeflow.operators.ranking import top_n_per_group
+from collegeflow.sources.schemas import SAT_BANDS
 from collegeflow.sources.workspace import stored
 
 
@@ -48,16 +49,26 @@ def _meets(band: str) -> Column:
     return reading & math & writing
 
 
-def _scored_applications(outcomes: DataFrame, applicants: DataFrame, colleges: DataFrame) -> DataFrame:
-    """Distinct applications with the applicant's scores and the college's bands, where both are usable."""
-    return outcomes.dropDuplicates(["application_id"]).join(applicants, "applicant_id").join(colleges, "unit_id")
+def scored_applications(applications: DataFrame, applicants: DataFrame, colleges: DataFrame) -> DataFrame:
+    """``applications``, one row each, with the applicant's scores and the college's bands, where both are usable."""
+    applications = applications.select("application_id", "applicant_id", "unit_id", "admitted")
+    bands = colleges.select("unit_id", *SAT_BANDS)
+    return applications.join(applicants.select("applicant_id", *SECTIONS), "applicant_id").join(bands, "unit_id")
 
 
-def match_rule_outcomes(outcomes: DataFrame, applicants: DataFrame, colleges: DataFrame) -> DataFrame:
-    """Admission rates by whether the college was recommended and whether it was high-probability."""
-    decided = _scored_applications(outcomes.where(F.col("admitted").isNotNull()), applicants, colleges)
+def match_rule_outcomes(
+    outcomes: DataFrame, applicants: DataFrame, colleges: DataFrame, scored: DataFrame | None = None
+) -> DataFrame:
+    """Admission rates by whether the college was recommended and whether it was high-probability.
+
+    ``scored`` may pass the :func:`scored_applications` of the distinct ``outcomes`` already computed.
+    """
+    decided = F.col("admitted").isNotNull()
+    if scored is None:
+        scored = scored_applications(outcomes.where(decided).dropDuplicates(["application_id"]), applicants, colleges)
     return (
-        decided.groupBy(
+        scored.where(decided)
+        .groupBy(
             _meets("25").cast("int").alias("colleges_recommended"), _meets("75").cast("int").alias("high_prob_colleges")
         )
         .agg(F.count(F.lit(1)).alias("applications"), F.count_if(F.col("admitted") == 1).alias("admissions"))
@@ -110,16 +121,20 @@ def colleges_applied_together(applications: DataFrame, n: int = 10) -> DataFrame
     return top_n_per_group(mirrored, ["unit_id"], order, n).select("unit_id", "position", "other_unit_id", "shared_applicants")
 
 
-def admit_chances(outcomes: DataFrame, applicants: DataFrame, colleges: DataFrame) -> DataFrame:
+def admit_chances(
+    outcomes: DataFrame, applicants: DataFrame, colleges: DataFrame, scored: DataFrame | None = None
+) -> DataFrame:
     """Estimated chance of admission for every application with usable scores and bands, open ones included.
 
     A logistic regression learns from the decided applications how far the applicant's scores lie
     above the college's bands, by section. Without decisions of both kinds, all chances are null.
+
+    ``scored`` may pass a stored table of the :func:`scored_applications` of the distinct ``outcomes``.
     """
-    scored = _scored_applications(outcomes, applicants, colleges)
+    if scored is None:  # several steps read them
+        scored = stored(scored_applications(outcomes.dropDuplicates(["application_id"]), applicants, colleges), "scored-applications")
     margins = {f"{s}_over_{b}": (F.col(s) - F.col(f"{s}_{b}_percentile")) / 100.0 for s in SECTIONS for b in ("25", "75")}
     scored = scored.select("application_id", "applicant_id", "unit_id", "admitted", *[m.alias(name) for name, m in margins.items()])
-    scored = stored(scored, "scored-applications")  # read by several steps
     columns = ["application_id", "applicant_id", "unit_id", "admitted"]
     decided = scored.where("admitted in (0, 1)")
     if decided.select("admitted").distinct().count() < 2:

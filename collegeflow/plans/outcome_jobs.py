@@ -13,7 +13,7 @@ from collegeflow.operators.placement import place_applicants
 from collegeflow.operators.selectivity import college_selectivity as selectivity
 from collegeflow.plans.sql import MATCHING_CTE, with_ctes
 from collegeflow.sources.files import read_input
-from collegeflow.sources.workspace import cut_lineage, publish_table, table_path
+from collegeflow.sources.workspace import cut_lineage, publish_table, stored, table_path
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -101,19 +101,21 @@ def admission_outcomes_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six outcome datasets, replacing earlier ones; one row per dataset with its row count.
 
     They are the sound and the quarantined applications and the results of the four jobs above. The
-    applicants' latest scores are computed once for all of them.
+    applicants' latest scores are computed once for all of them, and so are the applications with scores and bands.
     """
     outcomes, scores, admissions = _inputs(spark, data_dir)
     applicants, colleges = cut_lineage(scored_applicants(scores)), scoreable_colleges(admissions)
     sound, quarantined = oc.split_applications(outcomes, scores, admissions)
     root = table_path(spark, "outcome_datasets")
     sound = publish_table(sound, f"{root}/applications")
+    # Scores and bands belong to known applicants and colleges, so the sound applications are all that can have them.
+    scored = stored(oc.scored_applications(sound, applicants, colleges), "scored-applications")
     datasets = {
         "applications_quarantine": quarantined,
-        "match_rule_outcomes": oc.match_rule_outcomes(outcomes, applicants, colleges),
+        "match_rule_outcomes": oc.match_rule_outcomes(outcomes, applicants, colleges, scored),
         "admitted_score_bands": oc.admitted_score_bands(outcomes, applicants, admissions),
         "colleges_applied_together": oc.colleges_applied_together(sound),
-        "admit_chance_model": oc.admit_chances(outcomes, applicants, colleges),
+        "admit_chance_model": oc.admit_chances(outcomes, applicants, colleges, scored),
     }
     written = {"applications": sound} | {name: publish_table(rows, f"{root}/{name}") for name, rows in datasets.items()}
     counts = [rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in written.items()]

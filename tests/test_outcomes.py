@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from collegeflow.operators import outcomes as oc
 from collegeflow.operators.correlation import criteria_correlation
 from collegeflow.operators.matching import scoreable_colleges, scored_applicants
 from collegeflow.operators.names import one_edit_apart
 from collegeflow.operators.outcomes import admit_chances, colleges_applied_together, known_applications, shared_applicants, split_applications
+from collegeflow.plans.outcome_jobs import admission_outcomes_run
 from collegeflow.sources.files import read_input
 from collegeflow.sources.schemas import APPLICANT_OUTCOMES_SCHEMA
 from tests.conftest import data_dir
@@ -107,3 +109,22 @@ def test_admit_chances_without_decisions_are_null(spark):
     bands = ", ".join(f"{s}_{b}_percentile int" for s in ("reading", "math", "writing") for b in (25, 75))
     colleges = spark.createDataFrame([(7, *[450] * 6)], f"unit_id long, {bands}")
     assert [r.admit_chance for r in admit_chances(outcomes, applicants, colleges).collect()] == [None, None]
+
+
+def test_match_rule_outcomes_are_the_same_from_scored_applications(spark):
+    rows = [(1, 10, 7, 1, None), (1, 10, 7, 1, None), (2, 10, 7, None, None), (3, 10, 8, 0, None), (4, 88, 7, 1, None), (5, 11, 7, 0, None)]
+    outcomes = spark.createDataFrame(rows, APPLICANT_OUTCOMES_SCHEMA)
+    applicants = spark.createDataFrame([(10, 500, 500, 500), (11, 300, 500, 500)], "applicant_id long, reading int, math int, writing int")
+    bands = ", ".join(f"{s}_{b}_percentile int" for s in ("reading", "math", "writing") for b in (25, 75))
+    colleges = spark.createDataFrame([(7, *[450] * 6)], f"unit_id long, {bands}")
+    scored = oc.scored_applications(outcomes.distinct(), applicants, colleges)
+    for given in (None, scored):
+        found = oc.match_rule_outcomes(outcomes, applicants, colleges, given)
+        assert sorted(map(tuple, found.collect())) == [(0, 0, 1, 0, 0.0), (1, 1, 1, 1, 1.0)]
+
+
+def test_outcome_datasets_score_applications_once(spark, monkeypatch):
+    calls, scored_applications = [], oc.scored_applications
+    monkeypatch.setattr(oc, "scored_applications", lambda *tables: calls.append(tables) or scored_applications(*tables))
+    assert admission_outcomes_run(spark, data_dir("sf0.001")).count() == 6
+    assert len(calls) == 1
